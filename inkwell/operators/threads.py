@@ -36,7 +36,7 @@ def resolve_threads(comments: DataFrame) -> DataFrame:
     """Walk every comment up to its thread root.
 
     Returns ``comment_id, post_id, root_comment_id, depth, status, is_deleted,
-    created_at``.  ``status`` is ``ok``, ``cross_post`` (the walk passes a
+    created_at, _root_post`` (the root's post).  ``status`` is ``ok``, ``cross_post`` (the walk passes a
     comment on another post), ``orphan`` (the walk meets a parent that does
     not exist) or ``cycle`` (the walk comes back to a comment it has seen).
     Orphans and cycles have NULL root and depth.
@@ -54,16 +54,17 @@ def resolve_threads(comments: DataFrame) -> DataFrame:
     frontier = _settle(start.select(
         "comment_id", "post_id", "is_deleted", "created_at", "_orphan",
         F.col("comment_id").alias("root_comment_id"), F.lit(0).alias("depth"),
+        F.col("post_id").alias("_root_post"),
         F.col("post_id").alias("_pmin"), F.col("post_id").alias("_pmax")))
     children = nodes.where(F.col("parent_comment_id").isNotNull())
     levels = [frontier]
     for _ in range(MAX_LEVELS):
         f = frontier.select(
-            F.col("comment_id").alias("_parent"), "root_comment_id", "depth", "_pmin", "_pmax",
-            "_orphan")
+            F.col("comment_id").alias("_parent"), "root_comment_id", "depth", "_root_post",
+            "_pmin", "_pmax", "_orphan")
         nxt = children.join(f, children["parent_comment_id"] == f["_parent"], "inner").select(
             "comment_id", "post_id", "is_deleted", "created_at", "_orphan", "root_comment_id",
-            (F.col("depth") + 1).alias("depth"),
+            (F.col("depth") + 1).alias("depth"), "_root_post",
             F.least("_pmin", "post_id").alias("_pmin"), F.greatest("_pmax", "post_id").alias("_pmax"))
         frontier = _settle(nxt)
         if frontier.isEmpty():
@@ -80,11 +81,12 @@ def resolve_threads(comments: DataFrame) -> DataFrame:
         "comment_id", "post_id",
         F.when(~F.col("_orphan"), F.col("root_comment_id")).alias("root_comment_id"),
         F.when(~F.col("_orphan"), F.col("depth")).cast("int").alias("depth"),
-        status.alias("status"), "is_deleted", "created_at")
+        status.alias("status"), "is_deleted", "created_at",
+        F.when(~F.col("_orphan"), F.col("_root_post")).alias("_root_post"))
     cyclic = nodes.join(resolved.select("comment_id"), "comment_id", "left_anti").select(
         "comment_id", "post_id", F.lit(None).cast("bigint").alias("root_comment_id"),
         F.lit(None).cast("int").alias("depth"), F.lit("cycle").alias("status"),
-        "is_deleted", "created_at")
+        "is_deleted", "created_at", F.lit(None).cast("bigint").alias("_root_post"))
     return resolved.unionByName(cyclic)
 
 
