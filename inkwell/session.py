@@ -41,18 +41,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from the running context first, then from ``spark.checkpoint.dir``.
-    Raises when neither is set, because a job must not guess a local path.
+    When neither is set, use a folder inside the session's warehouse, which
+    the cluster already shares between executors; never a machine-local path.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_inkwell_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
@@ -60,11 +61,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
     Meant for callers that own the session, such as tests and local runs.
     """
-    try:
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
         return checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return spark.sparkContext.getCheckpointDir() or fallback
+    sc.setCheckpointDir(fallback)
+    return sc.getCheckpointDir() or fallback
 
 
 def scratch_path(spark: SparkSession, job: str) -> str:
