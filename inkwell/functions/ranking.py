@@ -98,3 +98,26 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(p) for p in payload]
     best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
+
+
+def running_sum(df: DataFrame, partition_by: Sequence[str], order: Sequence[Column],
+                value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over rows at or before each row within its key.
+
+    A balanced cumulative sum: used for rank and range counts (how many
+    events precede a point in time) without pairing rows of a key.
+    """
+    keys = list(partition_by)
+    tagged = _sorted_and_tagged(df.withColumn("_rank_val", value), keys, order)
+    w_local = Window.partitionBy(*keys, _PART).orderBy(_RID).rowsBetween(
+        Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_rank_local", F.sum("_rank_val").over(w_local))
+    per_task = tagged.groupBy(*keys, _PART).agg(F.sum("_rank_val").alias("_rank_ptotal"))
+    w_carry = (Window.partitionBy(*keys) if keys else Window).orderBy(_PART).rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = per_task.select(
+        *keys, F.col(_PART).alias(f"{_PART}_r"),
+        F.coalesce(F.sum("_rank_ptotal").over(w_carry), F.lit(0)).alias("_rank_carry"))
+    out = _key_join(local, carry, keys)
+    out = out.withColumn(name, F.col("_rank_local") + F.col("_rank_carry"))
+    return out.drop(_RID, _PART, "_rank_val", "_rank_local", "_rank_carry")
