@@ -43,3 +43,26 @@ def post_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return keyed.search_snapshot(t.searches, t.posts)[0]
+
+
+def snapshot_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay post lookups cache-aside; write rebuilt summaries and per-lookup outcomes.
+
+    Folders under ``out_dir``: ``snapshot`` (key, JSON value, written_at,
+    expires_at of each rebuilt summary) and ``outcomes`` (seq, key, hit).
+    """
+    from pyspark.sql import functions as F
+
+    from inkwell.operators.cache_aside import snapshot_refresh as replay
+    from inkwell.session import scratch_path
+
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or scratch_path(spark, "snapshot_refresh")
+    res = replay(t.cache_ops, t.posts, t.likes)
+    value = F.to_json(F.struct(F.col("post_id").alias("id"), "title", "likes"))
+    res["rebuilt"].select("key", value.alias("value"), "written_at", "expires_at").write.mode(
+        "overwrite").parquet(f"{out_dir}/snapshot")
+    served = res["served"].checkpoint(eager=True)
+    served.select("seq", "key", (F.col("source") == "cache").alias("hit")).write.mode(
+        "overwrite").parquet(f"{out_dir}/outcomes")
+    return served
