@@ -14,8 +14,10 @@ from inkwell.functions.expressions import EVENT_TYPES, event_type, strip_ws
 from inkwell.functions.ranking import first_per_key, running_sum
 from inkwell.operators.keyed import unique_events
 
-# Relative standard deviation asked of the distinct-count sketches.
-SKETCH_RSD = 0.01
+# Size of the HLL sketches (log2 of the register count).  Small groups stay
+# in the sketch's exact list mode; large ones get a relative standard error
+# of about 1.04 / sqrt(2 ** lg_k): 0.8% at 14.
+SKETCH_LG_K = 14
 # Accuracy parameter of the quantile sketch (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 200_000
 
@@ -109,17 +111,24 @@ FROM e l WHERE l.type = 'login'
 """
 
 
-def approx_distinct_viewers(activity: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated distinct viewers per post, from mergeable distinct-count sketches."""
+def _distinct_estimate(c: str, lg_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_distinct_viewers(activity: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct viewers per post, from mergeable HLL sketches.
+
+    Sketches are combined map-side, so re-delivered events and a viral post
+    cost nothing extra and no distinct-id shuffle is needed.
+    """
     v = activity.where((event_type() == "view") & F.col("post_id").isNotNull())
-    return v.groupBy("post_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_viewers"))
+    return v.groupBy("post_id").agg(_distinct_estimate("user_id", lg_k).alias("approx_viewers"))
 
 
-def approx_daily_active_users(activity: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_daily_active_users(activity: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct users per UTC day, any event type."""
     return activity.groupBy(F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+        _distinct_estimate("user_id", lg_k).alias("approx_users"))
 
 
 def approx_heavy_posts(activity: DataFrame, share: float = 0.01) -> DataFrame:

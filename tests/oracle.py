@@ -40,6 +40,10 @@ def _norm(v):
     return v
 
 
+def norm_row(row) -> tuple:
+    return tuple(_norm(v) for v in row)
+
+
 def rows_of_spark(df) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
 
