@@ -26,9 +26,11 @@ from inkwell.streaming.sinks import (
     batch_folder, changelog_sink, latest_per_key, read_changelog, run_to_end,
 )
 
-# Re-deliveries are identical copies, so they share the arrival time; state
-# for an event id is kept this long past the arrival-time watermark.
-REDELIVERY_WINDOW = "3 days"
+# Re-deliveries are identical copies, so they share the arrival time.  With a
+# window set, an event id is remembered only that long past the arrival-time
+# watermark (bounded state, for sources that arrive in order); without one,
+# every id is remembered, which is exact for any arrival order.
+REDELIVERY_WINDOW: str | None = None
 
 
 def _paths(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
@@ -41,10 +43,12 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str = "update"):
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _deduped_activity(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+def _deduped_activity(spark: SparkSession, data_dir: str, max_files: int | None,
+                      window: str | None = REDELIVERY_WINDOW) -> DataFrame:
     src = read_stream(spark, data_dir, "activity", max_files)
-    return (src.withWatermark("received_at", REDELIVERY_WINDOW)
-            .dropDuplicates(["event_id", "received_at"]))
+    if window is None:
+        return src.dropDuplicates(["event_id"])
+    return src.withWatermark("received_at", window).dropDuplicates(["event_id", "received_at"])
 
 
 def live_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -212,9 +216,15 @@ def _session_state_fn(key, pdfs, state):
                     uid = None
             out.append((int(r.seq), key[0], bool(live), uid))
     if w is not None:
-        state.update(w)
-        if w[1] is not None:
-            state.setTimeoutTimestamp(w[0] + w[1] * 1000)
+        expiry = None if w[1] is None else w[0] + w[1] * 1000
+        if expiry is not None and expiry <= state.getCurrentWatermarkMs():
+            # Every later lookup is past the watermark, hence past expiry.
+            if state.exists:
+                state.remove()
+        else:
+            state.update(w)
+            if expiry is not None:
+                state.setTimeoutTimestamp(expiry)
     yield pd.DataFrame(out, columns=["seq", "key", "live", "user_id"]).astype(
         {"user_id": "Int64"})
 
