@@ -54,9 +54,10 @@ def weighted_tenths(likes: str | Column, comments: str | Column,
                     views: str | Column | None = None,
                     like_weight: int = 20, comment_weight: int = 30,
                     view_weight: int = 1) -> Column:
-    """Engagement score in integer tenths: 2 per like, 3 per comment, 0.1 per view.
+    """Weighted engagement score as an integer.
 
-    Ranking on integer tenths keeps float rounding from reordering ties.
+    With the default weights it is in tenths: 2 per like, 3 per comment and
+    0.1 per view, so float rounding cannot reorder ties when ranking.
     """
     score = F.lit(like_weight) * col_(likes) + F.lit(comment_weight) * col_(comments)
     if views is not None:

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from inkwell.functions.expressions import display_name, is_live, is_true, round_half_up
+from inkwell.functions.expressions import (
+    display_name, is_live, is_true, round_half_up, weighted_tenths,
+)
 from inkwell.functions.ranking import first_per_key, positions
 from inkwell.operators import search
 from inkwell.operators.threads import resolve_threads
@@ -241,8 +243,8 @@ def trending_posts(docs: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` published documents by 2 per like + 3 per comment + 0.1 per view (cached)."""
     scored = docs.where(is_true("isPublished")).select(
         "_id", "title",
-        (20 * F.col("stats.likeCount") + 30 * F.col("stats.commentCount")
-         + F.col("stats.viewCount")).cast("bigint").alias("score_tenths"))
+        weighted_tenths("stats.likeCount", "stats.commentCount", "stats.viewCount")
+        .alias("score_tenths"))
     order = [F.col("score_tenths").desc_nulls_last(), F.col("_id").asc()]
     top = scored.orderBy(*order).limit(k)
     out = top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "_id", "title",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkwell.operators import documents as docs
 from inkwell.session import scratch_path
 from inkwell.sources import Tables
+from inkwell.sources.documents_io import read_documents, write_documents
 
 
 def user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +23,11 @@ def document_store_build(spark: SparkSession, data_dir: str, out_dir: str | None
     t = Tables(spark, data_dir)
     out_dir = out_dir or scratch_path(spark, "document_store_build")
     post_docs, summary = docs.build_post_documents(t.users, t.posts, t.likes, t.comments)
-    docs.user_documents(t.users).write.mode("overwrite").parquet(f"{out_dir}/users")
-    post_docs.write.mode("overwrite").parquet(f"{out_dir}/posts")
-    ts_fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+    write_documents(docs.user_documents(t.users), f"{out_dir}/users")
+    write_documents(post_docs, f"{out_dir}/posts")
     for name in ("users", "posts"):
-        (spark.read.parquet(f"{out_dir}/{name}").write.mode("overwrite")
-         .option("timestampFormat", ts_fmt).json(f"{out_dir}/{name}_json"))
+        write_documents(read_documents(spark, f"{out_dir}/{name}", name), f"{out_dir}/{name}_json",
+                        fmt="json")
     return summary
 
 

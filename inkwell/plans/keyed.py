@@ -53,13 +53,14 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     from pyspark.sql import functions as F
 
+    from inkwell.functions.payloads import encode
     from inkwell.operators.cache_aside import snapshot_refresh as replay
     from inkwell.session import scratch_path
 
     t = Tables(spark, data_dir)
     out_dir = out_dir or scratch_path(spark, "snapshot_refresh")
     res = replay(t.cache_ops, t.posts, t.likes)
-    value = F.to_json(F.struct(F.col("post_id").alias("id"), "title", "likes"))
+    value = encode(F.struct(F.col("post_id").alias("id"), "title", "likes"))
     res["rebuilt"].select("key", value.alias("value"), "written_at", "expires_at").write.mode(
         "overwrite").parquet(f"{out_dir}/snapshot")
     served = res["served"].checkpoint(eager=True)
