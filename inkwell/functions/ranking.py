@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from inkwell.session import materialize
 
 _RID, _PART = "_rank_rid", "_rank_part"
 
@@ -23,7 +24,7 @@ def _sorted_and_tagged(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     ordered = df.orderBy(*[F.col(k).asc_nulls_last() for k in keys], *order)
     tagged = ordered.withColumn(_RID, F.monotonically_increasing_id())
     tagged = tagged.withColumn(_PART, F.shiftright(F.col(_RID), 33))
-    return tagged.checkpoint(eager=True)
+    return tagged.transform(materialize)
 
 
 def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from inkwell.functions.expressions import EVENT_TYPES, event_type, strip_ws
 from inkwell.functions.ranking import first_per_key, running_sum
 from inkwell.operators.keyed import unique_events
+from inkwell.session import materialize
 
 # Size of the HLL sketches (log2 of the register count).  Small groups stay
 # in the sketch's exact list mode; large ones get a relative standard error
@@ -138,8 +139,7 @@ def approx_heavy_posts(activity: DataFrame, share: float = 0.01) -> DataFrame:
     than any other; the counts reported are exact, well within the error
     the report allows.
     """
-    per_post = views(activity).groupBy("post_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint(
-        eager=True)
+    per_post = views(activity).groupBy("post_id").agg(F.count(F.lit(1)).alias("_n")).transform(materialize)
     total = per_post.agg(F.sum("_n")).first()[0] or 0
     return per_post.where(F.col("_n") >= F.lit(share * total)).select(
         "post_id", F.col("_n").cast("double").alias("approx_views"))

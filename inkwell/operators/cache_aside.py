@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from inkwell.functions.expressions import seconds_after
 from inkwell.functions.ranking import carry_last, first_per_key, running_sum
 from inkwell.operators.keyed import POST_KEY
+from inkwell.session import materialize
 
 REBUILD_TTL_S = 1800
 
@@ -27,56 +28,81 @@ _REPLAY_SCHEMA = ("seq long, key string, source string, served_by string, "
 
 
 _NS = 1_000_000_000
+_STEP = REBUILD_TTL_S * _NS
 
 
 def _nanos(col: pd.Series) -> np.ndarray:
-    """Timestamps as integer nanoseconds since the epoch (UTC)."""
+    """Timestamps as integer nanoseconds since the epoch (UTC); NaT becomes a sentinel."""
     return pd.to_datetime(col, utc=True).to_numpy(dtype="datetime64[ns]").astype("int64")
 
 
-def _replay_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one (key, segment): which gets hit the set, which rebuild, which are missing."""
-    pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-    n = len(pdf)
-    ts = _nanos(pdf["ts"])
-    source = np.empty(n, dtype=object)
-    served_by = np.empty(n, dtype=object)
-    written = np.zeros(n, dtype="int64")
-    ttl = np.full(n, np.nan)
-    i = 0
-    first = pdf.iloc[0]
-    if pd.notna(first["w_ts"]):
-        w_ts = int(_nanos(pdf["w_ts"].iloc[:1])[0])
-        if pd.isna(first["w_ttl"]):
-            j = n
-        else:
-            j = int(np.searchsorted(ts, w_ts + int(first["w_ttl"]) * _NS, side="left"))
+def _replay(ts: np.ndarray, w_ts: int | None, w_ttl: int | None, has_post: bool,
+            source: np.ndarray, served_by: np.ndarray, written: np.ndarray, ttl: np.ndarray) -> None:
+    """Replay one segment's lookups (sorted by seq) into the output slices, in place."""
+    n, i = len(ts), 0
+    if w_ts is not None:
+        j = n if w_ttl is None else int(np.searchsorted(ts, w_ts + w_ttl * _NS, side="left"))
         source[:j], served_by[:j], written[:j] = "cache", "set", w_ts
-        ttl[:j] = np.nan if pd.isna(first["w_ttl"]) else float(first["w_ttl"])
+        ttl[:j] = -1 if w_ttl is None else w_ttl
         i = j
-    has_post = bool(first["has_post"])
-    step = REBUILD_TTL_S * _NS
     while i < n:
         if not has_post:
-            source[i:], served_by[i:] = "missing", None
-            written[i:] = 0
+            source[i:] = "missing"
             break
         r = ts[i]
-        j = int(np.searchsorted(ts, r + step, side="left"))
-        source[i], served_by[i], written[i], ttl[i] = "rebuilt", "rebuilt", r, REBUILD_TTL_S
-        if j > i + 1:
-            source[i + 1:j], served_by[i + 1:j] = "cache", "rebuilt"
-            written[i + 1:j], ttl[i + 1:j] = r, REBUILD_TTL_S
-        i = max(j, i + 1)
+        j = max(int(np.searchsorted(ts, r + _STEP, side="left")), i + 1)
+        source[i], source[i + 1:j] = "rebuilt", "cache"
+        served_by[i:j], written[i:j], ttl[i:j] = "rebuilt", r, REBUILD_TTL_S
+        i = j
+
+
+def _replay_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay whole segments; ``pdf`` is sorted by (key, segment, seq)."""
+    n = len(pdf)
+    ts = _nanos(pdf["ts"])
+    w_ts = _nanos(pdf["w_ts"])
+    w_null = pdf["w_ts"].isna().to_numpy()
+    w_ttl = pdf["w_ttl"].to_numpy(dtype="float64", na_value=np.nan)
+    has_post = pdf["has_post"].to_numpy(dtype=bool)
+    source = np.full(n, None, dtype=object)
+    served_by = np.full(n, None, dtype=object)
+    written = np.zeros(n, dtype="int64")
+    ttl = np.full(n, -2, dtype="int64")
+    keys = pdf["key"].to_numpy(dtype=object)
+    segs = pdf["segment"].to_numpy()
+    change = np.ones(n, dtype=bool)
+    change[1:] = (keys[1:] != keys[:-1]) | (segs[1:] != segs[:-1])
+    starts = np.flatnonzero(change)
+    ends = np.append(starts[1:], n)
+    for a, b in zip(starts, ends):
+        _replay(ts[a:b], None if w_null[a] else int(w_ts[a]),
+                None if np.isnan(w_ttl[a]) else int(w_ttl[a]), bool(has_post[a]),
+                source[a:b], served_by[a:b], written[a:b], ttl[a:b])
     out = pd.DataFrame({
-        "seq": pdf["seq"].to_numpy(), "key": pdf["key"].to_numpy(), "source": source,
-        "served_by": served_by,
+        "seq": pdf["seq"].to_numpy(), "key": keys, "source": source, "served_by": served_by,
         "written_at": pd.to_datetime(written, unit="ns", utc=True),
-        "ttl_s": pd.array([None if np.isnan(x) else int(x) for x in ttl], dtype="Int64")})
-    out.loc[out["source"] == "missing", "written_at"] = pd.NaT
+        "ttl_s": pd.array(np.where(ttl >= 0, ttl, 0), dtype="Int64")})
+    out.loc[ttl < 0, "ttl_s"] = pd.NA
+    out.loc[source == "missing", "written_at"] = pd.NaT
     return out
 
 
+def _replay_partition(batches):
+    """Stream a sorted partition, keeping the last (possibly unfinished) segment for the next batch."""
+    pending = None
+    for batch in batches:
+        pdf = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
+        if len(pdf) == 0:
+            continue
+        last_key, last_seg = pdf["key"].iat[-1], pdf["segment"].iat[-1]
+        tail = (pdf["key"] == last_key) & (pdf["segment"] == last_seg)
+        done, pending = pdf[~tail], pdf[tail].reset_index(drop=True)
+        if len(done):
+            yield _replay_rows(done.reset_index(drop=True))
+    if pending is not None and len(pending):
+        yield _replay_rows(pending)
+
+
 def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -> dict[str, DataFrame]:
     """Serve every post lookup from the cache or a rebuild.
 
@@ -94,11 +120,11 @@ def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -
         "seq", "key", "ts", "post_id", F.coalesce("has_post", F.lit(False)).alias("has_post"),
         F.coalesce(F.col("_w.seq"), F.lit(-1)).alias("segment"),
         F.col("_w.ts").alias("w_ts"), F.col("_w.ttl_s").alias("w_ttl"),
-        F.col("_w.value").alias("w_value")).checkpoint(eager=True)
-    replayed = gets.select("seq", "key", "ts", "has_post", "segment", "w_ts", "w_ttl").groupBy(
-        "key", "segment").applyInPandas(_replay_segment, _REPLAY_SCHEMA)
-    served = gets.select("seq", "post_id", "w_value").join(replayed, "seq", "inner").checkpoint(
-        eager=True)
+        F.col("_w.value").alias("w_value"))
+    replayed = (gets.select("seq", "key", "ts", "has_post", "segment", "w_ts", "w_ttl")
+                .repartition("key", "segment").sortWithinPartitions("key", "segment", "seq")
+                .mapInPandas(_replay_partition, _REPLAY_SCHEMA))
+    served = gets.select("seq", "post_id", "w_value").join(replayed, "seq", "inner").transform(materialize)
 
     # Like counts as of each rebuild: distinct likers whose first like is not later.
     points = served.where(F.col("source") == "rebuilt").select("key", "post_id", "written_at")
@@ -118,7 +144,6 @@ def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -
                .select("key", "post_id", F.col("_ptitle").alias("title"),
                        F.col("_rlikes").cast("bigint").alias("likes"), "written_at",
                        seconds_after(F.col("written_at"), REBUILD_TTL_S).alias("expires_at")))
-    rebuilt = rebuilt.checkpoint(eager=True)
 
     from_set = F.col("served_by") == "set"
     joined = served.join(rebuilt.select("key", F.col("written_at"), F.col("title").alias("_rt"),

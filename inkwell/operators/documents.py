@@ -20,6 +20,7 @@ from inkwell.functions.ranking import first_per_key, positions
 from inkwell.operators import search
 from inkwell.operators.threads import resolve_threads
 from inkwell.sources.tables import COMMENT_DOC, LIKE_DOC, REPLY_DOC
+from inkwell.session import materialize
 
 
 def empty_if_null(c: str | Column) -> Column:
@@ -105,7 +106,7 @@ def build_post_documents(users: DataFrame, posts: DataFrame, likes: DataFrame,
         F.coalesce("top_comment_count", zero).alias("_tops"),
         F.coalesce("reply_count", zero).alias("_replies"),
         (F.coalesce("_live_top", zero) + F.coalesce("_live_reply", zero)).alias("_live"))
-    base = base.checkpoint(eager=True)
+    base = base.transform(materialize)
     docs = base.select(
         F.col("post_id").alias("_id"), empty_if_null("title").alias("title"),
         empty_if_null("description").alias("description"),

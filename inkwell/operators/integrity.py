@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.ranking import first_per_key, positions
+from inkwell.session import materialize
 
 # Declared text limits, in characters (Unicode code points).
 TEXT_LIMITS = {
@@ -123,7 +124,6 @@ def unique_labels(df: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
     rejected = []
     for key in keys:
         lost = duplicate_losers(alive, id_col, key).withColumn("reason", F.lit(f"duplicate:{key}"))
-        lost = lost.checkpoint(eager=True)
         rejected.append(lost)
         alive = alive.join(lost.select(id_col), id_col, "left_anti")
     out = df.select(id_col)
@@ -277,14 +277,14 @@ def relational_load(users: DataFrame, posts: DataFrame, likes: DataFrame,
 
     u2, ru2 = rule2(u1, "user_id", ["username", "email"])
     p2, rp2 = rule2(p1, "post_id", ["slug"])
-    accepted_users = u2.checkpoint(eager=True)
+    accepted_users = u2.transform(materialize)
     uid = accepted_users.select(F.col("user_id").alias("_id"))
 
     # Rule 3: posts need an accepted author.
     p3 = _flag_missing(p2, "user_id", uid)
     rp3 = p3.where("_miss_user_id").select(
         F.col("post_id").alias("row_id"), F.array(F.lit("missing:user_id")).alias("reasons"))
-    accepted_posts = p3.where(~F.col("_miss_user_id")).drop("_miss_user_id").checkpoint(eager=True)
+    accepted_posts = p3.where(~F.col("_miss_user_id")).drop("_miss_user_id").transform(materialize)
     pid = accepted_posts.select(F.col("post_id").alias("_id"))
 
     # Likes: rule 3, then rule 4.
@@ -296,7 +296,7 @@ def relational_load(users: DataFrame, posts: DataFrame, likes: DataFrame,
     rl3 = lk.where(F.size("_r") > 0).select(F.col("like_id").alias("row_id"), F.col("_r").alias("reasons"))
     l3 = lk.where(F.size("_r") == 0).drop("_r", "_miss_user_id", "_miss_post_id")
     firsts = dedupe_likes(l3).select("like_id")
-    accepted_likes = l3.join(firsts, "like_id", "left_semi").checkpoint(eager=True)
+    accepted_likes = l3.join(firsts, "like_id", "left_semi")
     rl4 = l3.join(firsts, "like_id", "left_anti").select(
         F.col("like_id").alias("row_id"), F.array(F.lit("duplicate:pair")).alias("reasons"))
 
@@ -311,16 +311,16 @@ def relational_load(users: DataFrame, posts: DataFrame, likes: DataFrame,
     rc3 = [c3.where(F.size("_r") > 0).select(F.col("comment_id").alias("row_id"),
                                               F.col("_r").alias("reasons"))]
     alive = c3.where(F.size("_r") == 0).drop(
-        "_r", "_miss_user_id", "_miss_post_id", "_miss_parent_comment_id").checkpoint(eager=True)
+        "_r", "_miss_user_id", "_miss_post_id", "_miss_parent_comment_id").transform(materialize)
     while True:
         gone = _flag_missing(alive, "parent_comment_id",
                              alive.select(F.col("comment_id").alias("_id")))
-        lost = gone.where("_miss_parent_comment_id").select("comment_id").checkpoint(eager=True)
+        lost = gone.where("_miss_parent_comment_id").select("comment_id").transform(materialize)
         if lost.isEmpty():
             break
         rc3.append(lost.select(F.col("comment_id").alias("row_id"),
                                F.array(F.lit("missing:parent_comment_id")).alias("reasons")))
-        alive = alive.join(lost, "comment_id", "left_anti").checkpoint(eager=True)
+        alive = alive.join(lost, "comment_id", "left_anti").transform(materialize)
     accepted_comments = alive
 
     def tagged(name: str, parts: list[DataFrame]) -> DataFrame:

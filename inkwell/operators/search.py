@@ -14,7 +14,8 @@ quadratic, so matching uses a trigram prefilter:
 Phrases with no usable trigram (very short ones, or ones made of groups and
 classes) are few and distinct; they are checked against every title as
 literal patterns, compiled once per task.  Beyond ``max_scan_phrases`` of
-them, a nested-loop join takes over.
+them, a nested-loop join takes over (broadcast only under the planner's size
+threshold).
 """
 
 from __future__ import annotations
@@ -100,8 +101,9 @@ def match_titles(phrases: DataFrame, docs: DataFrame,
         hits = F.array(*[F.when(F.col("title").rlike("(?iu)" + ph), F.lit(ph)) for ph in listed])
         scan = titles.select("id", "title", F.explode(F.array_compact(hits)).alias("phrase"))
     else:
-        scan = (titles.join(F.broadcast(scanned), F.regexp_like(F.col("title"), regex_of(F.col("phrase"))),
-                            "inner"))
+        # Many unindexed phrases: a nested-loop join, broadcasting a side only
+        # when the planner's size check allows it.
+        scan = titles.join(scanned, F.regexp_like(F.col("title"), regex_of(F.col("phrase"))), "inner")
     return confirmed.unionByName(scan.select("phrase", "id", "title"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.expressions import is_live
+from inkwell.session import materialize
 
 # Levels beyond this almost surely mean a bug upstream; raise rather than truncate.
 MAX_LEVELS = 100_000
@@ -22,7 +23,7 @@ MAX_LEVELS = 100_000
 
 def _settle(df: DataFrame) -> DataFrame:
     """Materialize one frontier and cut its lineage."""
-    return df.checkpoint(eager=True)
+    return df.transform(materialize)
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

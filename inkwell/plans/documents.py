@@ -45,7 +45,7 @@ def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits
 
 
-def search_posts_invalid_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_invalid_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output of the title search: phrases that are not valid patterns."""
     t = Tables(spark, data_dir)
     return docs.search_posts(t.searches, t.post_docs)[1]
@@ -85,3 +85,9 @@ def stats_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def docs_tables_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return docs.docs_tables_diff(t.post_docs, t.posts, t.likes)
+
+
+def view_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the tables and the detail views, then scan post details with SQL."""
+    from inkwell.sources.catalog import view_scan as scan
+    return scan(spark, data_dir, "post_details")

@@ -75,3 +75,16 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/inkwell/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str = "stage"):
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage like a checkpoint, but computes the plan a single time
+    (an eager RDD checkpoint computes it twice) and stores it as columnar
+    Parquet, so later stages prune columns and push filters into the read.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

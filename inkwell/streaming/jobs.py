@@ -51,6 +51,35 @@ def _deduped_activity(spark: SparkSession, data_dir: str, max_files: int | None,
     return src.withWatermark("received_at", window).dropDuplicates(["event_id", "received_at"])
 
 
+def _versions(spark: SparkSession, root: str, before: int) -> list[int]:
+    """Batch ids below ``before`` whose folder under ``root`` was completely written."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(hpath):
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if name.startswith("batch_id=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                n = int(name.split("=", 1)[1])
+                if n < before:
+                    found.append(n)
+    return found
+
+
+def _has_version(spark: SparkSession, root: str, before: int) -> bool:
+    return bool(_versions(spark, root, before))
+
+
+def _latest_version(spark: SparkSession, root: str, before: int, schema) -> DataFrame:
+    """The newest ``root/batch_id=<n>`` folder with n < ``before``; empty when none."""
+    found = _versions(spark, root, before)
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(root, max(found)))
+
+
 def live_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """Running view and like totals per post; totals never expire and late events count."""
@@ -142,13 +171,19 @@ def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None,
               .groupBy(F.col("key").alias("board"), "member")
               .agg(F.max_by(F.struct("seq", "score"), "seq").alias("_s")))
 
+    score_schema = "board string, member string, seq bigint, score double"
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("board", "member", F.col("_s.seq").alias("seq"),
                                F.col("_s.score").alias("score"))
-        changed.write.mode("overwrite").parquet(batch_folder(f"{root}/scores", batch_id))
-        log = read_changelog(spark, f"{root}/scores",
-                             "board string, member string, seq bigint, score double")
-        scores = log.groupBy("board", "member").agg(F.max_by("score", "seq").alias("score"))
+        # Scores version N folds version N-1 with this batch's changes, so a
+        # batch never rereads the whole history and a replay rewrites the same folder.
+        prev = _latest_version(spark, f"{root}/scores", batch_id, score_schema)
+        merged = prev.unionByName(changed).groupBy("board", "member").agg(
+            F.max_by(F.struct("seq", "score"), "seq").alias("_s")).select(
+            "board", "member", F.col("_s.seq").alias("seq"), F.col("_s.score").alias("score"))
+        merged.write.mode("overwrite").parquet(batch_folder(f"{root}/scores", batch_id))
+        scores = spark.read.schema(score_schema).parquet(batch_folder(f"{root}/scores", batch_id))
         keyed.top_of_boards(scores, start, stop).write.mode("overwrite").parquet(
             batch_folder(f"{root}/top", batch_id))
 
@@ -297,8 +332,10 @@ def activity_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
             "event_id", "ts", "user_id", "post_id", event_type().alias("type"), "session_id",
             "received_at", F.to_date("ts").alias("event_date"),
             F.from_json("payload", "struct<q:string>")["q"].alias("q"))
-        good.write.mode("overwrite").partitionBy("event_date").parquet(
-            batch_folder(f"{root}/events", batch_id))
+        # Contiguous runs of days per task: few files per day, balanced on a hot day.
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (good.repartitionByRange(n, "event_date", "event_id").write.mode("overwrite")
+         .partitionBy("event_date").parquet(batch_folder(f"{root}/events", batch_id)))
         bad = batch.where(F.col("_reason").isNotNull()).select(
             "event_id", F.col("_reason").alias("reason"),
             F.to_json(F.struct(*raw)).alias("raw_row"))
@@ -335,13 +372,8 @@ def post_update_write_through(spark: SparkSession, data_dir: str, out_dir: str |
         return batch_folder(f"{root}/posts", n)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = base
-        for n in range(batch_id - 1, -1, -1):
-            try:
-                prev = spark.read.schema(base.schema).parquet(version_path(n))
-                break
-            except Exception:
-                continue
+        prev = _latest_version(spark, f"{root}/posts", batch_id, base.schema) \
+            if _has_version(spark, f"{root}/posts", batch_id) else base
         updated, touched = apply_partial_updates(prev, batch, "post_id", POST_UPDATE_COLUMNS)
         updated.write.mode("overwrite").parquet(version_path(batch_id))
         stored = spark.read.schema(base.schema).parquet(version_path(batch_id))

@@ -49,7 +49,11 @@ def _split_copy(src_dir: str, table: str, dst: str, parts: int, order_by: str |
     (jobs.dedupe_likes, integ.dedupe_likes, "likes", None),
     (jobs.recent_activity, kplans.recent_activity, "activity", None),
     (jobs.session_validity, kplans.session_validity, "cache_ops", "seq"),
-], ids=["live_counters", "hit_miss", "dedupe_likes", "recent_activity", "session_validity"])
+    (jobs.leaderboard, kplans.leaderboard, "cache_ops", None),
+    (jobs.post_stats, kplans.post_stats_map, "cache_ops", None),
+    (jobs.liked_sets, kplans.liked_sets, "likes", None),
+], ids=["live_counters", "hit_miss", "dedupe_likes", "recent_activity", "session_validity",
+        "leaderboard", "post_stats", "liked_sets"])
 def test_restart_does_not_double_count(spark, data_root, tmp_path, stream, batch, table, order_by):
     d = os.path.join(data_root, "odd")
     src = str(tmp_path / "src")
