@@ -1,8 +1,8 @@
 """Small hand-built tables for behaviour tests.
 
-The relational seed below follows the reference blog's own sample data in
-shape (four users, one post each, ten likes, eight comments, four replies);
-names and texts are made up for the tests.
+The relational seed below is a small blog: four users, one post each, ten
+likes, eight comments and four replies.  Names and texts are made up for
+the tests.
 """
 
 from __future__ import annotations

@@ -53,6 +53,7 @@ def test_payload_json_round_trip(spark):
     df = spark.createDataFrame([(7, "ann", T)], "userId long, username string, loginTime timestamp")
     text = df.select(payloads.encode(F.struct("*")).alias("j")).first().j
     assert text == '{"userId":7,"username":"ann","loginTime":"2024-02-02T03:04:05Z"}'
+    # The second payload is deliberately truncated JSON, made up for the test.
     back = spark.createDataFrame([(text,), ('{"userId":', )], "j string").select(
         payloads.decode(F.col("j"), payloads.SESSION).alias("s")).collect()
     assert back[0].s.userId == 7 and back[0].s.loginTime == T.replace(tzinfo=None)
