@@ -2,17 +2,26 @@
 
 Each ``get`` of ``post:<id>`` is served from the key's governing write when
 that write is live; otherwise the summary is rebuilt from the tables and
-cached for 30 minutes, and that rebuilt write governs later lookups.  The
-rebuild chain is sequential within a key, but a logged ``set`` resets it, so
-the log is cut into segments at every ``set`` (a balanced as-of lookup) and
-each segment is replayed on its own with a vectorized pass.  Like counts of
-rebuilt summaries are as-of counts, taken with a balanced running sum.
+cached for 30 minutes, and that rebuilt write governs later lookups.
+
+Replaying this one lookup at a time is sequential per key.  Instead:
+
+1. A logged ``set`` resets a key, so each lookup is tagged with its
+   governing ``set`` (a balanced as-of lookup); lookups while that write is
+   live are cache hits.
+2. After it expires (or with no ``set`` at all) the rebuilds form a chain:
+   the first remaining lookup rebuilds, and each rebuild is followed by the
+   first lookup at least 30 minutes later.  Every lookup gets a pointer to
+   that successor (another balanced as-of lookup), and the chains are
+   marked by pointer doubling: ``log2(chain length)`` joins on unique ids.
+3. Lookups between rebuilds are hits on the latest rebuild.
+
+No key is ever gathered in one task, however hot.  Like counts of rebuilt
+summaries are as-of counts, taken with a balanced running sum.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,94 +31,11 @@ from inkwell.operators.keyed import POST_KEY
 from inkwell.session import materialize
 
 REBUILD_TTL_S = 1800
+# Chains longer than 2**MAX_DOUBLINGS lookups would mean a broken log.
+MAX_DOUBLINGS = 62
 
-_REPLAY_SCHEMA = ("seq long, key string, source string, served_by string, "
-                  "written_at timestamp, ttl_s long")
-
-
-_NS = 1_000_000_000
-_STEP = REBUILD_TTL_S * _NS
-
-
-def _nanos(col: pd.Series) -> np.ndarray:
-    """Timestamps as integer nanoseconds since the epoch (UTC); NaT becomes a sentinel."""
-    return pd.to_datetime(col, utc=True).to_numpy(dtype="datetime64[ns]").astype("int64")
-
-
-def _replay(ts: np.ndarray, w_ts: int | None, w_ttl: int | None, has_post: bool,
-            source: np.ndarray, served_by: np.ndarray, written: np.ndarray, ttl: np.ndarray) -> None:
-    """Replay one segment's lookups (sorted by seq) into the output slices, in place."""
-    n, i = len(ts), 0
-    if w_ts is not None:
-        j = n if w_ttl is None else int(np.searchsorted(ts, w_ts + w_ttl * _NS, side="left"))
-        source[:j], served_by[:j], written[:j] = "cache", "set", w_ts
-        ttl[:j] = -1 if w_ttl is None else w_ttl
-        i = j
-    while i < n:
-        if not has_post:
-            source[i:] = "missing"
-            break
-        r = ts[i]
-        j = max(int(np.searchsorted(ts, r + _STEP, side="left")), i + 1)
-        source[i], source[i + 1:j] = "rebuilt", "cache"
-        served_by[i:j], written[i:j], ttl[i:j] = "rebuilt", r, REBUILD_TTL_S
-        i = j
-
-
-def _replay_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay whole segments; ``pdf`` is sorted by (key, segment, seq)."""
-    n = len(pdf)
-    ts = _nanos(pdf["ts"])
-    w_ts = _nanos(pdf["w_ts"])
-    w_null = pdf["w_ts"].isna().to_numpy()
-    w_ttl = pdf["w_ttl"].to_numpy(dtype="float64", na_value=np.nan)
-    has_post = pdf["has_post"].to_numpy(dtype=bool)
-    source = np.full(n, None, dtype=object)
-    served_by = np.full(n, None, dtype=object)
-    written = np.zeros(n, dtype="int64")
-    ttl = np.full(n, -2, dtype="int64")
-    keys = pdf["key"].to_numpy(dtype=object)
-    segs = pdf["segment"].to_numpy()
-    change = np.ones(n, dtype=bool)
-    change[1:] = (keys[1:] != keys[:-1]) | (segs[1:] != segs[:-1])
-    starts = np.flatnonzero(change)
-    ends = np.append(starts[1:], n)
-    for a, b in zip(starts, ends):
-        _replay(ts[a:b], None if w_null[a] else int(w_ts[a]),
-                None if np.isnan(w_ttl[a]) else int(w_ttl[a]), bool(has_post[a]),
-                source[a:b], served_by[a:b], written[a:b], ttl[a:b])
-    out = pd.DataFrame({
-        "seq": pdf["seq"].to_numpy(), "key": keys, "source": source, "served_by": served_by,
-        "written_at": pd.to_datetime(written, unit="ns", utc=True),
-        "ttl_s": pd.array(np.where(ttl >= 0, ttl, 0), dtype="Int64")})
-    out.loc[ttl < 0, "ttl_s"] = pd.NA
-    out.loc[source == "missing", "written_at"] = pd.NaT
-    return out
-
-
-def _replay_partition(batches):
-    """Stream a sorted partition, keeping the last (possibly unfinished) segment for the next batch."""
-    pending = None
-    for batch in batches:
-        pdf = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
-        if len(pdf) == 0:
-            continue
-        last_key, last_seg = pdf["key"].iat[-1], pdf["segment"].iat[-1]
-        tail = (pdf["key"] == last_key) & (pdf["segment"] == last_seg)
-        done, pending = pdf[~tail], pdf[tail].reset_index(drop=True)
-        if len(done):
-            yield _replay_rows(done.reset_index(drop=True))
-    if pending is not None and len(pending):
-        yield _replay_rows(pending)
 
-
-def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -> dict[str, DataFrame]:
-    """Serve every post lookup from the cache or a rebuild.
-
-    Returns ``served`` (seq, key, post_id, source, title, likes, expires_at)
-    and ``rebuilt`` (the summaries written back: key, post_id, title, likes,
-    written_at, expires_at).
-    """
+def _governed_gets(cache_ops: DataFrame, posts: DataFrame) -> DataFrame:
     rel = cache_ops.where(F.col("op").isin("set", "get") & F.col("key").rlike(POST_KEY)).select(
         "seq", "ts", "op", "key", "ttl_s", "value")
     write = F.when(F.col("op") == "set", F.struct("seq", "ts", "ttl_s", "value"))
@@ -121,13 +47,69 @@ def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -
         F.coalesce(F.col("_w.seq"), F.lit(-1)).alias("segment"),
         F.col("_w.ts").alias("w_ts"), F.col("_w.ttl_s").alias("w_ttl"),
         F.col("_w.value").alias("w_value"))
-    replayed = (gets.select("seq", "key", "ts", "has_post", "segment", "w_ts", "w_ttl")
-                .repartition("key", "segment").sortWithinPartitions("key", "segment", "seq")
-                .mapInPandas(_replay_partition, _REPLAY_SCHEMA))
-    served = gets.select("seq", "post_id", "w_value").join(replayed, "seq", "inner").transform(materialize)
+    set_live = F.col("w_ts").isNotNull() & (
+        F.col("w_ttl").isNull() | (F.col("ts") < seconds_after(F.col("w_ts"), F.col("w_ttl"))))
+    return gets.withColumn("_set_live", set_live).transform(materialize)
+
+
+def _successors(chain: DataFrame) -> DataFrame:
+    """``(seq, _next)``: the first chain lookup of the same segment at least 30 minutes later."""
+    keys = ["key", "segment"]
+    gets = chain.select(*keys, F.col("ts").alias("_t"), F.lit(1).alias("_kind"), "seq")
+    probes = chain.select(*keys, seconds_after(F.col("ts"), REBUILD_TTL_S).alias("_t"),
+                          F.lit(0).alias("_kind"), "seq")
+    # Walking backwards in time, the last lookup seen before a probe is the
+    # earliest one at or after the probe's time.
+    order = [F.col("_t").desc(), F.col("_kind").desc(), F.col("seq").desc()]
+    found = carry_last(gets.unionByName(probes), keys, order,
+                       F.when(F.col("_kind") == 1, F.col("seq")), "_next")
+    return found.where(F.col("_kind") == 0).select("seq", "_next")
+
+
+def _chain_members(starts: DataFrame, jumps: DataFrame) -> DataFrame:
+    """All lookups reachable from ``starts`` (column ``seq``) along ``jumps`` (seq -> _next).
+
+    Pointer doubling: after round k the marked set holds the first 2**k
+    members of every chain and ``jumps`` points 2**k steps ahead.
+    """
+    marked = starts.select("seq").transform(materialize)
+    jump = jumps.select("seq", F.col("_next").alias("_j")).transform(materialize)
+    for _ in range(MAX_DOUBLINGS):
+        reached = (marked.join(jump, "seq", "inner").where(F.col("_j").isNotNull())
+                   .select(F.col("_j").alias("seq")).join(marked, "seq", "left_anti"))
+        reached = reached.transform(materialize)
+        if reached.isEmpty():
+            return marked
+        # Each piece is already materialized, so the union adds no recomputation.
+        marked = marked.unionByName(reached)
+        twice = jump.alias("a").join(jump.alias("b"), F.col("a._j") == F.col("b.seq"), "left")
+        jump = twice.select(F.col("a.seq").alias("seq"), F.col("b._j").alias("_j")).transform(
+            materialize)
+    raise RuntimeError("rebuild chain longer than 2**MAX_DOUBLINGS lookups")
+
+
+def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -> dict[str, DataFrame]:
+    """Serve every post lookup from the cache or a rebuild.
+
+    Returns ``served`` (seq, key, post_id, source, title, likes, expires_at)
+    and ``rebuilt`` (the summaries written back: key, post_id, title, likes,
+    written_at, expires_at).
+    """
+    gets = _governed_gets(cache_ops, posts)
+    chain = gets.where(~F.col("_set_live") & F.col("has_post"))
+    starts = chain.groupBy("key", "segment").agg(F.min("seq").alias("seq"))
+    rebuild_seqs = _chain_members(starts, _successors(chain))
+    flagged = chain.join(rebuild_seqs.withColumn("_rebuild", F.lit(True)), "seq", "left").withColumn(
+        "_rebuild", F.coalesce("_rebuild", F.lit(False)))
+    served_by = carry_last(flagged, ["key", "segment"], [F.col("seq").asc()],
+                           F.when(F.col("_rebuild"), F.col("ts")), "_r_ts", include_current=True)
+    chain_out = served_by.select(
+        "seq", "key", "post_id",
+        F.when(F.col("_rebuild"), F.lit("rebuilt")).otherwise(F.lit("cache")).alias("source"),
+        F.col("_r_ts").alias("written_at"))
 
     # Like counts as of each rebuild: distinct likers whose first like is not later.
-    points = served.where(F.col("source") == "rebuilt").select("key", "post_id", "written_at")
+    points = chain_out.where(F.col("source") == "rebuilt").select("key", "post_id", "written_at")
     firsts = first_per_key(likes, ["post_id", "user_id"],
                            [F.col("created_at").isNull(), F.col("created_at")], ["created_at"])
     marks = (firsts.where(F.col("created_at").isNotNull()).select(
@@ -144,18 +126,19 @@ def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -
                .select("key", "post_id", F.col("_ptitle").alias("title"),
                        F.col("_rlikes").cast("bigint").alias("likes"), "written_at",
                        seconds_after(F.col("written_at"), REBUILD_TTL_S).alias("expires_at")))
-
-    from_set = F.col("served_by") == "set"
-    joined = served.join(rebuilt.select("key", F.col("written_at"), F.col("title").alias("_rt"),
-                                        F.col("likes").alias("_rl")),
-                         ["key", "written_at"], "left")
-    title = F.when(from_set, F.get_json_object("w_value", "$.title")).otherwise(F.col("_rt"))
-    like_n = F.when(from_set, F.get_json_object("w_value", "$.likes").try_cast("bigint")).otherwise(
-        F.col("_rl"))
-    served = joined.select(
-        "seq", "key", "post_id", "source",
-        F.when(F.col("source") != "missing", title).alias("title"),
-        F.when(F.col("source") != "missing", like_n).alias("likes"),
-        F.when(F.col("source") != "missing",
-               seconds_after(F.col("written_at"), F.col("ttl_s"))).alias("expires_at"))
+    rebuilt = rebuilt.transform(materialize)
+
+    from_chain = chain_out.join(
+        rebuilt.select("key", "written_at", "title", "likes", "expires_at"), ["key", "written_at"],
+        "left").select("seq", "key", "post_id", "source", "title", "likes", "expires_at")
+    from_set = gets.where(F.col("_set_live")).select(
+        "seq", "key", "post_id", F.lit("cache").alias("source"),
+        F.get_json_object("w_value", "$.title").alias("title"),
+        F.get_json_object("w_value", "$.likes").try_cast("bigint").alias("likes"),
+        seconds_after(F.col("w_ts"), F.col("w_ttl")).alias("expires_at"))
+    missing = gets.where(~F.col("_set_live") & ~F.col("has_post")).select(
+        "seq", "key", "post_id", F.lit("missing").alias("source"),
+        F.lit(None).cast("string").alias("title"), F.lit(None).cast("bigint").alias("likes"),
+        F.lit(None).cast("timestamp").alias("expires_at"))
+    served = from_set.unionByName(from_chain).unionByName(missing)
     return {"served": served, "rebuilt": rebuilt}

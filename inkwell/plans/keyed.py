@@ -55,7 +55,7 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     from inkwell.functions.payloads import encode
     from inkwell.operators.cache_aside import snapshot_refresh as replay
-    from inkwell.session import scratch_path, materialize
+    from inkwell.session import materialize, scratch_path
 
     t = Tables(spark, data_dir)
     out_dir = out_dir or scratch_path(spark, "snapshot_refresh")
@@ -63,7 +63,7 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = N
     value = encode(F.struct(F.col("post_id").alias("id"), "title", "likes"))
     res["rebuilt"].select("key", value.alias("value"), "written_at", "expires_at").write.mode(
         "overwrite").parquet(f"{out_dir}/snapshot")
-    served = res["served"].transform(materialize)
+    served = materialize(res["served"])
     served.select("seq", "key", (F.col("source") == "cache").alias("hit")).write.mode(
         "overwrite").parquet(f"{out_dir}/outcomes")
     return served
