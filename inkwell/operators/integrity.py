@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.ranking import first_per_key, positions
+from inkwell.operators.threads import descendants
 from inkwell.session import materialize
 
 # Declared text limits, in characters (Unicode code points).
@@ -300,28 +301,28 @@ def relational_load(users: DataFrame, posts: DataFrame, likes: DataFrame,
     rl4 = l3.join(firsts, "like_id", "left_anti").select(
         F.col("like_id").alias("row_id"), F.array(F.lit("duplicate:pair")).alias("reasons"))
 
-    # Comments: rule 3 against accepted users and posts and the surviving comments,
-    # repeated until no parent disappears.
+    # Comments: rule 3 against accepted users and posts and the surviving
+    # comments, repeated until stable.  After the first round a comment can
+    # only lose its parent, so each later round's losses are exactly the
+    # children of the previous round's; walking down from the first round's
+    # losses finds them all with one join per level.
     c3 = _flag_missing(_flag_missing(c1, "user_id", uid), "post_id", pid)
     c3 = _flag_missing(c3, "parent_comment_id", c1.select(F.col("comment_id").alias("_id")))
     miss = _codes([F.when(F.col("_miss_user_id"), F.lit("missing:user_id")),
                    F.when(F.col("_miss_post_id"), F.lit("missing:post_id")),
                    F.when(F.col("_miss_parent_comment_id"), F.lit("missing:parent_comment_id"))])
-    c3 = c3.withColumn("_r", miss)
-    rc3 = [c3.where(F.size("_r") > 0).select(F.col("comment_id").alias("row_id"),
-                                              F.col("_r").alias("reasons"))]
-    alive = c3.where(F.size("_r") == 0).drop(
-        "_r", "_miss_user_id", "_miss_post_id", "_miss_parent_comment_id").transform(materialize)
-    while True:
-        gone = _flag_missing(alive, "parent_comment_id",
-                             alive.select(F.col("comment_id").alias("_id")))
-        lost = gone.where("_miss_parent_comment_id").select("comment_id").transform(materialize)
-        if lost.isEmpty():
-            break
-        rc3.append(lost.select(F.col("comment_id").alias("row_id"),
-                               F.array(F.lit("missing:parent_comment_id")).alias("reasons")))
-        alive = alive.join(lost, "comment_id", "left_anti").transform(materialize)
-    accepted_comments = alive
+    c3 = c3.withColumn("_r", miss).transform(materialize)
+    first_round = c3.where(F.size("_r") > 0).select(
+        F.col("comment_id").alias("row_id"), F.col("_r").alias("reasons"))
+    survivors = c3.where(F.size("_r") == 0).drop(
+        "_r", "_miss_user_id", "_miss_post_id", "_miss_parent_comment_id")
+    seeds = first_round.select(F.col("row_id").alias("comment_id"))
+    below = descendants(survivors.select("comment_id", "parent_comment_id").unionByName(
+        c1.join(seeds, "comment_id", "left_semi").select("comment_id", "parent_comment_id")), seeds)
+    later = below.join(seeds, "comment_id", "left_anti")
+    rc3 = [first_round, later.select(F.col("comment_id").alias("row_id"),
+                                     F.array(F.lit("missing:parent_comment_id")).alias("reasons"))]
+    accepted_comments = survivors.join(later, "comment_id", "left_anti")
 
     def tagged(name: str, parts: list[DataFrame]) -> DataFrame:
         out = parts[0]
