@@ -88,3 +88,24 @@ def materialize(df, job: str = "stage"):
     path = scratch_path(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def scale_settings(input_bytes: int, total_cores: int,
+                   partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partitioning settings sized to the input, for large clusters.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with
+    enough partitions that each holds about that much (at least two per
+    core) and AQE merges small ones and splits skewed ones at run time.
+    Apply with ``spark.conf.set`` before running jobs.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }

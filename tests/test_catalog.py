@@ -61,3 +61,10 @@ def test_payload_json_round_trip(spark):
     arr = spark.createDataFrame([([1, 2],), ([],)], "a array<long>").select(
         payloads.first_element(F.col("a")).alias("x")).collect()
     assert [r.x for r in arr] == [1, None]
+
+
+def test_scale_settings_size_partitions():
+    from inkwell.session import scale_settings
+    conf = scale_settings(100 * 1024 ** 4, total_cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_settings(10, total_cores=8)["spark.sql.shuffle.partitions"] == "16"
