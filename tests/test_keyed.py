@@ -105,3 +105,33 @@ def test_search_snapshot_lists(spark):
     assert got["CAFÉ"].expires_at - got["CAFÉ"].written_at == dt.timedelta(seconds=900)
     assert got["zzz"].result == "[]" and got["zzz"].match_count == 0
     assert [r.phrase for r in invalid.collect()] == ["("]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_search_snapshot_matches_scan_of_all_pairs(spark, data_root, folder):
+    import json
+    from collections import defaultdict
+    from pyspark.sql import functions as F
+    from inkwell.operators import search
+    d = os.path.join(data_root, folder)
+    t = Tables(spark, d)
+    pub = t.posts.where(F.coalesce("is_published", F.lit(False))).select("post_id", "title")
+    ph = t.searches.where("phrase is not null").select("phrase").distinct().where(
+        search.is_valid_pattern(F.col("phrase")))
+    hits = defaultdict(list)
+    for r in pub.crossJoin(ph).where(
+            F.regexp_like(F.col("title"), search.regex_of(F.col("phrase")))).collect():
+        hits[r.phrase].append((r.post_id, r.title))
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    last = dict(con.execute(f"select phrase, max(searched_at) from '{d}/searches.parquet' "
+                            f"where phrase is not null group by 1").fetchall())
+    want = set()
+    for row in ph.collect():
+        p = row.phrase
+        lst = sorted(hits[p])
+        text = json.dumps([{"id": i, "title": x} for i, x in lst], separators=(",", ":"),
+                          ensure_ascii=False)
+        want.add(oracle.norm_row((p, text, len(lst), last[p], last[p] + dt.timedelta(seconds=900))))
+    got = {oracle.norm_row(r) for r in plans.search_snapshot(spark, d).collect()}
+    assert got == want

@@ -134,3 +134,47 @@ def test_refresh_embedded_users(spark, data_root):
     stale = embedded.join(targets, "user_id").where(~F.col("name").eqNullSafe(F.col("username")))
     assert stale.count() == 0
     assert rewrites.where("rewritten <= 0").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_profile_updates_and_renames_match_brute_force(spark, data_root, folder, tmp_path):
+    d = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    cols = ["username", "first_name", "last_name", "bio", "avatar_url", "is_active"]
+    users = {r[0]: list(r) for r in con.execute(
+        f"select user_id, username, email, first_name, last_name, bio, avatar_url, updated_at, "
+        f"is_active from '{d}/users.parquet'").fetchall()}
+    idx = {"username": 1, "first_name": 3, "last_name": 4, "bio": 5, "avatar_url": 6, "is_active": 8}
+    changes = [(r[0], r[1], r[2], dict(zip(cols, r[3:]))) for r in con.execute(
+        f"select user_id, changed_at, set_fields, username, first_name, last_name, bio, avatar_url, "
+        f"is_active from '{d}/user_changes.parquet' order by changed_at, change_id").fetchall()]
+    want = brute.apply_updates(users, changes, cols, 7, idx)
+    got = plans.user_profile_updates(spark, d, str(tmp_path / "users")).collect()
+    assert {oracle.norm_row(r) for r in got} == {oracle.norm_row(v) for v in want.values()}
+
+    base = {r[0]: list(r[1:]) for r in con.execute(
+        f"select user_id, username, first_name, last_name from '{d}/users.parquet'").fetchall()}
+    target = {}
+    for u, fields, un, fn, ln in con.execute(
+            f"select user_id, set_fields, username, first_name, last_name "
+            f"from '{d}/user_changes.parquet' order by changed_at, change_id").fetchall():
+        if u in base:
+            t = target.setdefault(u, list(base[u]))
+            for i, (c, v) in enumerate(zip(["username", "first_name", "last_name"], [un, fn, ln])):
+                if c in fields and v is not None:
+                    t[i] = v
+    names = {u: (t[0], None if t[1] is None or t[2] is None else f"{t[1]} {t[2]}")
+             for u, t in target.items()}
+    expected = {}
+    for _id, a, likes, comments in con.execute(
+            f"select _id, author, likes, comments from '{d}/post_docs.parquet'").fetchall():
+        n = 0
+        if a["userId"] in names:
+            n += (a["username"] != names[a["userId"]][0]) + (a["displayName"] != names[a["userId"]][1])
+        for e in likes + comments + [r for c in comments for r in c["replies"]]:
+            if e["userId"] in names:
+                n += e["username"] != names[e["userId"]][0]
+        if n:
+            expected[_id] = n
+    got = {r[0]: r[1] for r in plans.refresh_embedded_users(spark, d, str(tmp_path / "docs")).collect()}
+    assert got == expected

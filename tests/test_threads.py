@@ -62,3 +62,33 @@ def test_descendants_stop_on_cycles(spark):
     seeds = spark.createDataFrame([(2,), (8,)], "comment_id bigint")
     got = {r[0] for r in threads.descendants(df, seeds).collect()}
     assert got == {2, 3, 4, 8, 9, 10}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_thread_stats_match_walk(spark, data_root, folder):
+    import datetime as dt
+    from collections import defaultdict
+    d = os.path.join(data_root, folder)
+    rows = duckdb.connect().execute(
+        f"select comment_id, post_id, parent_comment_id, is_deleted, created_at "
+        f"from '{d}/comments.parquet'").fetchall()
+    edges = {c: (p, par) for c, p, par, _, _ in rows}
+    info = {c: (dl, ca) for c, _, _, dl, ca in rows}
+    tree = brute.thread_tree(edges)
+    members = defaultdict(list)
+    for c, v in tree.items():
+        if v[4] in ("ok", "cross_post") and v[3] > 0:
+            members[v[2]].append(c)
+
+    def utc(t):
+        return None if t is None else t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+    want = set()
+    for c, p, par, _, _ in rows:
+        if par is None:
+            m = members[c]
+            times = [info[x][1] for x in m if info[x][1] is not None]
+            want.add((c, p, len(m), max((tree[x][3] for x in m), default=0),
+                      sum(1 for x in m if info[x][0] is False), utc(max(times, default=None))))
+    got = {tuple(r) for r in threads.comment_thread_stats(Tables(spark, d).comments).collect()}
+    assert got == want
