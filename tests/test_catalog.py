@@ -68,3 +68,18 @@ def test_scale_settings_size_partitions():
     conf = scale_settings(100 * 1024 ** 4, total_cores=8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert scale_settings(10, total_cores=8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_clustered_layout_keeps_rows_and_prunes(spark, data_root, tmp_path):
+    import os
+    from inkwell.plans import exports
+    d = os.path.join(data_root, "odd")
+    out = str(tmp_path / "clustered")
+    back = exports.clustered_layout(spark, d, out)
+    original = read_table(spark, d, "comments")
+    assert back.schema == original.schema
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, original.collect()), key=repr)
+    raw = spark.read.parquet(out)
+    plan = raw.where((F.col("_month") == "2024-03-01") & (F.col("post_id") == 5))._jdf \
+        .queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_month" in plan and "EqualTo(post_id,5)" in plan
