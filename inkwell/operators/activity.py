@@ -165,3 +165,11 @@ def approx_like_delay_quantiles(likes: DataFrame, posts: DataFrame,
     return out.select(F.col("_q")[0].cast("double").alias("p50"),
                       F.col("_q")[1].cast("double").alias("p90"),
                       F.col("_q")[2].cast("double").alias("p99"), "delays")
+
+
+SEARCH_ACTIVITY_SUMMARY_SQL = """
+SELECT lower(trim(phrase, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS phrase,
+       CAST(COUNT(*) AS BIGINT) AS searches, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS users,
+       MIN(searched_at) AS first_searched_at, MAX(searched_at) AS last_searched_at
+FROM searches WHERE phrase IS NOT NULL GROUP BY 1
+"""

@@ -174,3 +174,40 @@ def descendants(comments: DataFrame, seeds: DataFrame) -> DataFrame:
     return found
 
 
+
+
+COMMENT_ANCESTORS_SQL = """
+WITH RECURSIVE walk(comment_id, cur, distance, path) AS (
+  SELECT c.comment_id, p.comment_id, 1, [c.comment_id, p.comment_id]
+  FROM comments c JOIN comments p ON p.comment_id = c.parent_comment_id
+  WHERE p.comment_id <> c.comment_id
+  UNION ALL
+  SELECT w.comment_id, p.comment_id, w.distance + 1, list_append(w.path, p.comment_id)
+  FROM walk w JOIN comments c ON c.comment_id = w.cur
+  JOIN comments p ON p.comment_id = c.parent_comment_id
+  WHERE NOT list_contains(w.path, p.comment_id))
+SELECT comment_id, cur AS ancestor_id, CAST(distance AS INTEGER) AS distance FROM walk
+"""
+
+COMMENT_TREE_SQL = """
+WITH RECURSIVE walk(comment_id, cur, depth, path, cross_post, status) AS (
+  SELECT comment_id, comment_id, 0, [comment_id], false, NULL::VARCHAR FROM comments
+  UNION ALL
+  SELECT w.comment_id, c.parent_comment_id, w.depth + 1,
+         list_append(w.path, c.parent_comment_id),
+         w.cross_post OR p.post_id <> s.post_id,
+         CASE WHEN p.comment_id IS NULL THEN 'orphan'
+              WHEN list_contains(w.path, c.parent_comment_id) THEN 'cycle' END
+  FROM walk w JOIN comments c ON c.comment_id = w.cur
+  JOIN comments s ON s.comment_id = w.comment_id
+  LEFT JOIN comments p ON p.comment_id = c.parent_comment_id
+  WHERE c.parent_comment_id IS NOT NULL AND w.status IS NULL),
+last AS (SELECT comment_id, arg_max(struct_pack(cur := cur, depth := depth, cross := cross_post,
+                                                 status := status), depth) AS w
+         FROM walk GROUP BY comment_id)
+SELECT l.comment_id, c.post_id,
+       CASE WHEN w.status IS NULL THEN w.cur END AS root_comment_id,
+       CASE WHEN w.status IS NULL THEN CAST(w.depth AS INTEGER) END AS depth,
+       COALESCE(w.status, CASE WHEN w.cross THEN 'cross_post' ELSE 'ok' END) AS status
+FROM last l JOIN comments c USING (comment_id)
+"""

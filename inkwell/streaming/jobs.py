@@ -399,3 +399,27 @@ def post_update_write_through(spark: SparkSession, data_dir: str, out_dir: str |
     return out.select("post_id", "title", "description", "image_url", "slug", "is_published",
                       "updated_at", F.col("written_at").alias("cache_written_at"),
                       F.col("expires_at").alias("cache_expires_at"))
+
+
+LIVE_COUNTERS_SQL = """
+SELECT post_id,
+       CASE WHEN lower(trim(type, ' ' || chr(9) || chr(10) || chr(13))) = 'view' THEN 'views'
+            ELSE 'likes' END AS metric,
+       CAST(COUNT(DISTINCT event_id) AS BIGINT) AS count
+FROM activity
+WHERE post_id IS NOT NULL
+  AND lower(trim(type, ' ' || chr(9) || chr(10) || chr(13))) IN ('view', 'like')
+GROUP BY ALL
+"""
+
+ACTIVITY_INGEST_SQL = """
+SELECT DISTINCT event_id, ts, user_id, post_id,
+       lower(trim(type, ' ' || chr(9) || chr(10) || chr(13))) AS type, session_id, received_at,
+       CAST(ts AS DATE) AS event_date,
+       CASE WHEN json_type(payload, '$.q') = 'VARCHAR' THEN json_extract_string(payload, '$.q') END
+           AS q
+FROM activity
+WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+  AND lower(trim(type, ' ' || chr(9) || chr(10) || chr(13)))
+      IN ('view', 'like', 'comment', 'login', 'search')
+"""
