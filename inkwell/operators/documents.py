@@ -18,7 +18,7 @@ from inkwell.functions.expressions import (
 )
 from inkwell.functions.ranking import first_per_key, positions
 from inkwell.operators import search
-from inkwell.operators.threads import resolve_threads
+from inkwell.operators.threads import COMMENT_TREE_SQL, resolve_threads
 from inkwell.sources.tables import COMMENT_DOC, LIKE_DOC, REPLY_DOC
 from inkwell.session import materialize
 
@@ -401,3 +401,25 @@ SELECT d._id, p.post_id IS NOT NULL AS in_posts,
            AS only_in_table
 FROM post_docs d LEFT JOIN posts p ON p.post_id = d._id
 """
+
+
+DOCUMENT_STORE_BUILD_SQL = """
+WITH tree AS (""" + COMMENT_TREE_SQL + """),
+nested AS (SELECT t.comment_id, c.post_id, c.is_deleted FROM tree t
+           JOIN comments c USING (comment_id) JOIN comments r ON r.comment_id = t.root_comment_id
+           WHERE t.status IN ('ok', 'cross_post') AND t.depth > 0 AND r.post_id = c.post_id),
+lk AS (SELECT post_id, COUNT(DISTINCT user_id) AS n FROM likes GROUP BY post_id),
+tp AS (SELECT post_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE is_deleted = false) AS live
+       FROM comments WHERE parent_comment_id IS NULL GROUP BY post_id),
+rp AS (SELECT post_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE is_deleted = false) AS live
+       FROM nested GROUP BY post_id)
+SELECT p.post_id AS _id, p.user_id AS author_user_id, u.username AS author_username,
+       CAST(COALESCE(lk.n, 0) AS BIGINT) AS like_count,
+       CAST(COALESCE(tp.n, 0) AS BIGINT) AS top_comment_count,
+       CAST(COALESCE(rp.n, 0) AS BIGINT) AS reply_count,
+       CAST(COALESCE(tp.live, 0) + COALESCE(rp.live, 0) AS BIGINT) AS live_comment_count,
+       CAST(0 AS BIGINT) AS view_count, p.is_published
+FROM posts p JOIN users u ON u.user_id = p.user_id
+LEFT JOIN lk ON lk.post_id = p.post_id LEFT JOIN tp ON tp.post_id = p.post_id
+LEFT JOIN rp ON rp.post_id = p.post_id
+"""

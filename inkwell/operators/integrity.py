@@ -347,3 +347,26 @@ def relational_load(users: DataFrame, posts: DataFrame, likes: DataFrame,
                                           "reasons")))
     return {"report": report, "users": accepted_users, "posts": accepted_posts,
             "likes": accepted_likes, "comments": accepted_comments}
+
+
+UNIQUE_CHECK_SQL = """
+WITH un AS (
+  SELECT user_id, username IS NOT NULL AND user_id <> first_value(user_id) OVER (
+           PARTITION BY username ORDER BY created_at IS NULL, created_at, user_id) AS lost
+  FROM users),
+em AS (
+  SELECT u.user_id, u.email IS NOT NULL AND u.user_id <> first_value(u.user_id) OVER (
+           PARTITION BY u.email ORDER BY u.created_at IS NULL, u.created_at, u.user_id) AS lost
+  FROM users u JOIN un USING (user_id) WHERE NOT un.lost),
+sl AS (
+  SELECT post_id, slug IS NOT NULL AND post_id <> first_value(post_id) OVER (
+           PARTITION BY slug ORDER BY created_at IS NULL, created_at, post_id) AS lost
+  FROM posts),
+ur AS (
+  SELECT u.user_id, CASE WHEN un.lost THEN 'duplicate:username'
+                         WHEN em.lost THEN 'duplicate:email' END AS reason
+  FROM users u JOIN un USING (user_id) LEFT JOIN em USING (user_id))
+SELECT 'users' AS table_name, user_id AS row_id, reason IS NULL AS accepted, reason FROM ur
+UNION ALL
+SELECT 'posts', post_id, NOT lost, CASE WHEN lost THEN 'duplicate:slug' END FROM sl
+"""

@@ -211,3 +211,17 @@ SELECT l.comment_id, c.post_id,
        COALESCE(w.status, CASE WHEN w.cross THEN 'cross_post' ELSE 'ok' END) AS status
 FROM last l JOIN comments c USING (comment_id)
 """
+
+
+COMMENT_THREAD_STATS_SQL = """
+WITH tree AS (""" + COMMENT_TREE_SQL + """),
+r AS (SELECT t.root_comment_id, COUNT(*) AS n, MAX(t.depth) AS d,
+             COUNT(*) FILTER (WHERE c.is_deleted = false) AS live, MAX(c.created_at) AS last_at
+      FROM tree t JOIN comments c USING (comment_id)
+      WHERE t.status IN ('ok', 'cross_post') AND t.depth > 0 GROUP BY t.root_comment_id)
+SELECT c.comment_id, c.post_id, CAST(COALESCE(r.n, 0) AS BIGINT) AS thread_size,
+       CAST(COALESCE(r.d, 0) AS INTEGER) AS max_depth,
+       CAST(COALESCE(r.live, 0) AS BIGINT) AS live_replies, r.last_at AS last_reply_at
+FROM comments c LEFT JOIN r ON r.root_comment_id = c.comment_id
+WHERE c.parent_comment_id IS NULL
+"""

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from inkwell.functions.expressions import EVENT_TYPES, event_type, seconds_after
 from inkwell.operators import keyed
-from inkwell.operators.mutations import POST_UPDATE_COLUMNS, apply_partial_updates
+from inkwell.operators.mutations import POST_UPDATE_COLUMNS, UPDATE_ROWS_SQL, apply_partial_updates
 from inkwell.session import scratch_path
 from inkwell.sources.tables import read_stream, read_table
 from inkwell.streaming.sinks import (
@@ -423,3 +423,11 @@ WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
   AND lower(trim(type, ' ' || chr(9) || chr(10) || chr(13)))
       IN ('view', 'like', 'comment', 'login', 'search')
 """
+
+POST_UPDATE_WRITE_THROUGH_SQL = """
+WITH u AS (""" + UPDATE_ROWS_SQL + """),
+t AS (SELECT post_id, MAX(changed_at) AS cw FROM post_changes GROUP BY post_id)
+SELECT u.post_id, u.title, u.description, u.image_url, u.slug, u.is_published, u.updated_at,
+       t.cw AS cache_written_at, t.cw + INTERVAL 1800 SECOND AS cache_expires_at
+FROM u JOIN t USING (post_id)
+"""
