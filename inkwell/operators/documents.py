@@ -47,6 +47,15 @@ def user_documents(users: DataFrame) -> DataFrame:
         F.lit(True).alias("isActive"))
 
 
+USER_DOCUMENTS_SQL = """
+SELECT user_id AS _id, username, email, password_hash AS passwordHash,
+       struct_pack(firstName := first_name, lastName := last_name, bio := COALESCE(bio, ''),
+                   avatarUrl := COALESCE(avatar_url, '')) AS profile,
+       created_at AS createdAt, updated_at AS updatedAt, true AS isActive
+FROM users
+"""
+
+
 def build_post_documents(users: DataFrame, posts: DataFrame, likes: DataFrame,
                          comments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nest likes, comments and replies into one document per post with a known author.

@@ -33,6 +33,8 @@ def _norm(v):
         return v
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

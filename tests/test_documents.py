@@ -16,7 +16,7 @@ from inkwell.sources import Tables
 from inkwell.sources.tables import POST_DOCS, SEARCHES
 
 CASES = [(n, getattr(docs, n.upper() + "_SQL")) for n in (
-    "doc_published_feed", "doc_posts_by_author", "post_lookup", "doc_liked_by", "author_stats",
+    "user_documents", "doc_published_feed", "doc_posts_by_author", "post_lookup", "doc_liked_by", "author_stats",
     "trending_posts", "unnest_documents", "stats_reconcile", "docs_tables_diff")]
 
 
