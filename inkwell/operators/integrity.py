@@ -370,3 +370,83 @@ SELECT 'users' AS table_name, user_id AS row_id, reason IS NULL AS accepted, rea
 UNION ALL
 SELECT 'posts', post_id, NOT lost, CASE WHEN lost THEN 'duplicate:slug' END FROM sl
 """
+
+
+RELATIONAL_LOAD_SQL = """
+WITH RECURSIVE
+u0 AS (SELECT *, list_sort(list_filter([
+         CASE WHEN username IS NULL THEN 'null:username' END,
+         CASE WHEN email IS NULL THEN 'null:email' END,
+         CASE WHEN password_hash IS NULL THEN 'null:password_hash' END,
+         CASE WHEN first_name IS NULL THEN 'null:first_name' END,
+         CASE WHEN last_name IS NULL THEN 'null:last_name' END,
+         CASE WHEN length(username) > 50 THEN 'too_long:username' END,
+         CASE WHEN length(email) > 100 THEN 'too_long:email' END,
+         CASE WHEN length(password_hash) > 255 THEN 'too_long:password_hash' END,
+         CASE WHEN length(first_name) > 50 THEN 'too_long:first_name' END,
+         CASE WHEN length(last_name) > 50 THEN 'too_long:last_name' END,
+         CASE WHEN length(avatar_url) > 255 THEN 'too_long:avatar_url' END],
+         lambda x: x IS NOT NULL)) AS r FROM users),
+u1 AS (SELECT * FROM u0 WHERE len(r) = 0),
+un AS (SELECT user_id, username IS NOT NULL AND user_id <> first_value(user_id) OVER (
+         PARTITION BY username ORDER BY created_at IS NULL, created_at, user_id) AS lost FROM u1),
+em AS (SELECT u.user_id, u.email IS NOT NULL AND u.user_id <> first_value(u.user_id) OVER (
+         PARTITION BY u.email ORDER BY u.created_at IS NULL, u.created_at, u.user_id) AS lost
+       FROM u1 u JOIN un USING (user_id) WHERE NOT un.lost),
+ua AS (SELECT user_id FROM em WHERE NOT lost),
+p0 AS (SELECT *, list_sort(list_filter([
+         CASE WHEN title IS NULL THEN 'null:title' END,
+         CASE WHEN description IS NULL THEN 'null:description' END,
+         CASE WHEN length(title) > 200 THEN 'too_long:title' END,
+         CASE WHEN length(image_url) > 255 THEN 'too_long:image_url' END,
+         CASE WHEN length(slug) > 250 THEN 'too_long:slug' END],
+         lambda x: x IS NOT NULL)) AS r FROM posts),
+p1 AS (SELECT * FROM p0 WHERE len(r) = 0),
+sl AS (SELECT post_id, user_id, slug IS NOT NULL AND post_id <> first_value(post_id) OVER (
+         PARTITION BY slug ORDER BY created_at IS NULL, created_at, post_id) AS lost FROM p1),
+pa AS (SELECT post_id FROM sl WHERE NOT lost AND user_id IN (SELECT user_id FROM ua)),
+l0 AS (SELECT DISTINCT like_id, user_id, post_id, created_at FROM likes),
+l1 AS (SELECT *, list_sort(list_filter([
+         CASE WHEN user_id NOT IN (SELECT user_id FROM ua) THEN 'missing:user_id' END,
+         CASE WHEN post_id NOT IN (SELECT post_id FROM pa) THEN 'missing:post_id' END],
+         lambda x: x IS NOT NULL)) AS r FROM l0),
+lf AS (SELECT like_id, like_id = first_value(like_id) OVER (
+         PARTITION BY user_id, post_id ORDER BY created_at IS NULL, created_at, like_id) AS first
+       FROM l1 WHERE len(r) = 0),
+c0 AS (SELECT *, CASE WHEN content IS NULL THEN ['null:content'] ELSE [] END AS r FROM comments),
+c1 AS (SELECT * FROM c0 WHERE len(r) = 0),
+cr AS (SELECT *, list_sort(list_filter([
+         CASE WHEN user_id NOT IN (SELECT user_id FROM ua) THEN 'missing:user_id' END,
+         CASE WHEN post_id NOT IN (SELECT post_id FROM pa) THEN 'missing:post_id' END,
+         CASE WHEN parent_comment_id IS NOT NULL
+               AND parent_comment_id NOT IN (SELECT comment_id FROM c1)
+              THEN 'missing:parent_comment_id' END],
+         lambda x: x IS NOT NULL)) AS r1 FROM c1),
+below(comment_id) AS (
+  SELECT comment_id FROM cr WHERE len(r1) > 0
+  UNION
+  SELECT c.comment_id FROM cr c JOIN below b ON c.parent_comment_id = b.comment_id
+  WHERE len(c.r1) = 0),
+rows AS (
+  SELECT 'users' AS table_name, u.user_id AS row_id,
+         CASE WHEN len(u.r) > 0 THEN u.r WHEN un.lost THEN ['duplicate:username']
+              WHEN em.lost THEN ['duplicate:email'] ELSE [] END AS reasons
+  FROM u0 u LEFT JOIN un USING (user_id) LEFT JOIN em USING (user_id)
+  UNION ALL
+  SELECT 'posts', p.post_id,
+         CASE WHEN len(p.r) > 0 THEN p.r WHEN sl.lost THEN ['duplicate:slug']
+              WHEN p.user_id NOT IN (SELECT user_id FROM ua) THEN ['missing:user_id'] ELSE [] END
+  FROM p0 p LEFT JOIN sl USING (post_id)
+  UNION ALL
+  SELECT 'likes', l.like_id,
+         CASE WHEN len(l.r) > 0 THEN l.r WHEN NOT lf.first THEN ['duplicate:pair'] ELSE [] END
+  FROM l1 l LEFT JOIN lf USING (like_id)
+  UNION ALL
+  SELECT 'comments', c.comment_id,
+         CASE WHEN len(c.r) > 0 THEN c.r WHEN len(cr.r1) > 0 THEN cr.r1
+              WHEN c.comment_id IN (SELECT comment_id FROM below)
+              THEN ['missing:parent_comment_id'] ELSE [] END
+  FROM c0 c LEFT JOIN cr USING (comment_id))
+SELECT table_name, row_id, len(reasons) = 0 AS accepted, CAST(reasons AS VARCHAR[]) AS reasons
+FROM rows
+"""
