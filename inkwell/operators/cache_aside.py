@@ -142,3 +142,45 @@ def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -
         F.lit(None).cast("timestamp").alias("expires_at"))
     served = from_set.unionByName(from_chain).unionByName(missing)
     return {"served": served, "rebuilt": rebuilt}
+
+
+SNAPSHOT_REFRESH_SQL = """
+WITH RECURSIVE
+ev AS (
+  SELECT key, seq, ts, op, ttl_s, value, TRY_CAST(substr(key, 6) AS BIGINT) AS post_id,
+         row_number() OVER (PARTITION BY key ORDER BY seq) AS rn
+  FROM cache_ops WHERE op IN ('set', 'get') AND regexp_full_match(key, 'post:[0-9]+')),
+e AS (SELECT ev.*, ev.post_id IN (SELECT post_id FROM posts) AS has_post FROM ev),
+walk(key, rn, seq, op, post_id, ts, source, w_ts, w_ttl, w_src, w_value) AS (
+  SELECT key, rn, seq, op, post_id, ts,
+         CASE WHEN op = 'set' THEN NULL WHEN has_post THEN 'rebuilt' ELSE 'missing' END,
+         CASE WHEN op = 'set' THEN ts WHEN has_post THEN ts END,
+         CASE WHEN op = 'set' THEN ttl_s WHEN has_post THEN 1800 END,
+         CASE WHEN op = 'set' THEN 'set' WHEN has_post THEN 'rebuilt' END,
+         CASE WHEN op = 'set' THEN value END
+  FROM e WHERE rn = 1
+  UNION ALL
+  SELECT n.key, n.rn, n.seq, n.op, n.post_id, n.ts, x.source,
+         CASE WHEN n.op = 'set' THEN n.ts WHEN x.source = 'rebuilt' THEN n.ts ELSE w.w_ts END,
+         CASE WHEN n.op = 'set' THEN n.ttl_s WHEN x.source = 'rebuilt' THEN 1800 ELSE w.w_ttl END,
+         CASE WHEN n.op = 'set' THEN 'set' WHEN x.source = 'rebuilt' THEN 'rebuilt' ELSE w.w_src END,
+         CASE WHEN n.op = 'set' THEN n.value WHEN x.source = 'rebuilt' THEN NULL ELSE w.w_value END
+  FROM walk w JOIN e n ON n.key = w.key AND n.rn = w.rn + 1,
+  LATERAL (SELECT CASE
+      WHEN n.op = 'set' THEN NULL
+      WHEN w.w_ts IS NOT NULL AND (w.w_ttl IS NULL OR n.ts < w.w_ts + to_seconds(w.w_ttl))
+        THEN 'cache'
+      WHEN n.has_post THEN 'rebuilt'
+      ELSE 'missing' END AS source) x),
+firsts AS (SELECT post_id, user_id, MIN(created_at) AS t FROM likes GROUP BY ALL)
+SELECT g.seq, g.key, g.post_id, g.source,
+       CASE WHEN g.source = 'missing' THEN NULL WHEN g.w_src = 'set'
+            THEN json_extract_string(g.w_value, '$.title') ELSE p.title END AS title,
+       CASE WHEN g.source = 'missing' THEN NULL WHEN g.w_src = 'set'
+            THEN TRY_CAST(json_extract_string(g.w_value, '$.likes') AS BIGINT)
+            ELSE (SELECT COUNT(*) FROM firsts f WHERE f.post_id = g.post_id AND f.t <= g.w_ts)
+       END AS likes,
+       CASE WHEN g.source <> 'missing' THEN g.w_ts + to_seconds(g.w_ttl) END AS expires_at
+FROM walk g LEFT JOIN posts p ON p.post_id = g.post_id
+WHERE g.op = 'get'
+"""
