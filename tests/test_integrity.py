@@ -9,7 +9,7 @@ import oracle
 from inkwell.operators import integrity as integ
 from inkwell.plans import integrity as plans
 from inkwell.sources import Tables
-from inkwell.sources.tables import COMMENTS, LIKES, POSTS, USERS
+from inkwell.sources.tables import COMMENTS, POSTS, USERS
 
 CASES = [("column_check", integ.COLUMN_CHECK_SQL), ("foreign_key_check", integ.FOREIGN_KEY_CHECK_SQL),
          ("dedupe_likes", integ.DEDUPE_LIKES_SQL)]

@@ -10,7 +10,7 @@ from inkwell.operators import keyed
 from inkwell.operators.cache_aside import snapshot_refresh
 from inkwell.plans import keyed as plans
 from inkwell.sources import Tables
-from inkwell.sources.tables import CACHE_OPS, POSTS, LIKES, SEARCHES
+from inkwell.sources.tables import CACHE_OPS, POSTS, SEARCHES
 
 CASES = [(n, getattr(keyed, n.upper() + "_SQL")) for n in (
     "leaderboard", "recent_activity", "liked_sets", "post_stats_map", "hit_miss_counts",
