@@ -197,16 +197,23 @@ _RECENT_SCHEMA = "user_id long, position int, event_id long, type string, post_i
 
 
 def _recent_state_fn(n: int):
+    """Merge a user's new events into the kept ones; keep the ``n`` latest by arrival."""
     def update(key, pdfs, state):
-        kept = pd.DataFrame(json.loads(state.get[0])) if state.exists else None
-        parts = [p for p in pdfs] + ([kept] if kept is not None and len(kept) else [])
-        allrows = pd.concat(parts, ignore_index=True)
-        allrows = allrows.drop_duplicates(subset=["event_id"])
-        allrows = allrows.sort_values(["received_at_us", "event_id"], ascending=False).head(n)
-        state.update((allrows.to_json(orient="records"),))
-        out = allrows.assign(user_id=key[0], position=range(1, len(allrows) + 1))
-        out["ts"] = pd.to_datetime(out["ts_us"], unit="us", utc=True)
-        yield out[["user_id", "position", "event_id", "type", "post_id", "ts"]]
+        rows = {}
+        if state.exists:
+            for r in json.loads(state.get[0]):
+                rows[r[1]] = tuple(r)
+        for pdf in pdfs:
+            cols = [pdf[c].tolist() for c in ("received_at_us", "event_id", "type", "post_id", "ts_us")]
+            for r in zip(*cols):
+                rows[r[1]] = r
+        kept = sorted(rows.values(), key=lambda r: (r[0], r[1]), reverse=True)[:n]
+        state.update((json.dumps(kept),))
+        yield pd.DataFrame({
+            "user_id": [key[0]] * len(kept), "position": range(1, len(kept) + 1),
+            "event_id": [r[1] for r in kept], "type": [r[2] for r in kept],
+            "post_id": pd.array([None if pd.isna(r[3]) else int(r[3]) for r in kept], dtype="Int64"),
+            "ts": pd.to_datetime([r[4] for r in kept], unit="us", utc=True)})
     return update
 
 
