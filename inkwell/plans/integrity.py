@@ -59,7 +59,9 @@ def relational_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     res = integ.relational_load(t.users, t.posts, t.likes, t.comments)
     for name in ("users", "posts", "likes", "comments"):
         res[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    report = res["report"]
+    # Write the report once; the quarantine is derived from the written copy.
+    res["report"].write.mode("overwrite").parquet(f"{out_dir}/report")
+    report = spark.read.parquet(f"{out_dir}/report")
     rejected = report.where(~F.col("accepted"))
     raws = []
     for name, df in (("users", t.users), ("posts", t.posts), ("likes", t.likes.distinct()),
@@ -73,5 +75,4 @@ def relational_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
         quarantine = quarantine.unionByName(r)
     quarantine.select("table_name", "row_id", "reasons", "raw_row").write.mode(
         "overwrite").parquet(f"{out_dir}/quarantine")
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
