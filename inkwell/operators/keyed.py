@@ -21,7 +21,7 @@ from inkwell.operators import search
 
 DEFAULT_SNAPSHOT_AS_OF = dt.datetime(2024, 7, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 SEARCH_TTL_S = 900
-POST_KEY = r"^post:[0-9]+$"
+POST_KEY = r"^post:[0-9]+\z"  # \z: end of text; $ would also allow a final newline
 
 
 def ops(cache_ops: DataFrame, op: str) -> DataFrame:
