@@ -44,3 +44,26 @@ def integrity_report(users: DataFrame, posts: DataFrame, likes: DataFrame,
                   .unionByName(repeated_pairs).unionByName(broken).unionByName(drift))
     return everything.groupBy("table_name", "rule").agg(
         F.count(F.lit(1)).cast("bigint").alias("violations"))
+
+
+INTEGRITY_REPORT_SQL = f"""
+WITH cc AS ({integrity.COLUMN_CHECK_SQL}),
+uq AS ({integrity.UNIQUE_CHECK_SQL}),
+fk AS ({integrity.FOREIGN_KEY_CHECK_SQL}),
+tr AS ({threads.COMMENT_TREE_SQL}),
+sr AS ({documents.STATS_RECONCILE_SQL}),
+dl AS (SELECT DISTINCT like_id, user_id, post_id, created_at FROM likes),
+fl AS ({integrity.DEDUPE_LIKES_SQL}),
+rules AS (
+  SELECT table_name, unnest(reasons) AS rule FROM cc
+  UNION ALL SELECT table_name, reason FROM uq WHERE NOT accepted
+  UNION ALL SELECT table_name, 'missing:' || unnest(missing) FROM fk
+  UNION ALL SELECT 'likes', 'duplicate:row' FROM likes GROUP BY like_id HAVING COUNT(*) > 1
+  UNION ALL SELECT 'likes', 'duplicate:pair' FROM dl WHERE like_id NOT IN (SELECT like_id FROM fl)
+  UNION ALL SELECT 'comments', 'thread:' || status FROM tr WHERE status <> 'ok'
+  UNION ALL SELECT 'post_docs', 'drift:likeCount' FROM sr
+            WHERE cached_like_count <> actual_like_count
+  UNION ALL SELECT 'post_docs', 'drift:commentCount' FROM sr
+            WHERE cached_comment_count <> actual_comment_count)
+SELECT table_name, rule, CAST(COUNT(*) AS BIGINT) AS violations FROM rules GROUP BY ALL
+"""
