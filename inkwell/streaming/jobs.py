@@ -438,3 +438,19 @@ SELECT u.post_id, u.title, u.description, u.image_url, u.slug, u.is_published, u
        t.cw AS cache_written_at, t.cw + INTERVAL 1800 SECOND AS cache_expires_at
 FROM u JOIN t USING (post_id)
 """
+
+# Hours emitted by one run over a fixed table: those that end at or before
+# the watermark, the latest event time minus the two-hour allowance.
+HOURLY_ENGAGEMENT_SQL = """
+WITH e AS (SELECT DISTINCT event_id, ts, post_id,
+                  lower(trim(type, ' ' || chr(9) || chr(10) || chr(13))) AS t FROM activity),
+wm AS (SELECT MAX(ts) - INTERVAL 2 HOUR AS w FROM activity)
+SELECT date_trunc('hour', ts) AS hour, post_id,
+       CAST(COUNT(*) FILTER (WHERE t = 'view') AS BIGINT) AS views,
+       CAST(COUNT(*) FILTER (WHERE t = 'like') AS BIGINT) AS likes,
+       CAST(COUNT(*) FILTER (WHERE t = 'comment') AS BIGINT) AS comments
+FROM e
+WHERE post_id IS NOT NULL AND t IN ('view', 'like', 'comment')
+  AND date_trunc('hour', ts) + INTERVAL 1 HOUR <= (SELECT w FROM wm)
+GROUP BY ALL
+"""
