@@ -23,7 +23,8 @@ from inkwell.operators.mutations import POST_UPDATE_COLUMNS, UPDATE_ROWS_SQL, ap
 from inkwell.session import scratch_path
 from inkwell.sources.tables import read_stream, read_table
 from inkwell.streaming.sinks import (
-    batch_folder, changelog_sink, latest_per_key, read_changelog, run_to_end,
+    batch_folder, changelog_sink, has_batch_before, latest_batch_before, latest_per_key,
+    read_changelog, run_to_end,
 )
 
 # Re-deliveries are identical copies, so they share the arrival time.  With a
@@ -51,35 +52,6 @@ def _deduped_activity(spark: SparkSession, data_dir: str, max_files: int | None,
     return src.withWatermark("received_at", window).dropDuplicates(["event_id", "received_at"])
 
 
-def _versions(spark: SparkSession, root: str, before: int) -> list[int]:
-    """Batch ids below ``before`` whose folder under ``root`` was completely written."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    if fs.exists(hpath):
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                n = int(name.split("=", 1)[1])
-                if n < before:
-                    found.append(n)
-    return found
-
-
-def _has_version(spark: SparkSession, root: str, before: int) -> bool:
-    return bool(_versions(spark, root, before))
-
-
-def _latest_version(spark: SparkSession, root: str, before: int, schema) -> DataFrame:
-    """The newest ``root/batch_id=<n>`` folder with n < ``before``; empty when none."""
-    found = _versions(spark, root, before)
-    if not found:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(root, max(found)))
-
-
 def live_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """Running view and like totals per post; totals never expire and late events count."""
@@ -178,7 +150,7 @@ def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                F.col("_s.score").alias("score"))
         # Scores version N folds version N-1 with this batch's changes, so a
         # batch never rereads the whole history and a replay rewrites the same folder.
-        prev = _latest_version(spark, f"{root}/scores", batch_id, score_schema)
+        prev = latest_batch_before(spark, f"{root}/scores", batch_id, score_schema)
         merged = prev.unionByName(changed).groupBy("board", "member").agg(
             F.max_by(F.struct("seq", "score"), "seq").alias("_s")).select(
             "board", "member", F.col("_s.seq").alias("seq"), F.col("_s.score").alias("score"))
@@ -379,8 +351,8 @@ def post_update_write_through(spark: SparkSession, data_dir: str, out_dir: str |
         return batch_folder(f"{root}/posts", n)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_version(spark, f"{root}/posts", batch_id, base.schema) \
-            if _has_version(spark, f"{root}/posts", batch_id) else base
+        prev = latest_batch_before(spark, f"{root}/posts", batch_id, base.schema) \
+            if has_batch_before(spark, f"{root}/posts", batch_id) else base
         updated, touched = apply_partial_updates(prev, batch, "post_id", POST_UPDATE_COLUMNS)
         updated.write.mode("overwrite").parquet(version_path(batch_id))
         stored = spark.read.schema(base.schema).parquet(version_path(batch_id))

@@ -49,3 +49,32 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def completed_batches(spark: SparkSession, root: str, before: int) -> list[int]:
+    """Batch ids below ``before`` whose folder under ``root`` was completely written."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(hpath):
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if name.startswith("batch_id=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                n = int(name.split("=", 1)[1])
+                if n < before:
+                    found.append(n)
+    return found
+
+
+def has_batch_before(spark: SparkSession, root: str, before: int) -> bool:
+    return bool(completed_batches(spark, root, before))
+
+
+def latest_batch_before(spark: SparkSession, root: str, before: int, schema) -> DataFrame:
+    """The newest ``root/batch_id=<n>`` folder with n < ``before``; empty when none."""
+    found = completed_batches(spark, root, before)
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(root, max(found)))
