@@ -51,3 +51,15 @@ def test_first_per_key_puts_nulls_last(spark):
     got = {r.k: r.id for r in first_per_key(
         df, ["k"], [F.col("t").isNull(), F.col("t"), F.col("id")], ["id"]).collect()}
     assert got == {1: 2, 2: 4}
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    from inkwell.functions import ranking
+    # One key holds 90% of the rows, like a viral post.
+    rows = [(i, 1 if i % 10 else 2 + i, i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, k long, t long")
+    tagged = ranking._sorted_and_tagged(df, ["k"], [F.col("t").asc(), F.col("id").asc()])
+    tasks = tagged.where("k = 1").select(ranking._PART).distinct().count()
+    assert tasks > 1
+    got = positions(df, [F.col("t").asc(), F.col("id").asc()], ["k"]).where("k = 1")
+    assert sorted(r.position for r in got.collect()) == list(range(1, 1801))
