@@ -58,7 +58,13 @@ def test_hot_key_is_spread_over_tasks(spark):
     # One key holds 90% of the rows, like a viral post.
     rows = [(i, 1 if i % 10 else 2 + i, i) for i in range(2000)]
     df = spark.createDataFrame(rows, "id long, k long, t long")
-    tagged = ranking._sorted_and_tagged(df, ["k"], [F.col("t").asc(), F.col("id").asc()])
+    # At this size AQE would merge all range partitions into one; real
+    # partitions of a hot key are large and are not merged.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tagged = ranking._sorted_and_tagged(df, ["k"], [F.col("t").asc(), F.col("id").asc()])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     tasks = tagged.where("k = 1").select(ranking._PART).distinct().count()
     assert tasks > 1
     got = positions(df, [F.col("t").asc(), F.col("id").asc()], ["k"]).where("k = 1")
