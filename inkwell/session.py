@@ -26,12 +26,20 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "inkwell",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings every job assumes."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "inkwell",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings every job assumes.
+
+    ``master`` is set only when given, so a cluster's own master (for
+    example from ``spark-submit``) is kept.  ``shuffle_partitions`` suits
+    local runs; on a cluster size it with ``scale_settings``.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
