@@ -168,7 +168,8 @@ def descendants(comments: DataFrame, seeds: DataFrame) -> DataFrame:
         frontier = _settle(nxt)
         if frontier.isEmpty():
             break
-        found = _settle(found.unionByName(frontier))
+        # Every piece is already written, so the union recomputes nothing.
+        found = found.unionByName(frontier)
     else:
         raise RuntimeError("comment threads deeper than MAX_LEVELS")
     return found

@@ -83,3 +83,14 @@ def test_clustered_layout_keeps_rows_and_prunes(spark, data_root, tmp_path):
     plan = raw.where((F.col("_month") == "2024-03-01") & (F.col("post_id") == 5))._jdf \
         .queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_month" in plan and "EqualTo(post_id,5)" in plan
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
+    import os
+    from inkwell.__main__ import main
+    out = str(tmp_path / "counts")
+    main(["plans.relational.table_counts", os.path.join(data_root, "sf0.001"), "--out", out])
+    row = spark.read.parquet(out).first()
+    assert row.has_data and row.user_count > 0
+    main(["plans.relational.most_liked", os.path.join(data_root, "sf0.001"), "--show", "5"])
+    assert "like_count" in capsys.readouterr().out
