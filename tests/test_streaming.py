@@ -27,7 +27,7 @@ def test_stream_equals_batch(spark, data_root, stream, batch, tmp_path):
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(batch(spark, d))
 
 
-def _split_copy(src_dir: str, table: str, dst: str, parts: int, order_by: str | None = None) -> list[str]:
+def _split_copy(src_dir: str, table: str, dst: str, parts: int, order_by=None) -> list[str]:
     """Copy one table into ``parts`` files, returning their paths in order."""
     t = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
     if order_by:
@@ -133,3 +133,29 @@ def test_hourly_engagement_counts_closed_hours(spark, data_root, tmp_path):
     assert rows and rows <= want
     emitted_up_to = max(r[0] for r in rows)
     assert {r for r in want if r[0] <= emitted_up_to} == rows
+
+
+@pytest.mark.parametrize("stream,sql,table,order_by", [
+    (jobs.activity_ingest, jobs.ACTIVITY_INGEST_SQL, "activity", None),
+    (jobs.post_update_write_through, jobs.POST_UPDATE_WRITE_THROUGH_SQL, "post_changes",
+     [("changed_at", "ascending"), ("change_id", "ascending")]),
+], ids=["activity_ingest", "post_update_write_through"])
+def test_writing_streams_resume(spark, data_root, tmp_path, stream, sql, table, order_by):
+    d = os.path.join(data_root, "odd")
+    src = str(tmp_path / "src")
+    # The other tables the job reads are linked in unchanged.
+    os.makedirs(src)
+    for name in os.listdir(d):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(d, name), os.path.join(src, name))
+    parts = _split_copy(d, table, src, 3, order_by)
+    hidden = str(tmp_path / "hidden")
+    os.makedirs(hidden)
+    for p in parts[1:]:
+        shutil.move(p, hidden)
+    out = str(tmp_path / "out")
+    stream(spark, src, out, max_files=1)
+    for name in sorted(os.listdir(hidden)):
+        shutil.move(os.path.join(hidden, name), os.path.join(src, f"{table}.parquet"))
+    got = stream(spark, src, out, max_files=1)
+    oracle.assert_same(got, oracle.duck(d), sql)
