@@ -272,7 +272,9 @@ def relational_load(users: DataFrame, posts: DataFrame, likes: DataFrame,
 
     # Rule 2.
     def rule2(df: DataFrame, id_col: str, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-        labels = unique_labels(df, id_col, keys).where(F.col("reason").isNotNull())
+        # Written once: both the rejects and the survivors read these labels.
+        labels = unique_labels(df, id_col, keys).where(F.col("reason").isNotNull()).transform(
+            materialize)
         bad = labels.select(F.col(id_col).alias("row_id"), F.array("reason").alias("reasons"))
         return df.join(labels.select(id_col), id_col, "left_anti"), bad
 
@@ -293,7 +295,7 @@ def relational_load(users: DataFrame, posts: DataFrame, likes: DataFrame,
     lk = _flag_missing(_flag_missing(lk, "user_id", uid), "post_id", pid)
     miss = _codes([F.when(F.col("_miss_user_id"), F.lit("missing:user_id")),
                    F.when(F.col("_miss_post_id"), F.lit("missing:post_id"))])
-    lk = lk.withColumn("_r", miss)
+    lk = lk.withColumn("_r", miss).transform(materialize)
     rl3 = lk.where(F.size("_r") > 0).select(F.col("like_id").alias("row_id"), F.col("_r").alias("reasons"))
     l3 = lk.where(F.size("_r") == 0).drop("_r", "_miss_user_id", "_miss_post_id")
     firsts = dedupe_likes(l3).select("like_id")
