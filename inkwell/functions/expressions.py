@@ -79,3 +79,21 @@ def seconds_after(ts: str | Column, seconds: str | Column | int) -> Column:
 def parse_payload_field(json_col: str | Column, field: str, dtype: str) -> Column:
     """One field of a JSON object text; NULL when absent or not parseable."""
     return F.get_json_object(col_(json_col), f"$.{field}").try_cast(dtype)
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(col_(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
+
+
+def utc_text(ts: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC (whole seconds), whatever the session time zone."""
+    secs = F.floor(F.unix_micros(col_(ts)) / F.lit(1_000_000)).cast("long")
+    of_day = F.pmod(secs, F.lit(86_400))
+    return F.when(col_(ts).isNotNull(), F.format_string(
+        "%s %02d:%02d:%02d", utc_date(ts).cast("string"),
+        (of_day / 3600).cast("int"), ((of_day % 3600) / 60).cast("int"), (of_day % 60).cast("int")))

@@ -21,12 +21,12 @@ ACTIVITY = StructType([StructField("type", StringType()), StructField("postId",
 SEARCH_RESULT = ArrayType(StructType([StructField("id", LongType()),
                                       StructField("title", StringType())]))
 
-_OPTIONS = {"timestampFormat": PAYLOAD_TIME_FORMAT, "mode": "PERMISSIVE"}
+_OPTIONS = {"timestampFormat": PAYLOAD_TIME_FORMAT, "timeZone": "UTC", "mode": "PERMISSIVE"}
 
 
 def encode(c: Column) -> Column:
     """A struct or array column as compact JSON with whole-second UTC times."""
-    return F.to_json(c, {"timestampFormat": PAYLOAD_TIME_FORMAT})
+    return F.to_json(c, {"timestampFormat": PAYLOAD_TIME_FORMAT, "timeZone": "UTC"})
 
 
 def decode(c: Column, schema) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions.expressions import EVENT_TYPES, event_type, strip_ws
+from inkwell.functions.expressions import EVENT_TYPES, event_type, strip_ws, utc_date
 from inkwell.functions.ranking import first_per_key, running_sum
 from inkwell.operators.keyed import unique_events
 from inkwell.session import materialize
@@ -36,7 +36,7 @@ def views(activity: DataFrame) -> DataFrame:
 
 def daily_engagement(activity: DataFrame) -> DataFrame:
     """Per UTC day and event type: events, distinct users and distinct posts."""
-    ev = typed_events(activity).select(F.to_date("ts").alias("day"), "type", "user_id", "post_id")
+    ev = typed_events(activity).select(utc_date("ts").alias("day"), "type", "user_id", "post_id")
     keys = ["day", "type"]
     events = ev.groupBy(*keys).agg(F.count(F.lit(1)).alias("events"))
     users = (ev.select(*keys, "user_id").distinct()
@@ -128,7 +128,7 @@ def approx_distinct_viewers(activity: DataFrame, lg_k: int = SKETCH_LG_K) -> Dat
 
 def approx_daily_active_users(activity: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct users per UTC day, any event type."""
-    return activity.groupBy(F.to_date("ts").alias("day")).agg(
+    return activity.groupBy(utc_date("ts").alias("day")).agg(
         _distinct_estimate("user_id", lg_k).alias("approx_users"))
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkwell.functions.expressions import entity_key, event_type, is_true, seconds_after
+from inkwell.functions.expressions import entity_key, event_type, is_true, seconds_after, utc_date
 from inkwell.functions.ranking import carry_last
 from inkwell.operators import search
 
@@ -148,7 +148,7 @@ FROM cache_ops WHERE op = 'get'
 def cache_hit_ratio(cache_ops: DataFrame) -> DataFrame:
     """Daily hits, misses and hit ratio per key family (text before the first ':')."""
     g = ops(cache_ops, "get").select(
-        F.substring_index("key", ":", 1).alias("family"), F.to_date("ts").alias("day"), "hit")
+        F.substring_index("key", ":", 1).alias("family"), utc_date("ts").alias("day"), "hit")
     out = g.groupBy("family", "day").agg(
         F.count_if(F.col("hit") == F.lit(True)).cast("bigint").alias("hits"),
         F.count_if(F.col("hit") == F.lit(False)).cast("bigint").alias("misses"))

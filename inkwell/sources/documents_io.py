@@ -15,7 +15,7 @@ COLLECTIONS = {"posts": POST_DOCS, "users": USER_DOCS}
 def write_documents(docs: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer = docs.write.mode("overwrite")
     if fmt == "json":
-        writer.option("timestampFormat", JSON_TIME_FORMAT).json(path)
+        writer.option("timestampFormat", JSON_TIME_FORMAT).option("timeZone", "UTC").json(path)
     else:
         writer.parquet(path)
 
@@ -26,5 +26,6 @@ def read_documents(spark: SparkSession, path: str, collection: str = "posts",
     schema = schema or COLLECTIONS[collection]
     reader = spark.read.schema(schema)
     if fmt == "json":
-        return reader.option("timestampFormat", JSON_TIME_FORMAT).json(path)
+        return (reader.option("timestampFormat", JSON_TIME_FORMAT).option("timeZone", "UTC")
+                .json(path))
     return reader.parquet(path)

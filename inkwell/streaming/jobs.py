@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from inkwell.functions.expressions import EVENT_TYPES, event_type, seconds_after
+from inkwell.functions.expressions import EVENT_TYPES, event_type, seconds_after, utc_date
 from inkwell.operators import keyed
 from inkwell.operators.mutations import POST_UPDATE_COLUMNS, UPDATE_ROWS_SQL, apply_partial_updates
 from inkwell.session import scratch_path
@@ -309,7 +309,7 @@ def activity_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
         batch = batch.persist()
         good = batch.where(F.col("_reason").isNull()).select(
             "event_id", "ts", "user_id", "post_id", event_type().alias("type"), "session_id",
-            "received_at", F.to_date("ts").alias("event_date"),
+            "received_at", utc_date("ts").alias("event_date"),
             F.from_json("payload", "struct<q:string>")["q"].alias("q"))
         # Contiguous runs of days per task: few files per day, balanced on a hot day.
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -70,3 +70,30 @@ def test_search_summary_normalizes_case_and_padding(spark):
                                (4, 1, t, None), (5, 3, t, "")], SEARCHES)
     got = {r.phrase: (r.searches, r.users) for r in act.search_activity_summary(s).collect()}
     assert got == {"foo.*": (3, 2), "": (1, 1)}
+
+
+@pytest.mark.parametrize("name,sql", [("daily_engagement", act.DAILY_ENGAGEMENT_SQL)])
+def test_days_are_utc_whatever_the_session_zone(spark, data_root, name, sql):
+    d = os.path.join(data_root, "odd")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = getattr(plans, name)(spark, d).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = oracle.rows_of_sql(oracle.duck(d), sql)
+    assert sorted((oracle.norm_row(r) for r in rows), key=repr) == want
+
+
+def test_utc_text_whatever_the_session_zone(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from inkwell.functions.expressions import utc_date, utc_text
+    t = dt.datetime(2024, 3, 1, 2, 3, 4, tzinfo=dt.timezone.utc)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        r = spark.createDataFrame([(t,), (None,)], "ts timestamp").select(
+            utc_text("ts").alias("s"), utc_date("ts").alias("d")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert r[0].s == "2024-03-01 02:03:04" and str(r[0].d) == "2024-03-01"
+    assert r[1].s is None and r[1].d is None
