@@ -94,3 +94,21 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
     assert row.has_data and row.user_count > 0
     main(["plans.relational.most_liked", os.path.join(data_root, "sf0.001"), "--show", "5"])
     assert "like_count" in capsys.readouterr().out
+
+
+def test_csv_export_format(spark, data_root, tmp_path):
+    import glob
+    import os
+    import re
+    from inkwell.plans import exports
+    d = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "csv")
+    details = exports.post_details_export(spark, d, out)
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == details.columns
+    assert back.count() == details.count()
+    rows = back.collect()
+    assert {r.is_published for r in rows} <= {"1", "0", None}
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", r.created_at) for r in rows if r.created_at)
+    first = open(sorted(glob.glob(f"{out}/part-*.csv"))[0], encoding="utf-8").readline().strip()
+    assert first == ",".join(details.columns)
