@@ -7,7 +7,8 @@ quadratic, so matching uses a trigram prefilter:
 1. From each phrase, take the literal runs it certainly requires (ASCII
    letters and digits outside quantified atoms, groups, classes and
    alternations) and their trigrams.
-2. Index titles by their ASCII trigrams after case folding.
+2. Index titles by their ASCII trigrams after case folding; counting them
+   is combined map-side, since at most 36**3 distinct trigrams exist.
 3. Join each phrase with the titles holding its rarest trigram, then confirm
    with the real regular expression.
 
@@ -87,7 +88,12 @@ def match_titles(phrases: DataFrame, docs: DataFrame,
     pg = indexed.select("phrase", F.explode("_grams").alias("gram"))
     pg = pg.join(gram_freq, "gram", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     rarest = pg.groupBy("phrase").agg(F.min_by("gram", F.struct("_n", "gram")).alias("gram"))
-    candidates = rarest.join(title_grams, "gram", "inner").select("phrase", "id", "title")
+    # Trigrams are drawn from [a-z0-9], so at most 36**3 = 46,656 distinct ones
+    # can be chosen: a proven bound that makes this filter safe to broadcast.
+    # Only title trigrams some phrase needs are shuffled into the join.
+    chosen = rarest.select("gram").distinct()
+    needed = title_grams.join(F.broadcast(chosen), "gram", "left_semi")
+    candidates = rarest.join(needed, "gram", "inner").select("phrase", "id", "title")
     # Grouping candidates by phrase lets each task compile a pattern once.
     confirmed = (candidates.sortWithinPartitions("phrase")
                  .where(F.regexp_like(F.col("title"), regex_of(F.col("phrase")))))
