@@ -74,12 +74,18 @@ def unique_events(activity: DataFrame) -> DataFrame:
 
 
 def recent_activity(activity: DataFrame, n: int = 10) -> DataFrame:
-    """Each user's ``n`` most recently received events, newest first."""
-    ev = unique_events(activity)
+    """Each user's ``n`` most recently received events, newest first.
+
+    Re-deliveries are identical copies, so ``dense_rank`` gives a copy the
+    rank of its original.  Spark keeps each user's leading ranks map-side
+    before the shuffle, and copies are dropped only among those few rows,
+    so the full event log is never shuffled for deduplication.
+    """
     w = Window.partitionBy("user_id").orderBy(F.col("received_at").desc(), F.col("event_id").desc())
-    ranked = ev.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
-    return ranked.select("user_id", F.col("position").cast("int"), "event_id",
-                         event_type().alias("type"), "post_id", "ts")
+    ranked = activity.withColumn("position", F.dense_rank().over(w)).where(F.col("position") <= n)
+    return ranked.dropDuplicates(["event_id"]).select(
+        "user_id", F.col("position").cast("int"), "event_id", event_type().alias("type"),
+        "post_id", "ts")
 
 
 RECENT_ACTIVITY_SQL = """
