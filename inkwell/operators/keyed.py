@@ -191,10 +191,10 @@ def governed_lookups(cache_ops: DataFrame, key_filter: Column) -> DataFrame:
 def session_validity(cache_ops: DataFrame) -> DataFrame:
     """Whether each session lookup found a live session, and whose it was."""
     looked = governed_lookups(cache_ops, F.col("key").startswith("session:"))
-    return judge_sessions(looked)
+    return decide_sessions(looked)
 
 
-def judge_sessions(looked: DataFrame) -> DataFrame:
+def decide_sessions(looked: DataFrame) -> DataFrame:
     live = F.col("_w").isNotNull() & is_live_at(F.col("_w.ts"), F.col("_w.ttl_s"), F.col("ts"))
     user = F.get_json_object(F.col("_w.value"), "$.userId").try_cast("bigint")
     return looked.select("seq", "key", live.alias("live"),

@@ -210,7 +210,7 @@ _SESSION_OUT = "seq long, key string, live boolean, user_id long"
 
 
 def _session_state_fn(key, pdfs, state):
-    """Judge lookups in seq order against the key's governing write; expire state with it."""
+    """Decide lookups in seq order against the key's governing write; expire state with it."""
     if state.hasTimedOut:
         state.remove()
         return
@@ -245,7 +245,7 @@ def _session_state_fn(key, pdfs, state):
 
 def session_validity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      max_files: int | None = None, lateness: str = "1 hour") -> DataFrame:
-    """Judge each session lookup as commands arrive; a key's state is dropped once it expires.
+    """Decide each session lookup as commands arrive; a key's state is dropped once it expires.
 
     After expiry the answer is "not live" whether or not the write is still
     held, so dropping it changes no result.
@@ -256,10 +256,10 @@ def session_validity(spark: SparkSession, data_dir: str, out_dir: str | None = N
            .withWatermark("ts", lateness)
            .select("key", "seq", "op", "ttl_s", "value", "ts",
                    (F.unix_micros("ts") / 1000).cast("long").alias("ts_ms")))
-    judged = rel.groupBy("key").applyInPandasWithState(
+    decided = rel.groupBy("key").applyInPandasWithState(
         _session_state_fn, _SESSION_OUT, "ts_ms long, ttl_s long, value string", "append",
         GroupStateTimeout.EventTimeTimeout)
-    run_to_end(_start(judged, changelog_sink(table), ckpt, mode="append"))
+    run_to_end(_start(decided, changelog_sink(table), ckpt, mode="append"))
     return read_changelog(spark, table, _SESSION_OUT).drop("batch_id")
 
 

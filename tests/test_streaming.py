@@ -42,7 +42,7 @@ def _split_copy(src_dir: str, table: str, dst: str, parts: int, order_by=None) -
     return paths
 
 
-# The session judge reads the cache log in log order, as the service writes it.
+# The session check reads the cache log in log order, as the service writes it.
 @pytest.mark.parametrize("stream,batch,table,order_by", [
     (jobs.live_counters, None, "activity", None),
     (jobs.hit_miss, kplans.hit_miss_counts, "cache_ops", None),
