@@ -24,14 +24,19 @@ QUANTILE_ACCURACY = 200_000
 
 
 def typed_events(activity: DataFrame) -> DataFrame:
-    """Unique events with the normalized type, keeping only the five known types."""
-    ev = unique_events(activity).withColumn("type", event_type())
-    return ev.where(F.col("type").isin(EVENT_TYPES))
+    """Unique events with the normalized type, keeping only the five known types.
+
+    Copies are identical, so filtering before deduplication is equivalent and
+    shrinks the shuffle.
+    """
+    ev = activity.withColumn("type", event_type()).where(F.col("type").isin(EVENT_TYPES))
+    return unique_events(ev)
 
 
 def views(activity: DataFrame) -> DataFrame:
-    return unique_events(activity).where(
-        (event_type() == "view") & F.col("post_id").isNotNull())
+    """Distinct view events with a post: ``(event_id, post_id)``."""
+    v = activity.where((event_type() == "view") & F.col("post_id").isNotNull())
+    return v.select("event_id", "post_id").distinct()
 
 
 def daily_engagement(activity: DataFrame) -> DataFrame:
