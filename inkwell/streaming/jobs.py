@@ -189,6 +189,21 @@ def _recent_state_fn(n: int):
     return update
 
 
+def _partial_top_fn(n: int):
+    """Per Arrow batch, keep each user's ``n`` latest distinct events (a map-side step).
+
+    The top ``n`` of a union equals the top ``n`` of the per-batch top ``n``
+    lists, so this only shrinks what reaches the stateful operator: a very
+    active user's rows no longer all meet in one task.
+    """
+    def reduce(batches):
+        for pdf in batches:
+            pdf = pdf.drop_duplicates(subset=["event_id"]).sort_values(
+                ["user_id", "received_at_us", "event_id"], ascending=[True, False, False])
+            yield pdf.groupby("user_id", sort=False).head(n)
+    return reduce
+
+
 def recent_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     max_files: int | None = None, n: int = 10) -> DataFrame:
     """Each user's ``n`` most recently received events; state keeps at most ``n`` per user."""
@@ -196,6 +211,7 @@ def recent_activity(spark: SparkSession, data_dir: str, out_dir: str | None = No
     src = read_stream(spark, data_dir, "activity", max_files).select(
         "user_id", "event_id", event_type().alias("type"), "post_id",
         F.unix_micros("ts").alias("ts_us"), F.unix_micros("received_at").alias("received_at_us"))
+    src = src.mapInPandas(_partial_top_fn(n), src.schema)
     top = src.groupBy("user_id").applyInPandasWithState(
         _recent_state_fn(n), _RECENT_SCHEMA, "events string", "update",
         GroupStateTimeout.NoTimeout)
