@@ -44,9 +44,18 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str = "update"):
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _drop_local_copies(batches):
+    """Drop re-delivered copies within each Arrow batch (the map-side step
+    streaming deduplication lacks), so a heavily repeated event reaches the
+    stateful step at most once per batch."""
+    for pdf in batches:
+        yield pdf.drop_duplicates(subset=["event_id"])
+
+
 def _deduped_activity(spark: SparkSession, data_dir: str, max_files: int | None,
                       window: str | None = REDELIVERY_WINDOW) -> DataFrame:
     src = read_stream(spark, data_dir, "activity", max_files)
+    src = src.mapInPandas(_drop_local_copies, src.schema)
     if window is None:
         return src.dropDuplicates(["event_id"])
     return src.withWatermark("received_at", window).dropDuplicates(["event_id", "received_at"])
@@ -289,6 +298,7 @@ def hourly_engagement(spark: SparkSession, data_dir: str, out_dir: str | None =
     table, ckpt = _paths(spark, "hourly_engagement_stream", out_dir)
     # One event-time watermark serves both the re-delivery check and the hours.
     src = read_stream(spark, data_dir, "activity", max_files)
+    src = src.mapInPandas(_drop_local_copies, src.schema)
     ev = (src.withWatermark("ts", lateness).dropDuplicates(["event_id", "ts"])
           .withColumn("type", event_type()))
     ev = ev.where(F.col("type").isin("view", "like", "comment") & F.col("post_id").isNotNull())
