@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from inkwell.llm.credentials import scan
 from inkwell.llm.decontamination import find_contamination
+from inkwell.llm.language import identify, train
 from inkwell.llm.mixing import mix_amounts
 from inkwell.llm.near_duplicates import near_duplicate_groups
+from inkwell.llm.repeats import remove_repeats
 from inkwell.llm.vectors import near_duplicate_vectors
 
 
@@ -32,3 +36,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a passage of the benchmark, with the item and the overlap."""
     return find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them by their ids; the rest are held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", (
+        F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"))
+    model = train(docs.where("not held_out"))
+    return identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, as counts, a digest and a list of spans."""
+    return scan(_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once."""
+    cut = remove_repeats(_table(spark, data_dir, "documents"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -23,6 +23,7 @@ SHINGLE_WORDS = 5
 
 _rng = np.random.default_rng(20240501)
 _BYTE_VALUE = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CHECK_VALUE = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15 | 5
@@ -115,9 +116,13 @@ def words(texts: Texts) -> Words:
     return Words(starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, texts.offsets))
 
 
-def prefix_hashes(data: np.ndarray, lower: bool = False) -> np.ndarray:
-    """Prefix sums of a polynomial hash; ``span_hashes`` turns them into hashes of spans."""
-    table = _BYTE_VALUE[_LOWER] if lower else _BYTE_VALUE
+def prefix_hashes(data: np.ndarray, lower: bool = False, check: bool = False) -> np.ndarray:
+    """Prefix sums of a polynomial hash; ``span_hashes`` turns them into hashes of spans.
+
+    ``check`` selects a second hash, independent of the first.
+    """
+    table = _CHECK_VALUE if check else _BYTE_VALUE
+    table = table[_LOWER] if lower else table
     up, _ = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(table[data] * up[:len(data)], out=total[1:])
@@ -176,3 +181,20 @@ def ragged_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     made = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1,
                                  [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values).tobytes())])
     return made.cast(pa.binary())
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every run of ``width`` values, by doubling."""
+    done = 1
+    while 2 * done <= width:
+        values = np.minimum(values[:-done], values[done:])
+        done *= 2
+    rest = width - done
+    return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
+
+
+def runs(marked: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last places of the runs of equal ``values`` at ``marked`` places."""
+    same = np.zeros(len(marked) + 1, bool)
+    same[1:-1] = marked[1:] & marked[:-1] & (values[1:] == values[:-1])
+    return np.flatnonzero(marked & ~same[:-1]), np.flatnonzero(marked & ~same[1:])
