@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from inkwell.llm.credentials import scan
 from inkwell.llm.decontamination import find_contamination
 from inkwell.llm.language import identify, train
+from inkwell.llm.licenses import find_licenses
 from inkwell.llm.mixing import mix_amounts
 from inkwell.llm.near_duplicates import near_duplicate_groups
+from inkwell.llm.passages import repeated_passages
 from inkwell.llm.repeats import remove_repeats
 from inkwell.llm.vectors import near_duplicate_vectors
 
@@ -55,3 +57,13 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the strings of 400 bytes that occur more than once."""
     cut = remove_repeats(_table(spark, data_dir, "documents"), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that also occur in another document."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in documents."""
+    return find_licenses(_table(spark, data_dir, "documents"))
