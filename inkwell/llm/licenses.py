@@ -70,8 +70,9 @@ def _matches(words: list[tuple[str, int, int]], name: str, template: list[str],
     made, done, place = [], 0, template.index(key)
     for at, (word, _, _) in enumerate(words):
         if word == key and at >= done:
-            low = max(done, at - place - 1)
-            part = words[low:at + len(template) - place + 1]
+            # Twice the template's length leaves room for words put in between.
+            low = max(done, at - 2 * place)
+            part = words[low:at + 2 * (len(template) - place)]
             pairs = align([w for w, _, _ in part], template)
             if len(pairs) >= least * len(template):
                 made.append((name, len(pairs) / len(template), part[pairs[0][0]][1], part[pairs[-1][0]][2]))
