@@ -31,8 +31,6 @@ from inkwell.operators.keyed import POST_KEY
 from inkwell.session import materialize
 
 REBUILD_TTL_S = 1800
-# Chains longer than 2**MAX_DOUBLINGS lookups would mean a broken log.
-MAX_DOUBLINGS = 62
 
 
 def _governed_gets(cache_ops: DataFrame, posts: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def _governed_gets(cache_ops: DataFrame, posts: DataFrame) -> DataFrame:
         "seq", "ts", "op", "key", "ttl_s", "value")
     write = F.when(F.col("op") == "set", F.struct("seq", "ts", "ttl_s", "value"))
     gets = carry_last(rel, ["key"], [F.col("seq").asc()], write, "_w").where(F.col("op") == "get")
-    gets = gets.withColumn("post_id", F.substring("key", 6, 1 << 20).try_cast("bigint"))
+    gets = gets.withColumn("post_id", F.expr("substring(key, 6)").try_cast("bigint"))
     known = posts.select("post_id", F.lit(True).alias("has_post"))
     gets = gets.join(known, "post_id", "left").select(
         "seq", "key", "ts", "post_id", F.coalesce("has_post", F.lit(False)).alias("has_post"),
@@ -74,7 +72,7 @@ def _chain_members(starts: DataFrame, jumps: DataFrame) -> DataFrame:
     """
     marked = starts.select("seq").transform(materialize)
     jump = jumps.select("seq", F.col("_next").alias("_j")).transform(materialize)
-    for _ in range(MAX_DOUBLINGS):
+    while True:
         reached = (marked.join(jump, "seq", "inner").where(F.col("_j").isNotNull())
                    .select(F.col("_j").alias("seq")).join(marked, "seq", "left_anti"))
         reached = reached.transform(materialize)
@@ -85,7 +83,6 @@ def _chain_members(starts: DataFrame, jumps: DataFrame) -> DataFrame:
         twice = jump.alias("a").join(jump.alias("b"), F.col("a._j") == F.col("b.seq"), "left")
         jump = twice.select(F.col("a.seq").alias("seq"), F.col("b._j").alias("_j")).transform(
             materialize)
-    raise RuntimeError("rebuild chain longer than 2**MAX_DOUBLINGS lookups")
 
 
 def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -> dict[str, DataFrame]:

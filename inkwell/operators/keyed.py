@@ -117,22 +117,25 @@ SELECT 'post:' || post_id || ':likers', list_sort(list(DISTINCT user_id)) FROM l
 
 
 def field_sums(cache_ops: DataFrame) -> DataFrame:
-    """Sum of signed increments per (hash key, field)."""
-    h = ops(cache_ops, "hincrby").where(F.col("field").isNotNull())
-    return h.groupBy("key", "field").agg(F.sum("delta").alias("value"))
+    """Sum of signed increments per (hash key, field), NULL fields included."""
+    return ops(cache_ops, "hincrby").groupBy("key", "field").agg(F.sum("delta").alias("value"))
 
 
 def post_stats_map(cache_ops: DataFrame) -> DataFrame:
     """Every hash key with all its fields read as one map."""
-    sums = field_sums(cache_ops)
-    return sums.groupBy("key").agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("stats"))
+    return fields_as_map(field_sums(cache_ops))
+
+
+def fields_as_map(sums: DataFrame) -> DataFrame:
+    """One row per key; a NULL field has no place in the map, but its key stays."""
+    named = F.when(F.col("field").isNotNull(), F.struct("field", "value"))
+    return sums.groupBy("key").agg(F.map_from_entries(F.collect_list(named)).alias("stats"))
 
 
 POST_STATS_MAP_SQL = """
-WITH s AS (SELECT key, field, SUM(delta) AS v FROM cache_ops
-           WHERE op = 'hincrby' AND field IS NOT NULL GROUP BY ALL)
-SELECT key, map_from_entries(list(struct_pack(k := field, v := CAST(v AS BIGINT)))) AS stats
+WITH s AS (SELECT key, field, SUM(delta) AS v FROM cache_ops WHERE op = 'hincrby' GROUP BY ALL)
+SELECT key, map_from_entries(coalesce(
+    list(struct_pack(k := field, v := CAST(v AS BIGINT))) FILTER (WHERE field IS NOT NULL), [])) AS stats
 FROM s GROUP BY key
 """
 
@@ -222,7 +225,7 @@ def post_snapshot(cache_ops: DataFrame, as_of: dt.datetime = DEFAULT_SNAPSHOT_AS
     latest = sets.groupBy("key").agg(F.max_by(F.struct("ts", "ttl_s", "value"), "seq").alias("w"))
     live = latest.where(is_live_at(F.col("w.ts"), F.col("w.ttl_s"), at))
     return live.select(
-        "key", F.substring("key", 6, 1 << 20).try_cast("bigint").alias("post_id"),
+        "key", F.expr("substring(key, 6)").try_cast("bigint").alias("post_id"),
         F.get_json_object("w.value", "$.title").alias("title"),
         F.get_json_object("w.value", "$.likes").try_cast("bigint").alias("likes"),
         F.get_json_object("w.value", "$.views").try_cast("bigint").alias("views"),

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from inkwell.functions.expressions import is_live
 from inkwell.session import materialize
 
-# Levels beyond this almost surely mean a bug upstream; raise rather than truncate.
-MAX_LEVELS = 100_000
 
 
 def _settle(df: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def resolve_threads(comments: DataFrame) -> DataFrame:
         F.col("post_id").alias("_pmin"), F.col("post_id").alias("_pmax")))
     children = nodes.where(F.col("parent_comment_id").isNotNull())
     levels = [frontier]
-    for _ in range(MAX_LEVELS):
+    while True:
         f = frontier.select(
             F.col("comment_id").alias("_parent"), "root_comment_id", "depth", "_root_post",
             "_pmin", "_pmax", "_orphan")
@@ -71,8 +69,6 @@ def resolve_threads(comments: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             break
         levels.append(frontier)
-    else:
-        raise RuntimeError("comment threads deeper than MAX_LEVELS")
     reached = _union_all(levels)
     status = (F.when(F.col("_orphan"), F.lit("orphan"))
               .when((F.col("_pmin") == F.col("post_id")) & (F.col("_pmax") == F.col("post_id")),
@@ -131,7 +127,7 @@ def comment_ancestors(comments: DataFrame) -> DataFrame:
         "comment_id", F.col("parent_comment_id").alias("_cur"), F.lit(1).alias("distance"),
         F.array(F.col("comment_id")).alias("_path")))
     found = []
-    for _ in range(MAX_LEVELS):
+    while True:
         step = walks.join(nodes, walks["_cur"] == nodes["_node"], "inner").where(
             ~F.array_contains("_path", F.col("_cur")))
         step = _settle(step.select("comment_id", "_cur", "distance", "_path", "_next"))
@@ -142,8 +138,6 @@ def comment_ancestors(comments: DataFrame) -> DataFrame:
         walks = step.where(F.col("_next").isNotNull()).select(
             "comment_id", F.col("_next").alias("_cur"), (F.col("distance") + 1).alias("distance"),
             F.array_append("_path", F.col("_cur")).alias("_path"))
-    else:
-        raise RuntimeError("comment threads deeper than MAX_LEVELS")
     if not found:
         return comments.sparkSession.createDataFrame(
             [], "comment_id bigint, ancestor_id bigint, distance int")
@@ -160,7 +154,7 @@ def descendants(comments: DataFrame, seeds: DataFrame) -> DataFrame:
         F.col("parent_comment_id").isNotNull())
     found = _settle(seeds.select("comment_id").distinct())
     frontier = found
-    for _ in range(MAX_LEVELS):
+    while True:
         f = frontier.select(F.col("comment_id").alias("_parent"))
         nxt = (children.join(f, children["parent_comment_id"] == f["_parent"], "inner")
                .select("comment_id").distinct()
@@ -170,8 +164,6 @@ def descendants(comments: DataFrame, seeds: DataFrame) -> DataFrame:
             break
         # Every piece is already written, so the union recomputes nothing.
         found = found.unionByName(frontier)
-    else:
-        raise RuntimeError("comment threads deeper than MAX_LEVELS")
     return found
 
 

@@ -27,12 +27,6 @@ from inkwell.streaming.sinks import (
     read_changelog, run_to_end,
 )
 
-# Re-deliveries are identical copies, so they share the arrival time.  With a
-# window set, an event id is remembered only that long past the arrival-time
-# watermark (bounded state, for sources that arrive in order); without one,
-# every id is remembered, which is exact for any arrival order.
-REDELIVERY_WINDOW: str | None = None
-
 
 def _paths(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
     root = out_dir or scratch_path(spark, job)
@@ -44,31 +38,16 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str = "update"):
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _drop_local_copies(batches):
-    """Drop re-delivered copies within each Arrow batch (the map-side step
-    streaming deduplication lacks), so a heavily repeated event reaches the
-    stateful step at most once per batch."""
-    for pdf in batches:
-        yield pdf.drop_duplicates(subset=["event_id"])
-
-
-def _deduped_activity(spark: SparkSession, data_dir: str, max_files: int | None,
-                      window: str | None = REDELIVERY_WINDOW) -> DataFrame:
-    src = read_stream(spark, data_dir, "activity", max_files)
-    src = src.mapInPandas(_drop_local_copies, src.schema)
-    if window is None:
-        return src.dropDuplicates(["event_id"])
-    return src.withWatermark("received_at", window).dropDuplicates(["event_id", "received_at"])
-
-
 def live_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """Running view and like totals per post; totals never expire and late events count."""
     table, ckpt = _paths(spark, "live_counters_stream", out_dir)
-    ev = _deduped_activity(spark, data_dir, max_files)
     metric = F.when(event_type() == "view", F.lit("views")).when(event_type() == "like", F.lit("likes"))
-    counts = (ev.where(F.col("post_id").isNotNull()).withColumn("metric", metric)
-              .where(F.col("metric").isNotNull())
+    # Only counted events are remembered; re-deliveries are exact copies.
+    counts = (read_stream(spark, data_dir, "activity", max_files)
+              .select("event_id", "post_id", metric.alias("metric"))
+              .where(F.col("post_id").isNotNull() & F.col("metric").isNotNull())
+              .dropDuplicates(["event_id"])
               .groupBy("post_id", "metric").agg(F.count(F.lit(1)).alias("count")))
     run_to_end(_start(counts, changelog_sink(table), ckpt))
     log = read_changelog(spark, table, "post_id bigint, metric string, count bigint")
@@ -80,13 +59,11 @@ def post_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Per stats key, the map of field to summed signed increments."""
     table, ckpt = _paths(spark, "post_stats_stream", out_dir)
     ops = read_stream(spark, data_dir, "cache_ops", max_files)
-    sums = (ops.where((F.col("op") == "hincrby") & F.col("field").isNotNull())
+    sums = (ops.where(F.col("op") == "hincrby")
             .groupBy("key", "field").agg(F.sum("delta").alias("value")))
     run_to_end(_start(sums, changelog_sink(table), ckpt))
     log = read_changelog(spark, table, "key string, field string, value bigint")
-    latest = latest_per_key(log, ["key", "field"])
-    return latest.groupBy("key").agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("stats"))
+    return keyed.fields_as_map(latest_per_key(log, ["key", "field"]))
 
 
 def hit_miss(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -198,29 +175,14 @@ def _recent_state_fn(n: int):
     return update
 
 
-def _partial_top_fn(n: int):
-    """Per Arrow batch, keep each user's ``n`` latest distinct events (a map-side step).
-
-    The top ``n`` of a union equals the top ``n`` of the per-batch top ``n``
-    lists, so this only shrinks what reaches the stateful operator: a very
-    active user's rows no longer all meet in one task.
-    """
-    def reduce(batches):
-        for pdf in batches:
-            pdf = pdf.drop_duplicates(subset=["event_id"]).sort_values(
-                ["user_id", "received_at_us", "event_id"], ascending=[True, False, False])
-            yield pdf.groupby("user_id", sort=False).head(n)
-    return reduce
-
-
 def recent_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     max_files: int | None = None, n: int = 10) -> DataFrame:
     """Each user's ``n`` most recently received events; state keeps at most ``n`` per user."""
     table, ckpt = _paths(spark, "recent_activity_stream", out_dir)
     src = read_stream(spark, data_dir, "activity", max_files).select(
-        "user_id", "event_id", event_type().alias("type"), "post_id",
+        # A NULL beside an integer would turn pandas columns into floats, which round large ids.
+        "user_id", "event_id", event_type().alias("type"), F.col("post_id").cast("string").alias("post_id"),
         F.unix_micros("ts").alias("ts_us"), F.unix_micros("received_at").alias("received_at_us"))
-    src = src.mapInPandas(_partial_top_fn(n), src.schema)
     top = src.groupBy("user_id").applyInPandasWithState(
         _recent_state_fn(n), _RECENT_SCHEMA, "events string", "update",
         GroupStateTimeout.NoTimeout)
@@ -297,11 +259,11 @@ def hourly_engagement(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     table, ckpt = _paths(spark, "hourly_engagement_stream", out_dir)
     # One event-time watermark serves both the re-delivery check and the hours.
-    src = read_stream(spark, data_dir, "activity", max_files)
-    src = src.mapInPandas(_drop_local_copies, src.schema)
-    ev = (src.withWatermark("ts", lateness).dropDuplicates(["event_id", "ts"])
-          .withColumn("type", event_type()))
-    ev = ev.where(F.col("type").isin("view", "like", "comment") & F.col("post_id").isNotNull())
+    ev = (read_stream(spark, data_dir, "activity", max_files)
+          .select("event_id", "ts", "post_id", event_type().alias("type"))
+          .withWatermark("ts", lateness)
+          .where(F.col("type").isin("view", "like", "comment") & F.col("post_id").isNotNull())
+          .dropDuplicates(["event_id", "ts"]))
     hourly = (ev
               .groupBy(F.window("ts", "1 hour").alias("w"), "post_id")
               .agg(F.count_if(F.col("type") == "view").alias("views"),
@@ -324,7 +286,7 @@ def activity_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     root = out_dir or scratch_path(spark, "activity_ingest")
     ckpt = f"{root}/checkpoint"
-    ev = _deduped_activity(spark, data_dir, max_files)
+    ev = read_stream(spark, data_dir, "activity", max_files).dropDuplicates(["event_id"])
     raw = ev.columns
     norm = event_type()
     checked = ev.withColumn("_keys", F.json_object_keys("payload")).withColumn(

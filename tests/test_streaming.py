@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 
@@ -159,3 +160,19 @@ def test_writing_streams_resume(spark, data_root, tmp_path, stream, sql, table,
         shutil.move(os.path.join(hidden, name), os.path.join(src, f"{table}.parquet"))
     got = stream(spark, src, out, max_files=1)
     oracle.assert_same(got, oracle.duck(d), sql)
+
+
+def test_large_post_ids_beside_nulls_stay_exact(spark, tmp_path):
+    """Made-up events: two posts with neighbouring ids above 2**53, and logins without a post."""
+    big, start = 1_800_000_000_000_000_001, dt.datetime(2024, 5, 1, 10, tzinfo=dt.timezone.utc)
+    rows = [(k, start, k % 2, big + k % 2 if k < 6 else None, "view" if k < 6 else "login", "s", "{}", start) for k in range(8)]
+    late = [(9, start + dt.timedelta(days=2), 1, None, "login", "s", "{}", start)]
+    schema = "event_id bigint, ts timestamp, user_id bigint, post_id bigint, type string, session_id string, payload string, received_at timestamp"
+    for part in (rows, late):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "activity.parquet"))
+    d = str(tmp_path)
+    wanted = {big: 3, big + 1: 3}
+    assert {r.post_id: r["count"] for r in jobs.live_counters(spark, d, d + "/a").collect()} == wanted
+    assert {r.post_id for r in jobs.recent_activity(spark, d, d + "/b").collect()} == {big, big + 1, None}
+    assert {r.post_id for r in jobs.activity_ingest(spark, d, d + "/c").collect()} == {big, big + 1, None}
+    assert {r.post_id for r in jobs.hourly_engagement(spark, d, d + "/d").collect()} <= {big, big + 1}
