@@ -56,6 +56,41 @@ FROM users
 """
 
 
+def new_post_documents(post_docs: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
+    """Documents for posts that have none yet and whose author is known.
+
+    A new document starts with a snapshot of its author, empty arrays and zero
+    counters, and is published whatever the post's flag says.  Columns and
+    types are those of ``post_docs``, so the result can be appended to it.
+    """
+    authors = users.select("user_id", F.struct(
+        F.col("user_id").alias("userId"), "username",
+        display_name("first_name", "last_name").alias("displayName")).alias("author"))
+    missing = posts.join(post_docs.select(F.col("_id").alias("post_id")), "post_id", "left_anti")
+    types = {f.name: f.dataType for f in post_docs.schema}
+    zeros = F.struct(*[F.lit(0).cast("bigint").alias(c) for c in ("likeCount", "commentCount", "viewCount")])
+    made = missing.join(authors, "user_id").select(
+        F.col("post_id").alias("_id"), "title", empty_if_null("description").alias("description"),
+        empty_if_null("image_url").alias("imageUrl"), empty_if_null("slug").alias("slug"), "author",
+        F.array().alias("likes"), F.array().alias("comments"), zeros.alias("stats"),
+        F.col("created_at").alias("createdAt"), F.col("created_at").alias("updatedAt"),
+        F.lit(True).alias("isPublished"))
+    return made.select(*[F.col(c).cast(types[c]).alias(c) for c in post_docs.columns])
+
+
+NEW_POST_DOCUMENTS_SQL = """
+SELECT p.post_id AS _id, p.title, COALESCE(p.description, '') AS description,
+       COALESCE(p.image_url, '') AS imageUrl, COALESCE(p.slug, '') AS slug,
+       struct_pack(userId := u.user_id, username := u.username,
+                   displayName := u.first_name || ' ' || u.last_name) AS author,
+       struct_pack(likeCount := CAST(0 AS BIGINT), commentCount := CAST(0 AS BIGINT),
+                   viewCount := CAST(0 AS BIGINT)) AS stats,
+       p.created_at AS createdAt, p.created_at AS updatedAt, true AS isPublished
+FROM posts p JOIN users u USING (user_id)
+WHERE p.post_id NOT IN (SELECT _id FROM post_docs)
+"""
+
+
 def build_post_documents(users: DataFrame, posts: DataFrame, likes: DataFrame,
                          comments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nest likes, comments and replies into one document per post with a known author.

@@ -82,6 +82,19 @@ def stats_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return report
 
 
+def add_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the collection with a document for every post that had none; return the new documents.
+
+    Existing documents are written unchanged, so a second run on the new
+    collection adds nothing.
+    """
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or scratch_path(spark, "add_posts")
+    added = docs.new_post_documents(t.post_docs, t.posts, t.users)
+    t.post_docs.unionByName(added).write.mode("overwrite").parquet(out_dir)
+    return added.drop("likes", "comments")
+
+
 def docs_tables_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return docs.docs_tables_diff(t.post_docs, t.posts, t.likes)

@@ -115,3 +115,15 @@ def test_scan_fallback_beyond_phrase_limit(spark):
     p = spark.createDataFrame([("a",), ("b",), ("",)], "phrase string")
     got = {(r.phrase, r.id) for r in search.match_titles(p, d, max_scan_phrases=0).collect()}
     assert got == {("a", 1), ("b", 1), ("b", 2), ("", 1), ("", 2)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_adding_posts_keeps_documents_and_is_repeatable(spark, data_root, folder, tmp_path):
+    d, out = os.path.join(data_root, folder), str(tmp_path / "posts")
+    added = plans.add_posts(spark, d, out)
+    oracle.assert_same(added, oracle.duck(d), docs.NEW_POST_DOCUMENTS_SQL)
+    before, after = spark.read.parquet(os.path.join(d, "post_docs.parquet")), spark.read.parquet(out)
+    assert after.count() == before.count() + added.count()
+    assert before.select(F.xxhash64(*before.columns)).subtract(after.select(F.xxhash64(*before.columns))).isEmpty()
+    tables = [spark.read.parquet(os.path.join(d, f"{t}.parquet")) for t in ("posts", "users")]
+    assert docs.new_post_documents(after, *tables).isEmpty()
