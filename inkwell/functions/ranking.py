@@ -11,7 +11,7 @@ executor is lost.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,17 +108,29 @@ def running_sum(df: DataFrame, partition_by: Sequence[str], order: Sequence[Colu
     A balanced cumulative sum: used for rank and range counts (how many
     events precede a point in time) without pairing rows of a key.
     """
+    return _running(df, partition_by, order, value, name, F.sum,
+                    lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+
+
+def running_max(df: DataFrame, partition_by: Sequence[str], order: Sequence[Column],
+                value: Column, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` at or before each row within its key, balanced like ``running_sum``."""
+    return _running(df, partition_by, order, value, name, F.max, F.greatest)
+
+
+def _running(df: DataFrame, partition_by: Sequence[str], order: Sequence[Column], value: Column, name: str,
+             aggregate: Callable[[str], Column], combine: Callable[[Column, Column], Column]) -> DataFrame:
     keys = list(partition_by)
     tagged = _sorted_and_tagged(df.withColumn("_rank_val", value), keys, order)
     w_local = Window.partitionBy(*keys, _PART).orderBy(_RID).rowsBetween(
         Window.unboundedPreceding, 0)
-    local = tagged.withColumn("_rank_local", F.sum("_rank_val").over(w_local))
-    per_task = tagged.groupBy(*keys, _PART).agg(F.sum("_rank_val").alias("_rank_ptotal"))
+    local = tagged.withColumn("_rank_local", aggregate("_rank_val").over(w_local))
+    per_task = tagged.groupBy(*keys, _PART).agg(aggregate("_rank_val").alias("_rank_ptotal"))
     w_carry = (Window.partitionBy(*keys) if keys else Window).orderBy(_PART).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = per_task.select(
         *keys, F.col(_PART).alias(f"{_PART}_r"),
-        F.coalesce(F.sum("_rank_ptotal").over(w_carry), F.lit(0)).alias("_rank_carry"))
+        aggregate("_rank_ptotal").over(w_carry).alias("_rank_carry"))
     out = _key_join(local, carry, keys)
-    out = out.withColumn(name, F.col("_rank_local") + F.col("_rank_carry"))
+    out = out.withColumn(name, combine(F.col("_rank_local"), F.col("_rank_carry")))
     return out.drop(_RID, _PART, "_rank_val", "_rank_local", "_rank_carry")

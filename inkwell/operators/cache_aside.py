@@ -9,11 +9,14 @@ Replaying this one lookup at a time is sequential per key.  Instead:
 1. A logged ``set`` resets a key, so each lookup is tagged with its
    governing ``set`` (a balanced as-of lookup); lookups while that write is
    live are cache hits.
-2. After it expires (or with no ``set`` at all) the rebuilds form a chain:
-   the first remaining lookup rebuilds, and each rebuild is followed by the
-   first lookup at least 30 minutes later.  Every lookup gets a pointer to
-   that successor (another balanced as-of lookup), and the chains are
-   marked by pointer doubling: ``log2(chain length)`` joins on unique ids.
+2. The first lookup that finds it expired (or finds no ``set`` at all)
+   rebuilds, and from then on only rebuilds govern.  They form a chain: each
+   is followed by the next lookup in the log whose time is at least 30
+   minutes later.  Clocks may run backwards, but a rebuild is always later
+   than every lookup since the chain began, so only such record times can be
+   successors, and among them log order is time order.  Every lookup gets a
+   pointer to its successor (another balanced as-of lookup), and the chains
+   are marked by pointer doubling: ``log2(chain length)`` joins on unique ids.
 3. Lookups between rebuilds are hits on the latest rebuild.
 
 No key is ever gathered in one task, however hot.  Like counts of rebuilt
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.expressions import seconds_after
-from inkwell.functions.ranking import carry_last, first_per_key, running_sum
+from inkwell.functions.ranking import carry_last, first_per_key, running_max, running_sum
 from inkwell.operators.keyed import POST_KEY
 from inkwell.session import materialize
 
@@ -51,9 +54,10 @@ def _governed_gets(cache_ops: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def _successors(chain: DataFrame) -> DataFrame:
-    """``(seq, _next)``: the first chain lookup of the same segment at least 30 minutes later."""
+    """``(seq, _next)``: the first record of the same segment at least 30 minutes later."""
     keys = ["key", "segment"]
-    gets = chain.select(*keys, F.col("ts").alias("_t"), F.lit(1).alias("_kind"), "seq")
+    latest = running_max(chain, keys, [F.col("seq").asc()], F.col("ts"), "_latest")
+    gets = latest.where(F.col("ts") == F.col("_latest")).select(*keys, F.col("ts").alias("_t"), F.lit(1).alias("_kind"), "seq")
     probes = chain.select(*keys, seconds_after(F.col("ts"), REBUILD_TTL_S).alias("_t"),
                           F.lit(0).alias("_kind"), "seq")
     # Walking backwards in time, the last lookup seen before a probe is the
@@ -93,8 +97,11 @@ def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -
     written_at, expires_at).
     """
     gets = _governed_gets(cache_ops, posts)
-    chain = gets.where(~F.col("_set_live") & F.col("has_post"))
-    starts = chain.groupBy("key", "segment").agg(F.min("seq").alias("seq"))
+    starts = gets.where(~F.col("_set_live") & F.col("has_post")).groupBy("key", "segment").agg(
+        F.min("seq").alias("seq")).transform(materialize)
+    gets = gets.join(starts.withColumnRenamed("seq", "_start"), ["key", "segment"], "left").withColumn(
+        "_rebuilt", F.coalesce(F.col("seq") >= F.col("_start"), F.lit(False))).transform(materialize)
+    chain = gets.where("_rebuilt")
     rebuild_seqs = _chain_members(starts, _successors(chain))
     flagged = chain.join(rebuild_seqs.withColumn("_rebuild", F.lit(True)), "seq", "left").withColumn(
         "_rebuild", F.coalesce("_rebuild", F.lit(False)))
@@ -106,7 +113,7 @@ def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -
         F.col("_r_ts").alias("written_at"))
 
     # Like counts as of each rebuild: distinct likers whose first like is not later.
-    points = chain_out.where(F.col("source") == "rebuilt").select("key", "post_id", "written_at")
+    points = chain_out.where(F.col("source") == "rebuilt").select("key", "post_id", "written_at").distinct()
     firsts = first_per_key(likes, ["post_id", "user_id"],
                            [F.col("created_at").isNull(), F.col("created_at")], ["created_at"])
     marks = (firsts.where(F.col("created_at").isNotNull()).select(
@@ -128,7 +135,7 @@ def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -
     from_chain = chain_out.join(
         rebuilt.select("key", "written_at", "title", "likes", "expires_at"), ["key", "written_at"],
         "left").select("seq", "key", "post_id", "source", "title", "likes", "expires_at")
-    from_set = gets.where(F.col("_set_live")).select(
+    from_set = gets.where(F.col("_set_live") & ~F.col("_rebuilt")).select(
         "seq", "key", "post_id", F.lit("cache").alias("source"),
         F.get_json_object("w_value", "$.title").alias("title"),
         F.get_json_object("w_value", "$.likes").try_cast("bigint").alias("likes"),

@@ -303,28 +303,18 @@ def relational_load(users: DataFrame, posts: DataFrame, likes: DataFrame,
     rl4 = l3.join(firsts, "like_id", "left_anti").select(
         F.col("like_id").alias("row_id"), F.array(F.lit("duplicate:pair")).alias("reasons"))
 
-    # Comments: rule 3 against accepted users and posts and the surviving
-    # comments, repeated until stable.  After the first round a comment can
-    # only lose its parent, so each later round's losses are exactly the
-    # children of the previous round's; walking down from the first round's
-    # losses finds them all with one join per level.
+    # Comments: a comment that names no accepted user, post or parent takes
+    # every reply below it along.  Codes are then judged once, against the
+    # comments that remain.
     c3 = _flag_missing(_flag_missing(c1, "user_id", uid), "post_id", pid)
-    c3 = _flag_missing(c3, "parent_comment_id", c1.select(F.col("comment_id").alias("_id")))
-    miss = _codes([F.when(F.col("_miss_user_id"), F.lit("missing:user_id")),
-                   F.when(F.col("_miss_post_id"), F.lit("missing:post_id")),
-                   F.when(F.col("_miss_parent_comment_id"), F.lit("missing:parent_comment_id"))])
-    c3 = c3.withColumn("_r", miss).transform(materialize)
-    first_round = c3.where(F.size("_r") > 0).select(
-        F.col("comment_id").alias("row_id"), F.col("_r").alias("reasons"))
-    survivors = c3.where(F.size("_r") == 0).drop(
-        "_r", "_miss_user_id", "_miss_post_id", "_miss_parent_comment_id")
-    seeds = first_round.select(F.col("row_id").alias("comment_id"))
-    below = descendants(survivors.select("comment_id", "parent_comment_id").unionByName(
-        c1.join(seeds, "comment_id", "left_semi").select("comment_id", "parent_comment_id")), seeds)
-    later = below.join(seeds, "comment_id", "left_anti")
-    rc3 = [first_round, later.select(F.col("comment_id").alias("row_id"),
-                                     F.array(F.lit("missing:parent_comment_id")).alias("reasons"))]
-    accepted_comments = survivors.join(later, "comment_id", "left_anti")
+    c3 = _flag_missing(c3, "parent_comment_id", c1.select(F.col("comment_id").alias("_id"))).transform(materialize)
+    seeds = c3.where(F.col("_miss_user_id") | F.col("_miss_post_id") | F.col("_miss_parent_comment_id")).select("comment_id")
+    lost = descendants(c3, seeds).transform(materialize)
+    accepted_comments = c3.join(lost, "comment_id", "left_anti").select(*c1.columns)
+    lost_rows = _flag_missing(c3.drop("_miss_parent_comment_id").join(lost, "comment_id", "left_semi"), "parent_comment_id",
+                              accepted_comments.select(F.col("comment_id").alias("_id")))
+    rc3 = lost_rows.select(F.col("comment_id").alias("row_id"), _codes([
+        F.when(F.col(f"_miss_{c}"), F.lit(f"missing:{c}")) for c in ("user_id", "post_id", "parent_comment_id")]).alias("reasons"))
 
     def tagged(name: str, parts: list[DataFrame]) -> DataFrame:
         out = parts[0]
@@ -335,7 +325,7 @@ def relational_load(users: DataFrame, posts: DataFrame, likes: DataFrame,
     rejects = (tagged("users", [rejected["users"], ru2])
                .unionByName(tagged("posts", [rp1, rp2, rp3]))
                .unionByName(tagged("likes", [rl3, rl4]))
-               .unionByName(tagged("comments", [rc1] + rc3)))
+               .unionByName(tagged("comments", [rc1, rc3])))
     accepted_ids = (accepted_users.select(F.lit("users").alias("table_name"), F.col("user_id").alias("row_id"))
                     .unionByName(accepted_posts.select(F.lit("posts").alias("table_name"),
                                                        F.col("post_id").alias("row_id")))
@@ -445,9 +435,10 @@ rows AS (
   FROM l1 l LEFT JOIN lf USING (like_id)
   UNION ALL
   SELECT 'comments', c.comment_id,
-         CASE WHEN len(c.r) > 0 THEN c.r WHEN len(cr.r1) > 0 THEN cr.r1
-              WHEN c.comment_id IN (SELECT comment_id FROM below)
-              THEN ['missing:parent_comment_id'] ELSE [] END
+         CASE WHEN len(c.r) > 0 THEN c.r
+              WHEN c.parent_comment_id IN (SELECT comment_id FROM below)
+              THEN list_sort(list_distinct(list_append(cr.r1, 'missing:parent_comment_id')))
+              ELSE cr.r1 END
   FROM c0 c LEFT JOIN cr USING (comment_id))
 SELECT table_name, row_id, len(reasons) = 0 AS accepted, CAST(reasons AS VARCHAR[]) AS reasons
 FROM rows

@@ -1,90 +1,87 @@
 """Comment threads: roots, depths, ancestors and descendants via parent links.
 
 Threads may be arbitrarily deep and the raw data holds broken links (parents
-that do not exist, parents on another post, short cycles).  Each function is
-an iterative join over the parent-link edge list: one join per tree level,
-with every new frontier checkpointed to the cluster's checkpoint folder so
-the plan never grows with depth.  Work per level is proportional to that
-level's size, so the total work is linear in the number of comments (or in
-the output, for the ancestor closure).
+that do not exist, parents on another post, short cycles).  Every comment
+climbs towards its root by pointer doubling: in each round it jumps to where
+the comment it stands on has already climbed, so a thread of depth d needs
+about log2(d) joins.  Each round is written to the cluster's checkpoint
+folder, so the plan never grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.expressions import is_live
 from inkwell.session import materialize
 
 
+def _climb(walks: DataFrame, merge: dict[str, Callable[[Column, Column], Column]]) -> tuple[DataFrame, DataFrame]:
+    """Follow ``_up`` from every comment until its walk ends.
+
+    ``walks`` has comment_id, ``_up`` (the comment the walk stands on, NULL
+    once it has ended) and the columns of ``merge``, which hold what the walk
+    gathered before ``_up``; ``merge`` combines them with what the walk of
+    ``_up`` gathered.  Returns the ended walks and those that never end.
 
-def _settle(df: DataFrame) -> DataFrame:
-    """Materialize one frontier and cut its lineage."""
-    return df.transform(materialize)
+    After k rounds every walk of fewer than 2**k steps has ended, so a round
+    that ends none leaves only comments on or below a cycle.
+    """
+    walks = materialize(walks.select("comment_id", "_up", *merge))
+    ended, climbing = walks.where(F.col("_up").isNull()), walks.where(F.col("_up").isNotNull())
+    while True:
+        ahead = ended.unionByName(climbing).select(
+            F.col("comment_id").alias("_at"), F.col("_up").alias("_next"), *[F.col(c).alias(f"_ahead_{c}") for c in merge])
+        moved = materialize(climbing.join(ahead, F.col("_up") == F.col("_at")).select(
+            "comment_id", F.col("_next").alias("_up"),
+            *[f(F.col(c), F.col(f"_ahead_{c}")).alias(c) for c, f in merge.items()]))
+        arrived = moved.where(F.col("_up").isNull())
+        if arrived.isEmpty():
+            return ended, moved
+        # Every piece is already written, so the union recomputes nothing.
+        ended, climbing = ended.unionByName(arrived), moved.where(F.col("_up").isNotNull())
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _with_parent(comments: DataFrame) -> DataFrame:
+    """Add ``_up``: the parent's id where that comment exists."""
+    existing = comments.select(F.col("comment_id").alias("_up"))
+    return comments.join(existing, F.col("parent_comment_id") == F.col("_up"), "left")
 
 
 def resolve_threads(comments: DataFrame) -> DataFrame:
-    """Walk every comment up to its thread root.
+    """Climb from every comment up to its thread root.
 
     Returns ``comment_id, post_id, root_comment_id, depth, status, is_deleted,
     created_at, _root_post`` (the root's post).  ``status`` is ``ok``, ``cross_post`` (the walk passes a
     comment on another post), ``orphan`` (the walk meets a parent that does
     not exist) or ``cycle`` (the walk comes back to a comment it has seen).
     Orphans and cycles have NULL root and depth.
-
-    The walk runs top-down: level 0 is every top-level comment, level k+1 the
-    children of level k.  Comments below a missing parent are labelled in the
-    same pass; whatever is never reached sits on or below a cycle.
     """
     nodes = comments.select("comment_id", "post_id", "parent_comment_id", "is_deleted", "created_at")
-    existing = nodes.select(F.col("comment_id").alias("_pid"))
-    dangling = (nodes.where(F.col("parent_comment_id").isNotNull())
-                .join(existing, F.col("parent_comment_id") == F.col("_pid"), "left_anti"))
-    start = (nodes.where(F.col("parent_comment_id").isNull()).withColumn("_orphan", F.lit(False))
-             .unionByName(dangling.withColumn("_orphan", F.lit(True))))
-    frontier = _settle(start.select(
-        "comment_id", "post_id", "is_deleted", "created_at", "_orphan",
-        F.col("comment_id").alias("root_comment_id"), F.lit(0).alias("depth"),
-        F.col("post_id").alias("_root_post"),
-        F.col("post_id").alias("_pmin"), F.col("post_id").alias("_pmax")))
-    children = nodes.where(F.col("parent_comment_id").isNotNull())
-    levels = [frontier]
-    while True:
-        f = frontier.select(
-            F.col("comment_id").alias("_parent"), "root_comment_id", "depth", "_root_post",
-            "_pmin", "_pmax", "_orphan")
-        nxt = children.join(f, children["parent_comment_id"] == f["_parent"], "inner").select(
-            "comment_id", "post_id", "is_deleted", "created_at", "_orphan", "root_comment_id",
-            (F.col("depth") + 1).alias("depth"), "_root_post",
-            F.least("_pmin", "post_id").alias("_pmin"), F.greatest("_pmax", "post_id").alias("_pmax"))
-        frontier = _settle(nxt)
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-    reached = _union_all(levels)
-    status = (F.when(F.col("_orphan"), F.lit("orphan"))
-              .when((F.col("_pmin") == F.col("post_id")) & (F.col("_pmax") == F.col("post_id")),
-                    F.lit("ok"))
+    top = F.col("_up").isNull()
+    walks = _with_parent(nodes).select(
+        "comment_id", "_up", F.when(top, F.col("comment_id")).alias("_root"), F.when(top, F.col("post_id")).alias("_root_post"),
+        F.when(top, 0).otherwise(1).alias("depth"), (top & F.col("parent_comment_id").isNotNull()).alias("_orphan"),
+        F.col("post_id").alias("_pmin"), F.col("post_id").alias("_pmax"))
+
+    def later(own: Column, ahead: Column) -> Column:
+        return ahead
+
+    ended, _ = _climb(walks, {
+        "_root": later, "_root_post": later, "_orphan": later, "depth": lambda own, ahead: own + ahead,
+        "_pmin": F.least, "_pmax": F.greatest})
+    found = nodes.join(ended.drop("_up"), "comment_id", "left")
+    rooted = ~F.col("_orphan")
+    status = (F.when(F.col("_orphan").isNull(), F.lit("cycle")).when(F.col("_orphan"), F.lit("orphan"))
+              .when((F.col("_pmin") == F.col("post_id")) & (F.col("_pmax") == F.col("post_id")), F.lit("ok"))
               .otherwise(F.lit("cross_post")))
-    resolved = reached.select(
-        "comment_id", "post_id",
-        F.when(~F.col("_orphan"), F.col("root_comment_id")).alias("root_comment_id"),
-        F.when(~F.col("_orphan"), F.col("depth")).cast("int").alias("depth"),
-        status.alias("status"), "is_deleted", "created_at",
-        F.when(~F.col("_orphan"), F.col("_root_post")).alias("_root_post"))
-    cyclic = nodes.join(resolved.select("comment_id"), "comment_id", "left_anti").select(
-        "comment_id", "post_id", F.lit(None).cast("bigint").alias("root_comment_id"),
-        F.lit(None).cast("int").alias("depth"), F.lit("cycle").alias("status"),
-        "is_deleted", "created_at", F.lit(None).cast("bigint").alias("_root_post"))
-    return resolved.unionByName(cyclic)
+    return found.select(
+        "comment_id", "post_id", F.when(rooted, F.col("_root")).alias("root_comment_id"),
+        F.when(rooted, F.col("depth")).cast("int").alias("depth"), status.alias("status"), "is_deleted", "created_at",
+        F.when(rooted, F.col("_root_post")).alias("_root_post"))
 
 
 def comment_tree(comments: DataFrame) -> DataFrame:
@@ -120,53 +117,36 @@ def comment_ancestors(comments: DataFrame) -> DataFrame:
     The walk from a comment stops at a NULL parent, at a parent that does not
     exist, or before revisiting a comment already on its path, so every member
     of a cycle lists the others exactly once.
-    """
-    nodes = comments.select(F.col("comment_id").alias("_node"),
-                            F.col("parent_comment_id").alias("_next"))
-    walks = _settle(comments.where(F.col("parent_comment_id").isNotNull()).select(
-        "comment_id", F.col("parent_comment_id").alias("_cur"), F.lit(1).alias("distance"),
-        F.array(F.col("comment_id")).alias("_path")))
-    found = []
-    while True:
-        step = walks.join(nodes, walks["_cur"] == nodes["_node"], "inner").where(
-            ~F.array_contains("_path", F.col("_cur")))
-        step = _settle(step.select("comment_id", "_cur", "distance", "_path", "_next"))
-        if step.isEmpty():
-            break
-        found.append(step.select("comment_id", F.col("_cur").alias("ancestor_id"),
-                                 F.col("distance").cast("int")))
-        walks = step.where(F.col("_next").isNotNull()).select(
-            "comment_id", F.col("_next").alias("_cur"), (F.col("distance") + 1).alias("distance"),
-            F.array_append("_path", F.col("_cur")).alias("_path"))
-    if not found:
-        return comments.sparkSession.createDataFrame(
-            [], "comment_id bigint, ancestor_id bigint, distance int")
-    return _union_all(found)
 
-
-def descendants(comments: DataFrame, seeds: DataFrame) -> DataFrame:
-    """All comment ids in ``seeds`` (column ``comment_id``) plus every reply below them.
-
-    Follows parent links downward to any depth; cycles end because a comment
-    already collected is never expanded again.
+    Each round doubles the distance covered: a comment adds the ancestors of
+    the farthest ancestor it knows.
     """
-    children = comments.select("comment_id", "parent_comment_id").where(
-        F.col("parent_comment_id").isNotNull())
-    found = _settle(seeds.select("comment_id").distinct())
-    frontier = found
+    found = materialize(_with_parent(comments.select("comment_id", "parent_comment_id"))
+                        .where(F.col("_up").isNotNull() & (F.col("_up") != F.col("comment_id")))
+                        .select("comment_id", F.col("_up").alias("ancestor_id"), F.lit(1).alias("distance")))
+    reach = 1
     while True:
-        f = frontier.select(F.col("comment_id").alias("_parent"))
-        nxt = (children.join(f, children["parent_comment_id"] == f["_parent"], "inner")
-               .select("comment_id").distinct()
-               .join(found, "comment_id", "left_anti"))
-        frontier = _settle(nxt)
-        if frontier.isEmpty():
-            break
-        # Every piece is already written, so the union recomputes nothing.
-        found = found.unionByName(frontier)
-    return found
+        farthest = found.where(F.col("distance") == reach).select(
+            "comment_id", F.col("ancestor_id").alias("_at"), F.col("distance").alias("_so_far"))
+        above = found.select(F.col("comment_id").alias("_at"), "ancestor_id", "distance")
+        further = farthest.join(above, "_at").where(F.col("comment_id") != F.col("ancestor_id")).select(
+            "comment_id", "ancestor_id", (F.col("_so_far") + F.col("distance")).alias("distance"))
+        # Only a walk that has gone round a cycle meets an ancestor twice.
+        further = materialize(further.join(found, ["comment_id", "ancestor_id"], "left_anti"))
+        if further.isEmpty():
+            return found
+        found, reach = found.unionByName(further), 2 * reach
 
 
+def descendants(comments: DataFrame, seeds: DataFrame) -> DataFrame:
+    """All comment ids in ``seeds`` (column ``comment_id``) plus every reply below them, to any depth."""
+    chosen = seeds.select("comment_id").distinct().withColumn("_seed", F.lit(True))
+    nodes = _with_parent(comments.select("comment_id", "parent_comment_id")).join(chosen, "comment_id", "left")
+    # A walk ends at the first seed it meets, or at its root.
+    below = F.coalesce("_seed", F.lit(False))
+    walks = nodes.select("comment_id", F.when(~below, F.col("_up")).alias("_up"), below.alias("_below"))
+    ended, _ = _climb(walks, {"_below": lambda own, ahead: ahead})
+    return ended.where("_below").select("comment_id").unionByName(chosen.select("comment_id")).distinct()
 
 
 COMMENT_ANCESTORS_SQL = """

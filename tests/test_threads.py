@@ -92,3 +92,26 @@ def test_thread_stats_match_walk(spark, data_root, folder):
                       sum(1 for x in m if info[x][0] is False), utc(max(times, default=None))))
     got = {tuple(r) for r in threads.comment_thread_stats(Tables(spark, d).comments).collect()}
     assert got == want
+
+
+def test_deep_chain_takes_few_rounds(spark, monkeypatch):
+    """A made-up thread of 5,000 levels resolves in about log2(5,000) rounds."""
+    rounds = []
+    write = threads.materialize
+    monkeypatch.setattr(threads, "materialize", lambda df: rounds.append(1) or write(df))
+    chain = spark.range(5000).selectExpr(
+        "id as comment_id", "1L as post_id", "nullif(id - 1, -1) as parent_comment_id", "false as is_deleted",
+        "timestamp '2024-01-01' as created_at")
+    deepest = threads.resolve_threads(chain).orderBy("depth", ascending=False).first()
+    assert (deepest.comment_id, deepest.root_comment_id, deepest.depth, deepest.status) == (4999, 0, 4999, "ok")
+    assert len(rounds) <= 16
+    below = threads.descendants(chain, chain.where("comment_id = 1000").select("comment_id"))
+    assert below.count() == 4000
+
+
+def test_ancestors_on_long_cycle(spark):
+    """Made-up links: a cycle of seven comments and a tail of three below it."""
+    edges = {k: (1, (k + 1) % 7) for k in range(7)} | {7: (1, 0), 8: (1, 7), 9: (1, 8), 10: (1, 10)}
+    df = spark.createDataFrame([(c, 1, p, "x", par, None, None, False) for c, (p, par) in edges.items()], COMMENTS)
+    assert {tuple(r) for r in threads.comment_ancestors(df).collect()} == brute.ancestors(edges)
+    assert {r[0]: tuple(r) for r in threads.comment_tree(df).collect()} == brute.thread_tree(edges)
