@@ -37,3 +37,17 @@ def decode(c: Column, schema) -> Column:
 def first_element(arr: Column) -> Column:
     """0-based first element of an array; NULL for an empty array instead of an error."""
     return F.get(arr, 0)
+
+
+def is_json_object(c: str | Column) -> Column:
+    """True when the whole text is one JSON object; false for NULL."""
+    text = F.col(c) if isinstance(c, str) else c
+    # Readers of a single value stop at its end; inside an array, trailing text is an error or a further element.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+
+
+def string_field(c: str | Column, name: str) -> Column:
+    """A top-level field of a JSON object where it is a string, else NULL."""
+    value = F.try_variant_get(F.try_parse_json(c), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

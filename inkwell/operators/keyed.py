@@ -11,6 +11,7 @@ not extend it; no ttl means it never expires.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -178,15 +179,16 @@ FROM cache_ops WHERE op = 'get' GROUP BY ALL
 
 # --- expiring values ------------------------------------------------------------
 
-def governed_lookups(cache_ops: DataFrame, key_filter: Column) -> DataFrame:
+def governed_lookups(cache_ops: DataFrame, key_filter: Column, also: Sequence[str] = ()) -> DataFrame:
     """Each ``get`` of a matching key with its governing ``set`` (latest earlier by seq).
 
     Adds ``_w``: struct(ts, ttl_s, value) of the governing write, NULL if none.
+    Columns named in ``also`` are kept for both the lookup and its write.
     The as-of lookup is balanced even when one key dominates the log.
     """
     rel = cache_ops.where(F.col("op").isin("set", "get") & key_filter).select(
-        "seq", "ts", "op", "key", "ttl_s", "value")
-    write = F.when(F.col("op") == "set", F.struct("ts", "ttl_s", "value"))
+        "seq", "ts", "op", "key", "ttl_s", "value", *also)
+    write = F.when(F.col("op") == "set", F.struct("ts", "ttl_s", "value", *also))
     carried = carry_last(rel, ["key"], [F.col("seq").asc()], write, "_w")
     return carried.where(F.col("op") == "get")
 

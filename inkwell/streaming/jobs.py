@@ -16,15 +16,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from inkwell.functions.expressions import EVENT_TYPES, event_type, seconds_after, utc_date
+from inkwell.functions.payloads import is_json_object, string_field
 from inkwell.operators import keyed
 from inkwell.operators.mutations import POST_UPDATE_COLUMNS, UPDATE_ROWS_SQL, apply_partial_updates
 from inkwell.session import scratch_path
 from inkwell.sources.tables import read_stream, read_table
 from inkwell.streaming.sinks import (
-    batch_folder, changelog_sink, has_batch_before, latest_batch_before, latest_per_key,
-    read_changelog, run_to_end,
+    batch_folder, changelog_sink, latest_batch_of, latest_per_key, read_changelog, run_to_end,
 )
 
 
@@ -118,37 +119,28 @@ def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 max_files: int | None = None, start: int = 0, stop: int = 4) -> DataFrame:
     """Top members per board; the latest score per member wins, even when lower.
 
-    State holds the latest (seq, score) per member; after each batch the
-    stored scores are merged with the batch's changes and the top of every
-    board is rewritten.
+    State holds the latest (seq, score) per member.  Each batch stores the
+    scores that it changed and ranks again only the boards they belong to.
     """
     root = out_dir or scratch_path(spark, "leaderboard_stream")
     ckpt = f"{root}/checkpoint"
     ops = read_stream(spark, data_dir, "cache_ops", max_files)
     latest = (ops.where(F.col("op") == "zadd")
               .groupBy(F.col("key").alias("board"), "member")
-              .agg(F.max_by(F.struct("seq", "score"), "seq").alias("_s")))
-
-    score_schema = "board string, member string, seq bigint, score double"
+              .agg(F.max_by(F.struct("seq", "score"), "seq").alias("_s"))
+              .select("board", "member", "_s.score"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("board", "member", F.col("_s.seq").alias("seq"),
-                               F.col("_s.score").alias("score"))
-        # Scores version N folds version N-1 with this batch's changes, so a
-        # batch never rereads the whole history and a replay rewrites the same folder.
-        prev = latest_batch_before(spark, f"{root}/scores", batch_id, score_schema)
-        merged = prev.unionByName(changed).groupBy("board", "member").agg(
-            F.max_by(F.struct("seq", "score"), "seq").alias("_s")).select(
-            "board", "member", F.col("_s.seq").alias("seq"), F.col("_s.score").alias("score"))
-        merged.write.mode("overwrite").parquet(batch_folder(f"{root}/scores", batch_id))
-        scores = spark.read.schema(score_schema).parquet(batch_folder(f"{root}/scores", batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(f"{root}/scores", batch_id))
+        log = read_changelog(spark, f"{root}/scores", "board string, member string, score double")
+        touched = log.where(F.col("batch_id") == batch_id).select("board").distinct()
+        scores = latest_per_key(log.join(touched, "board", "left_semi"), ["board", "member"])
         keyed.top_of_boards(scores, start, stop).write.mode("overwrite").parquet(
             batch_folder(f"{root}/top", batch_id))
 
     run_to_end(_start(latest, merge, ckpt))
     tops = read_changelog(spark, f"{root}/top", "board string, rank int, member string, score double")
-    last = tops.agg(F.max("batch_id")).first()[0]
-    return tops.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return latest_batch_of(tops, ["board"])
 
 
 _RECENT_SCHEMA = "user_id long, position int, event_id long, type string, post_id long, ts timestamp"
@@ -188,66 +180,35 @@ def recent_activity(spark: SparkSession, data_dir: str, out_dir: str | None = No
         GroupStateTimeout.NoTimeout)
     run_to_end(_start(top, changelog_sink(table), ckpt))
     log = read_changelog(spark, table, _RECENT_SCHEMA)
-    last = log.groupBy("user_id").agg(F.max("batch_id").alias("_last"))
-    return (log.join(last, "user_id").where(F.col("batch_id") == F.col("_last"))
-            .select("user_id", "position", "event_id", "type", "post_id", "ts"))
-
-
-_SESSION_OUT = "seq long, key string, live boolean, user_id long"
-
-
-def _session_state_fn(key, pdfs, state):
-    """Decide lookups in seq order against the key's governing write; expire state with it."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
-    w = state.get if state.exists else None
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.op == "set":
-            w = (int(r.ts_ms), None if pd.isna(r.ttl_s) else int(r.ttl_s), r.value)
-        else:
-            live = w is not None and (w[1] is None or r.ts_ms < w[0] + w[1] * 1000)
-            uid = None
-            if live:
-                try:
-                    uid = int(json.loads(w[2])["userId"])
-                except (TypeError, ValueError, KeyError):
-                    uid = None
-            out.append((int(r.seq), key[0], bool(live), uid))
-    if w is not None:
-        expiry = None if w[1] is None else w[0] + w[1] * 1000
-        if expiry is not None and expiry <= state.getCurrentWatermarkMs():
-            # Every later lookup is past the watermark, hence past expiry.
-            if state.exists:
-                state.remove()
-        else:
-            state.update(w)
-            if expiry is not None:
-                state.setTimeoutTimestamp(expiry)
-    yield pd.DataFrame(out, columns=["seq", "key", "live", "user_id"]).astype(
-        {"user_id": "Int64"})
+    return latest_batch_of(log, ["user_id"]).select("user_id", "position", "event_id", "type", "post_id", "ts")
 
 
 def session_validity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     max_files: int | None = None, lateness: str = "1 hour") -> DataFrame:
-    """Decide each session lookup as commands arrive; a key's state is dropped once it expires.
+                     max_files: int | None = None) -> DataFrame:
+    """Decide each session lookup as commands arrive, in whatever order they do.
 
-    After expiry the answer is "not live" whether or not the write is still
-    held, so dropping it changes no result.
+    Session commands are stored under ``commands`` by key, and the stream
+    itself holds no state, so expired sessions take no memory.  Each batch
+    decides its own lookups and decides again those that one of its writes
+    now governs; a later decision replaces the earlier one.
     """
-    table, ckpt = _paths(spark, "session_validity_stream", out_dir)
+    root = out_dir or scratch_path(spark, "session_validity_stream")
     ops = read_stream(spark, data_dir, "cache_ops", max_files)
-    rel = (ops.where(F.col("op").isin("set", "get") & F.col("key").startswith("session:"))
-           .withWatermark("ts", lateness)
-           .select("key", "seq", "op", "ttl_s", "value", "ts",
-                   (F.unix_micros("ts") / 1000).cast("long").alias("ts_ms")))
-    decided = rel.groupBy("key").applyInPandasWithState(
-        _session_state_fn, _SESSION_OUT, "ts_ms long, ttl_s long, value string", "append",
-        GroupStateTimeout.EventTimeTimeout)
-    run_to_end(_start(decided, changelog_sink(table), ckpt, mode="append"))
-    return read_changelog(spark, table, _SESSION_OUT).drop("batch_id")
+    commands = ops.where(F.col("op").isin("set", "get") & F.col("key").startswith("session:")).select(
+        "seq", "ts", "op", "key", "ttl_s", "value")
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        batch.repartition("key").sortWithinPartitions("key").write.mode("overwrite").parquet(
+            batch_folder(f"{root}/commands", batch_id))
+        log = read_changelog(spark, f"{root}/commands", commands.schema)
+        touched = log.where(F.col("batch_id") == batch_id).select("key").distinct()
+        looked = keyed.governed_lookups(log.join(touched, "key", "left_semi"), F.lit(True), ["batch_id"])
+        new = looked.where((F.col("batch_id") == batch_id) | (F.col("_w.batch_id") == batch_id))
+        keyed.decide_sessions(new).write.mode("overwrite").parquet(batch_folder(f"{root}/table", batch_id))
+
+    run_to_end(_start(commands, decide, f"{root}/checkpoint", mode="append"))
+    return latest_batch_of(read_changelog(
+        spark, f"{root}/table", "seq bigint, key string, live boolean, user_id bigint"), ["seq"])
 
 
 def hourly_engagement(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -289,8 +250,7 @@ def activity_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ev = read_stream(spark, data_dir, "activity", max_files).dropDuplicates(["event_id"])
     raw = ev.columns
     norm = event_type()
-    checked = ev.withColumn("_keys", F.json_object_keys("payload")).withColumn(
-        "_reason", F.when(F.col("_keys").isNull(), F.lit("payload_not_json_object"))
+    checked = ev.withColumn("_reason", F.when(~is_json_object("payload"), F.lit("payload_not_json_object"))
         .when(~norm.isin(EVENT_TYPES), F.lit("unknown_type")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -298,7 +258,7 @@ def activity_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
         good = batch.where(F.col("_reason").isNull()).select(
             "event_id", "ts", "user_id", "post_id", event_type().alias("type"), "session_id",
             "received_at", utc_date("ts").alias("event_date"),
-            F.from_json("payload", "struct<q:string>")["q"].alias("q"))
+            string_field("payload", "q").alias("q"))
         # Contiguous runs of days per task: few files per day, balanced on a hot day.
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (good.repartitionByRange(n, "event_date", "event_id").write.mode("overwrite")
@@ -324,44 +284,39 @@ def post_update_write_through(spark: SparkSession, data_dir: str, out_dir: str |
                               max_files: int | None = None) -> DataFrame:
     """Apply streamed partial post updates to the posts table, then refresh cached summaries.
 
-    Batch ``N`` reads posts version ``N-1`` (the input table before the
-    first batch), writes version ``N``, and only then writes the cache rows
-    of the posts it touched (key ``post:<id>``, JSON summary, 30-minute
-    expiry from the post's latest change).  Replaying a batch rewrites the
-    same two folders.
+    Changes may arrive in any order.  Each batch stores its changes, applies
+    all stored changes of the posts it touches in time order to the input
+    rows, writes those posts, and only then their cache rows (key
+    ``post:<id>``, JSON summary, 30-minute expiry from the post's latest
+    change).  The updated table is the input with the latest row written for
+    each post.  Replaying a batch rewrites the same three folders.
     """
     root = out_dir or scratch_path(spark, "post_update_write_through")
-    ckpt = f"{root}/checkpoint"
     base = read_table(spark, data_dir, "posts")
     changes = read_stream(spark, data_dir, "post_changes", max_files)
-
-    def version_path(n: int) -> str:
-        return batch_folder(f"{root}/posts", n)
+    written = StructType([*base.schema.fields, StructField("_last_change", TimestampType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_batch_before(spark, f"{root}/posts", batch_id, base.schema) \
-            if has_batch_before(spark, f"{root}/posts", batch_id) else base
-        updated, touched = apply_partial_updates(prev, batch, "post_id", POST_UPDATE_COLUMNS)
-        updated.write.mode("overwrite").parquet(version_path(batch_id))
-        stored = spark.read.schema(base.schema).parquet(version_path(batch_id))
-        cache = touched.select("post_id", "_last_change").join(stored, "post_id", "inner").select(
+        batch.write.mode("overwrite").parquet(batch_folder(f"{root}/changes", batch_id))
+        log = read_changelog(spark, f"{root}/changes", changes.schema)
+        ids = log.where(F.col("batch_id") == batch_id).select("post_id").distinct()
+        _, touched = apply_partial_updates(
+            base.join(ids, "post_id", "left_semi"), log.join(ids, "post_id", "left_semi"), "post_id", POST_UPDATE_COLUMNS)
+        touched.write.mode("overwrite").parquet(batch_folder(f"{root}/posts", batch_id))
+        stored = spark.read.schema(written).parquet(batch_folder(f"{root}/posts", batch_id))
+        stored.select(
             F.concat(F.lit("post:"), F.col("post_id").cast("string")).alias("key"), "post_id",
             F.to_json(F.struct(F.col("post_id").alias("id"), "title")).alias("value"),
             F.col("_last_change").alias("written_at"),
-            seconds_after(F.col("_last_change"), 1800).alias("expires_at"))
-        cache.write.mode("overwrite").parquet(batch_folder(f"{root}/cache", batch_id))
+            seconds_after(F.col("_last_change"), 1800).alias("expires_at")).write.mode(
+            "overwrite").parquet(batch_folder(f"{root}/cache", batch_id))
 
-    q = (changes.writeStream.foreachBatch(write).option("checkpointLocation", ckpt)
-         .trigger(availableNow=True).start())
-    run_to_end(q)
+    run_to_end(_start(changes, write, f"{root}/checkpoint", mode="append"))
     cache = latest_per_key(read_changelog(
         spark, f"{root}/cache",
         "key string, post_id bigint, value string, written_at timestamp, expires_at timestamp"),
         ["post_id"])
-    versions = read_changelog(spark, f"{root}/posts", ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in base.schema.fields))
-    last = versions.agg(F.max("batch_id")).first()[0]
-    current = versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    current = latest_per_key(read_changelog(spark, f"{root}/posts", written), ["post_id"])
     out = current.join(cache, "post_id", "inner")
     return out.select("post_id", "title", "description", "image_url", "slug", "is_published",
                       "updated_at", F.col("written_at").alias("cache_written_at"),

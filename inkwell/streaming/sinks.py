@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -28,13 +29,13 @@ def changelog_sink(root: str, partition_by: Sequence[str] = ()) -> Callable[[Dat
     return write
 
 
-def read_changelog(spark: SparkSession, root: str, schema: str) -> DataFrame:
+def read_changelog(spark: SparkSession, root: str, schema: str | StructType) -> DataFrame:
     """All batches of a changelog, with their ``batch_id``; empty when none were written."""
-    from pyspark.sql.utils import AnalysisException
-    try:
-        return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*")
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch_id int")
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = StructType([*fields.fields, StructField("batch_id", IntegerType())])
+    if not completed_batches(spark, root):
+        return spark.createDataFrame([], fields)
+    return spark.read.schema(fields).option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*")
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,30 +52,19 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def completed_batches(spark: SparkSession, root: str, before: int) -> list[int]:
-    """Batch ids below ``before`` whose folder under ``root`` was completely written."""
+def completed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the batches whose folder under ``root`` was completely written."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    if fs.exists(hpath):
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                n = int(name.split("=", 1)[1])
-                if n < before:
-                    found.append(n)
-    return found
-
-
-def has_batch_before(spark: SparkSession, root: str, before: int) -> bool:
-    return bool(completed_batches(spark, root, before))
-
-
-def latest_batch_before(spark: SparkSession, root: str, before: int, schema) -> DataFrame:
-    """The newest ``root/batch_id=<n>`` folder with n < ``before``; empty when none."""
-    found = completed_batches(spark, root, before)
-    if not found:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_folder(root, max(found)))
+    if not fs.exists(hpath):
+        return []
+    folders = [st.getPath() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("batch_id=")]
+    return [int(f.getName().split("=", 1)[1]) for f in folders
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+
+
+def latest_batch_of(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold a changelog whose batches replace all rows of a key: keep the rows of each key's latest batch."""
+    last = log.groupBy(*keys).agg(F.max("batch_id").alias("_last"))
+    return log.join(last, list(keys)).where(F.col("batch_id") == F.col("_last")).drop("batch_id", "_last")

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 
 import duckdb
 import pytest
@@ -135,3 +136,22 @@ def test_search_snapshot_matches_scan_of_all_pairs(spark, data_root, folder):
         want.add(oracle.norm_row((p, text, len(lst), last[p], last[p] + dt.timedelta(seconds=900))))
     got = {oracle.norm_row(r) for r in plans.search_snapshot(spark, d).collect()}
     assert got == want
+
+
+def test_snapshot_refresh_with_clocks_that_run_backwards(spark):
+    """A made-up log whose times are shuffled against its order."""
+    rng, start = random.Random(5), dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    log = [(seq, start + dt.timedelta(minutes=seq * 3 + rng.randint(-90, 90)), "set" if rng.random() < 0.1 else "get",
+            f"post:{rng.randint(1, 4)}", rng.choice([600, 1800, None]), '{"title": "set", "likes": 7}') for seq in range(600)]
+    log += [(600 + k, start + dt.timedelta(minutes=m), "get", "post:5", None, None) for k, m in enumerate((0, 40, 35, 71, 69))]
+    posts = {k: f"title {k}" for k in (1, 2, 3, 5)}
+    likes = [(k, k % 50, 1 + k % 3, start + dt.timedelta(minutes=10 * k)) for k in range(200)]
+    firsts = {}
+    for _, user, post, at in sorted(likes, key=lambda r: r[3], reverse=True):
+        firsts.setdefault(post, {})[user] = at
+    want = {oracle.norm_row(r) for r in brute.cache_aside(log, posts, {p: list(v.values()) for p, v in firsts.items()})}
+    got = snapshot_refresh(
+        spark.createDataFrame(log, "seq bigint, ts timestamp, op string, key string, ttl_s bigint, value string"),
+        spark.createDataFrame(list(posts.items()), "post_id bigint, title string"),
+        spark.createDataFrame(likes, "like_id bigint, user_id bigint, post_id bigint, created_at timestamp"))
+    assert {oracle.norm_row(tuple(r)) for r in got["served"].collect()} == want

@@ -4,8 +4,10 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import oracle
+from inkwell.functions.payloads import is_json_object, string_field
 from inkwell.plans import integrity as integ
 from inkwell.plans import keyed as kplans
 from inkwell.streaming import jobs
@@ -28,11 +30,9 @@ def test_stream_equals_batch(spark, data_root, stream, batch, tmp_path):
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(batch(spark, d))
 
 
-def _split_copy(src_dir: str, table: str, dst: str, parts: int, order_by=None) -> list[str]:
-    """Copy one table into ``parts`` files, returning their paths in order."""
+def _split_copy(src_dir: str, table: str, dst: str, parts: int) -> list[str]:
+    """Copy one table, in its stored order, into ``parts`` files; returns their paths."""
     t = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
-    if order_by:
-        t = t.sort_by(order_by)
     os.makedirs(os.path.join(dst, f"{table}.parquet"))
     step = -(-t.num_rows // parts)
     paths = []
@@ -43,22 +43,21 @@ def _split_copy(src_dir: str, table: str, dst: str, parts: int, order_by=None) -
     return paths
 
 
-# The session check reads the cache log in log order, as the service writes it.
-@pytest.mark.parametrize("stream,batch,table,order_by", [
-    (jobs.live_counters, None, "activity", None),
-    (jobs.hit_miss, kplans.hit_miss_counts, "cache_ops", None),
-    (jobs.dedupe_likes, integ.dedupe_likes, "likes", None),
-    (jobs.recent_activity, kplans.recent_activity, "activity", None),
-    (jobs.session_validity, kplans.session_validity, "cache_ops", "seq"),
-    (jobs.leaderboard, kplans.leaderboard, "cache_ops", None),
-    (jobs.post_stats, kplans.post_stats_map, "cache_ops", None),
-    (jobs.liked_sets, kplans.liked_sets, "likes", None),
+@pytest.mark.parametrize("stream,batch,table", [
+    (jobs.live_counters, None, "activity"),
+    (jobs.hit_miss, kplans.hit_miss_counts, "cache_ops"),
+    (jobs.dedupe_likes, integ.dedupe_likes, "likes"),
+    (jobs.recent_activity, kplans.recent_activity, "activity"),
+    (jobs.session_validity, kplans.session_validity, "cache_ops"),
+    (jobs.leaderboard, kplans.leaderboard, "cache_ops"),
+    (jobs.post_stats, kplans.post_stats_map, "cache_ops"),
+    (jobs.liked_sets, kplans.liked_sets, "likes"),
 ], ids=["live_counters", "hit_miss", "dedupe_likes", "recent_activity", "session_validity",
         "leaderboard", "post_stats", "liked_sets"])
-def test_restart_does_not_double_count(spark, data_root, tmp_path, stream, batch, table, order_by):
+def test_restart_does_not_double_count(spark, data_root, tmp_path, stream, batch, table):
     d = os.path.join(data_root, "odd")
     src = str(tmp_path / "src")
-    parts = _split_copy(d, table, src, 3, order_by)
+    parts = _split_copy(d, table, src, 3)
     hidden = str(tmp_path / "hidden")
     os.makedirs(hidden)
     for p in parts[1:]:
@@ -103,7 +102,6 @@ def test_activity_ingest(spark, data_root, tmp_path):
 
 
 def test_write_through_matches_batch_updates(spark, data_root, tmp_path):
-    from pyspark.sql import functions as F
     from inkwell.plans import mutations
     d = os.path.join(data_root, "odd")
     got = jobs.post_update_write_through(spark, d, str(tmp_path / "wt"))
@@ -119,7 +117,6 @@ def test_write_through_matches_batch_updates(spark, data_root, tmp_path):
 
 
 def test_hourly_engagement_counts_closed_hours(spark, data_root, tmp_path):
-    from pyspark.sql import functions as F
     d = os.path.join(data_root, "odd")
     got = jobs.hourly_engagement(spark, d, str(tmp_path / "h"))
     con = oracle.duck(d)
@@ -136,12 +133,11 @@ def test_hourly_engagement_counts_closed_hours(spark, data_root, tmp_path):
     assert {r for r in want if r[0] <= emitted_up_to} == rows
 
 
-@pytest.mark.parametrize("stream,sql,table,order_by", [
-    (jobs.activity_ingest, jobs.ACTIVITY_INGEST_SQL, "activity", None),
-    (jobs.post_update_write_through, jobs.POST_UPDATE_WRITE_THROUGH_SQL, "post_changes",
-     [("changed_at", "ascending"), ("change_id", "ascending")]),
+@pytest.mark.parametrize("stream,sql,table", [
+    (jobs.activity_ingest, jobs.ACTIVITY_INGEST_SQL, "activity"),
+    (jobs.post_update_write_through, jobs.POST_UPDATE_WRITE_THROUGH_SQL, "post_changes"),
 ], ids=["activity_ingest", "post_update_write_through"])
-def test_writing_streams_resume(spark, data_root, tmp_path, stream, sql, table, order_by):
+def test_writing_streams_resume(spark, data_root, tmp_path, stream, sql, table):
     d = os.path.join(data_root, "odd")
     src = str(tmp_path / "src")
     # The other tables the job reads are linked in unchanged.
@@ -149,7 +145,7 @@ def test_writing_streams_resume(spark, data_root, tmp_path, stream, sql, table,
     for name in os.listdir(d):
         if name != f"{table}.parquet":
             os.symlink(os.path.join(d, name), os.path.join(src, name))
-    parts = _split_copy(d, table, src, 3, order_by)
+    parts = _split_copy(d, table, src, 3)
     hidden = str(tmp_path / "hidden")
     os.makedirs(hidden)
     for p in parts[1:]:
@@ -176,3 +172,15 @@ def test_large_post_ids_beside_nulls_stay_exact(spark, tmp_path):
     assert {r.post_id for r in jobs.recent_activity(spark, d, d + "/b").collect()} == {big, big + 1, None}
     assert {r.post_id for r in jobs.activity_ingest(spark, d, d + "/c").collect()} == {big, big + 1, None}
     assert {r.post_id for r in jobs.hourly_engagement(spark, d, d + "/d").collect()} <= {big, big + 1}
+
+
+def test_payload_must_be_one_json_object(spark):
+    """Made-up payloads: trailing text, two objects, other JSON values, and a number where text is due."""
+    rows = {'{"q": "x"}': (True, "x"), '{"q": 5}': (True, None), '{"q": null}': (True, None), "{}": (True, None),
+            '{"q": {"a": 1}}': (True, None), '{"q": ""}': (True, ""), '{"q": "5"}': (True, "5"),
+            '{"a": 1} xx': (False, None), '{"a": 1}, {"b": 2}': (False, None), "[1]": (False, None), '"{x"': (False, None),
+            "": (False, None), "5": (False, None), "{": (False, None), None: (False, None)}
+    df = spark.createDataFrame([(k,) for k in rows], "payload string")
+    ok = is_json_object("payload")
+    got = {r[0]: (r[1], r[2]) for r in df.select("payload", ok, F.when(ok, string_field("payload", "q"))).collect()}
+    assert got == rows
