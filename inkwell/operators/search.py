@@ -2,21 +2,19 @@
 
 Phrases are Java regular expressions matched anywhere in a title, ignoring
 case with Unicode folding.  Testing every phrase against every title is
-quadratic, so matching uses a trigram prefilter:
+quadratic, so matching first looks up short literals:
 
 1. From each phrase, take the literal runs it certainly requires (ASCII
    letters and digits outside quantified atoms, groups, classes and
-   alternations) and their trigrams.
-2. Index titles by their ASCII trigrams after case folding; counting them
-   is combined map-side, since at most 36**3 distinct trigrams exist.
-3. Join each phrase with the titles holding its rarest trigram, then confirm
+   alternations): their trigrams, or the whole run where it is shorter.
+2. Index titles by their ASCII substrings of one to three characters after
+   case folding; counting them is combined map-side, since fewer than
+   37**3 distinct ones exist.
+3. Join each phrase with the titles holding its rarest literal, then confirm
    with the real regular expression.
 
-Phrases with no usable trigram (very short ones, or ones made of groups and
-classes) are few and distinct; they are checked against every title as
-literal patterns, compiled once per task.  Beyond ``max_scan_phrases`` of
-them, a nested-loop join takes over (broadcast only under the planner's size
-threshold).
+Only phrases that require no literal at all (such as ``.*`` or ``a|b``) are
+tested against every title, block by block.
 """
 
 from __future__ import annotations
@@ -32,8 +30,6 @@ FOLD_TO_ASCII_TO = "iisk"
 # A phrase with any of these has structure the literal extractor does not read.
 UNINDEXED = r"[|()\[\]\\{}]"
 
-DEFAULT_MAX_SCAN_PHRASES = 256
-
 
 def fold(c: Column) -> Column:
     """Case folding that keeps every ASCII letter a title may match."""
@@ -50,67 +46,54 @@ def is_valid_pattern(phrase: Column) -> Column:
                          regex_of(phrase)).isNotNull()
 
 
-def _trigrams(text: Column) -> Column:
-    """All distinct length-3 substrings of ``text`` that are ASCII letters or digits."""
-    grams = F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda i: F.substring(text, i, 3))
-    grams = F.filter(grams, lambda g: g.rlike("^[a-z0-9]{3}$"))
-    return F.when(F.length(text) >= 3, F.array_distinct(grams)).otherwise(
+def _title_grams(text: Column) -> Column:
+    """All distinct substrings of one to three characters that are ASCII letters or digits."""
+    places = F.sequence(F.lit(1), F.length(text))
+    grams = F.flatten(F.transform(places, lambda i: F.array(*[F.substring(text, i, n) for n in (1, 2, 3)])))
+    return F.when(F.length(text) > 0, F.array_distinct(F.filter(grams, lambda g: g.rlike("^[a-z0-9]+$")))).otherwise(
         F.array().cast("array<string>"))
 
 
-def phrase_trigrams(phrase: Column) -> Column:
-    """Trigrams every match of the phrase must contain (empty when none are certain)."""
+def phrase_grams(phrase: Column) -> Column:
+    """Literals of one to three characters that every match of the phrase must contain (empty when none are certain)."""
     folded = fold(phrase)
     # Drop each quantified atom with its quantifier, then split on what is left.
     literal = F.regexp_replace(folded, r".[?*+]", " ")
-    runs = F.split(literal, r"[^a-z0-9]+")
-    grams = F.flatten(F.transform(runs, lambda r: _trigrams(r)))
+    runs = F.filter(F.split(literal, r"[^a-z0-9]+"), lambda r: F.length(r) > 0)
+    grams = F.flatten(F.transform(runs, lambda r: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(r) - 2, F.lit(1))), lambda i: F.substring(r, i, 3))))
     return F.when(phrase.rlike(UNINDEXED), F.array().cast("array<string>")).otherwise(
         F.array_distinct(grams))
 
 
-def match_titles(phrases: DataFrame, docs: DataFrame,
-                 max_scan_phrases: int = DEFAULT_MAX_SCAN_PHRASES) -> DataFrame:
+def match_titles(phrases: DataFrame, docs: DataFrame) -> DataFrame:
     """All (phrase, id, title) where the title matches the phrase.
 
     ``phrases`` has a ``phrase`` column of distinct, valid patterns; ``docs``
     has ``id`` and ``title``.
     """
-    spark = phrases.sparkSession
-    p = phrases.select("phrase", phrase_trigrams(F.col("phrase")).alias("_grams"))
-    indexed = p.where(F.size("_grams") > 0)
-    scanned = p.where(F.size("_grams") == 0).select("phrase")
-
+    p = phrases.select("phrase", phrase_grams(F.col("phrase")).alias("_grams"))
     titles = docs.select("id", "title").where(F.col("title").isNotNull())
     title_grams = titles.select(
-        "id", "title", F.explode(_trigrams(fold(F.col("title")))).alias("gram"))
+        "id", "title", F.explode(_title_grams(fold(F.col("title")))).alias("gram"))
     gram_freq = title_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
-    pg = indexed.select("phrase", F.explode("_grams").alias("gram"))
+    pg = p.select("phrase", F.explode("_grams").alias("gram"))
     pg = pg.join(gram_freq, "gram", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     rarest = pg.groupBy("phrase").agg(F.min_by("gram", F.struct("_n", "gram")).alias("gram"))
-    # Trigrams are drawn from [a-z0-9], so at most 36**3 = 46,656 distinct ones
-    # can be chosen: a proven bound that makes this filter safe to broadcast.
-    # Only title trigrams some phrase needs are shuffled into the join.
+    # Literals are up to three of [a-z0-9], so fewer than 37**3 = 50,653 distinct
+    # ones can be chosen: a proven bound that makes this filter safe to broadcast.
+    # Only title literals some phrase needs are shuffled into the join.
     chosen = rarest.select("gram").distinct()
     needed = title_grams.join(F.broadcast(chosen), "gram", "left_semi")
-    candidates = rarest.join(needed, "gram", "inner").select("phrase", "id", "title")
-    # Grouping candidates by phrase lets each task compile a pattern once.
-    confirmed = (candidates.sortWithinPartitions("phrase")
-                 .where(F.regexp_like(F.col("title"), regex_of(F.col("phrase")))))
-
-    n_scan = scanned.count()
-    if n_scan == 0:
-        return confirmed
-    if n_scan <= max_scan_phrases:
-        # Few phrases: fetch them and test each as a constant pattern.
-        listed = [r["phrase"] for r in scanned.collect()]
-        hits = F.array(*[F.when(F.col("title").rlike("(?iu)" + ph), F.lit(ph)) for ph in listed])
-        scan = titles.select("id", "title", F.explode(F.array_compact(hits)).alias("phrase"))
-    else:
-        # Many unindexed phrases: a nested-loop join, broadcasting a side only
-        # when the planner's size check allows it.
-        scan = titles.join(scanned, F.regexp_like(F.col("title"), regex_of(F.col("phrase"))), "inner")
-    return confirmed.unionByName(scan.select("phrase", "id", "title"))
+    matches = F.regexp_like(F.col("title"), regex_of(F.col("phrase")))
+    confirmed = rarest.join(needed, "gram").where(matches).select("phrase", "id", "title")
+
+    # Phrases without a literal meet every title, one block of titles at a time.
+    blocks = int(phrases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scanned = p.where(F.size("_grams") == 0).select(
+        "phrase", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+    blocked = titles.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    return confirmed.unionByName(blocked.join(scanned, "_block").where(matches).select("phrase", "id", "title"))
 
 
 def distinct_phrases(searches: DataFrame) -> tuple[DataFrame, DataFrame]:

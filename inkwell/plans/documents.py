@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import documents as docs
+from inkwell.operators.search import distinct_phrases
 from inkwell.session import scratch_path
 from inkwell.sources import Tables
 from inkwell.sources.documents_io import read_documents, write_documents
@@ -47,8 +48,7 @@ def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_invalid_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output of the title search: phrases that are not valid patterns."""
-    t = Tables(spark, data_dir)
-    return docs.search_posts(t.searches, t.post_docs)[1]
+    return distinct_phrases(Tables(spark, data_dir).searches)[1]
 
 
 def post_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from the running context first, then from ``spark.checkpoint.dir``.
-    When neither is set, use a folder inside the session's warehouse, which
-    the cluster already shares between executors; never a machine-local path.
+    When neither is set, a local session uses its warehouse; on a cluster
+    that is an error, as its machines may share no other folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -61,6 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or "cluster" in sc.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors can reach")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_inkwell_checkpoints"
     sc.setCheckpointDir(configured)

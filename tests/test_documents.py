@@ -109,12 +109,15 @@ def test_search_matches_scan_of_all_pairs(spark, data_root, folder):
     assert got == {tuple(r) for r in want.select("phrase", "_id", "title").collect()}
 
 
-def test_scan_fallback_beyond_phrase_limit(spark):
-    # Made-up titles; a zero limit forces the nested-loop path for unindexed phrases.
-    d = _docs_with_titles(spark, [("ab", True), ("b", True)]).select(F.col("_id").alias("id"), "title")
-    p = spark.createDataFrame([("a",), ("b",), ("",)], "phrase string")
-    got = {(r.phrase, r.id) for r in search.match_titles(p, d, max_scan_phrases=0).collect()}
-    assert got == {("a", 1), ("b", 1), ("b", 2), ("", 1), ("", 2)}
+def test_short_and_literal_free_phrases(spark):
+    """Made-up titles and phrases: one or two letters, quantified letters, and patterns without a literal."""
+    titles = ["ab", "b", "", "Ba\u017fe", "a b c", "x-ray 9", "\u212Aiwi", "\u00e9t\u00e9"]
+    phrases = ["a", "b", "", "A", "ab?", "a.c", "^b$", "a|x", "[xk]", ".", "s", "k", "ki", "9", "a b", "x-", "a+b", "\u00c9", "zz"]
+    d = spark.createDataFrame(list(enumerate(titles)), "id bigint, title string")
+    p = spark.createDataFrame([(x,) for x in phrases], "phrase string")
+    got = {tuple(r) for r in search.match_titles(p, d).select("phrase", "id").collect()}
+    want = p.crossJoin(d).where(F.regexp_like(F.col("title"), search.regex_of(F.col("phrase"))))
+    assert got == {tuple(r) for r in want.select("phrase", "id").collect()}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
