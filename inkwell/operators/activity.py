@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions.expressions import EVENT_TYPES, event_type, strip_ws, utc_date
-from inkwell.functions.ranking import first_per_key, running_sum
+from inkwell.functions.expressions import EVENT_TYPES, event_type, seconds_after, strip_ws, utc_date
+from inkwell.functions.ranking import carry_last, first_per_key, running_sum
 from inkwell.operators.keyed import unique_events
 from inkwell.session import materialize
 
@@ -178,3 +178,58 @@ SELECT lower(trim(phrase, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(
        MIN(searched_at) AS first_searched_at, MAX(searched_at) AS last_searched_at
 FROM searches WHERE phrase IS NOT NULL GROUP BY 1
 """
+
+
+def user_visits(activity: DataFrame, gap_s: int = 3600) -> DataFrame:
+    """Visits: a user's events with less than ``gap_s`` seconds between neighbours, by event time.
+
+    Each visit has its first and last time, its number of events and the
+    distinct posts viewed.  Gaps and visit numbers come from balanced sorts,
+    so a very active account is spread over many tasks.
+    """
+    events = unique_events(activity).select(
+        "user_id", "ts", "event_id", F.when(event_type() == "view", F.col("post_id")).alias("viewed"))
+    order = [F.col("ts").asc(), F.col("event_id").asc()]
+    timed = carry_last(events, ["user_id"], order, F.col("ts"), "_before")
+    starts = F.col("_before").isNull() | (F.col("ts") >= seconds_after(F.col("_before"), gap_s))
+    numbered = running_sum(timed, ["user_id"], order, starts.cast("bigint"), "_visit")
+    # One row per visit and post first, so a long visit is combined before it is shuffled.
+    by_post = numbered.groupBy("user_id", "_visit", "viewed").agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    return by_post.groupBy("user_id", "_visit").agg(
+        F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"), F.sum("_n").alias("events"),
+        F.count("viewed").alias("viewed_posts")).drop("_visit")
+
+
+USER_VISITS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, ts,
+                  CASE WHEN lower(trim(type, ' ' || chr(9) || chr(10) || chr(13))) = 'view' THEN post_id END AS viewed
+           FROM activity),
+g AS (SELECT *, COALESCE(ts - lag(ts) OVER w >= INTERVAL 3600 SECOND, true) AS starts
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+v AS (SELECT *, SUM(starts::INT) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS visit FROM g)
+SELECT user_id, MIN(ts) AS started_at, MAX(ts) AS ended_at, COUNT(*) AS events, COUNT(DISTINCT viewed) AS viewed_posts
+FROM v GROUP BY user_id, visit
+"""
+
+
+def user_retention(activity: DataFrame) -> DataFrame:
+    """Of the users first active in each UTC month, how many were active again in each later month."""
+    day = utc_date("ts")
+    active = activity.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull()).select(
+        "user_id", (F.year(day) * 12 + F.month(day) - 1).alias("month")).distinct()
+    joined = active.groupBy("user_id").agg(F.min("month").alias("cohort"))
+    counts = active.join(joined, "user_id").groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("users"))
+    sizes = joined.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return counts.join(sizes, "cohort").select(
+        F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).alias("months_later"), "users", "cohort_users")
+
+
+USER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, date_trunc('month', CAST(ts AS DATE)) AS m FROM activity),
+f AS (SELECT user_id, MIN(m) AS c FROM a GROUP BY user_id)
+SELECT CAST(c AS DATE) AS cohort_month, CAST(datediff('month', c, m) AS INTEGER) AS months_later, COUNT(*) AS users,
+       (SELECT COUNT(*) FROM f g WHERE g.c = f.c) AS cohort_users
+FROM a JOIN f USING (user_id) GROUP BY c, m
+"""

@@ -35,3 +35,11 @@ def approx_heavy_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_like_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return act.approx_like_delay_quantiles(t.likes, t.posts)
+
+
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.user_visits(Tables(spark, data_dir).activity)
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.user_retention(Tables(spark, data_dir).activity)

@@ -8,7 +8,9 @@ from inkwell.operators import activity as act
 from inkwell.plans import activity as plans
 
 CASES = [("daily_engagement", act.DAILY_ENGAGEMENT_SQL),
-         ("post_login_activity", act.POST_LOGIN_ACTIVITY_SQL)]
+         ("post_login_activity", act.POST_LOGIN_ACTIVITY_SQL),
+         ("user_visits", act.USER_VISITS_SQL),
+         ("user_retention", act.USER_RETENTION_SQL)]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
