@@ -213,14 +213,17 @@ FROM post_docs
 """
 
 
-def search_posts(searches: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def search_posts(searches: DataFrame, docs: DataFrame, literal: bool = False) -> tuple[DataFrame, DataFrame]:
     """Published documents whose title matches each distinct search phrase.
 
-    Returns ``(matches, invalid_phrases)``.
+    With ``literal`` phrases are plain text, so ``c++`` finds "C++ tips" and
+    none is invalid.  Returns ``(matches, invalid_phrases)``.
     """
     valid, invalid = search.distinct_phrases(searches)
+    if literal:
+        valid, invalid = valid.unionByName(invalid), invalid.limit(0)
     pub = docs.where(is_true("isPublished")).select(F.col("_id").alias("id"), "title")
-    hits = search.match_titles(valid, pub)
+    hits = search.match_titles(valid, pub, literal)
     return hits.select("phrase", F.col("id").alias("_id"), "title"), invalid
 
 

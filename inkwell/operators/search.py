@@ -36,7 +36,10 @@ def fold(c: Column) -> Column:
     return F.lower(F.translate(c, FOLD_TO_ASCII_FROM, FOLD_TO_ASCII_TO))
 
 
-def regex_of(phrase: Column) -> Column:
+def regex_of(phrase: Column, literal: bool = False) -> Column:
+    """The pattern a phrase stands for; with ``literal`` every character stands for itself."""
+    if literal:
+        phrase = F.concat(F.lit(r"\Q"), F.replace(phrase, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     return F.concat(F.lit("(?iu)"), phrase)
 
 
@@ -54,25 +57,27 @@ def _title_grams(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
-def phrase_grams(phrase: Column) -> Column:
+def phrase_grams(phrase: Column, literal: bool = False) -> Column:
     """Literals of one to three characters that every match of the phrase must contain (empty when none are certain)."""
     folded = fold(phrase)
     # Drop each quantified atom with its quantifier, then split on what is left.
-    literal = F.regexp_replace(folded, r".[?*+]", " ")
-    runs = F.filter(F.split(literal, r"[^a-z0-9]+"), lambda r: F.length(r) > 0)
+    required = folded if literal else F.regexp_replace(folded, r".[?*+]", " ")
+    runs = F.filter(F.split(required, r"[^a-z0-9]+"), lambda r: F.length(r) > 0)
     grams = F.flatten(F.transform(runs, lambda r: F.transform(
         F.sequence(F.lit(1), F.greatest(F.length(r) - 2, F.lit(1))), lambda i: F.substring(r, i, 3))))
+    if literal:
+        return F.array_distinct(grams)
     return F.when(phrase.rlike(UNINDEXED), F.array().cast("array<string>")).otherwise(
         F.array_distinct(grams))
 
 
-def match_titles(phrases: DataFrame, docs: DataFrame) -> DataFrame:
+def match_titles(phrases: DataFrame, docs: DataFrame, literal: bool = False) -> DataFrame:
     """All (phrase, id, title) where the title matches the phrase.
 
-    ``phrases`` has a ``phrase`` column of distinct, valid patterns; ``docs``
-    has ``id`` and ``title``.
+    ``phrases`` has a ``phrase`` column of distinct, valid patterns, or of
+    plain texts with ``literal``; ``docs`` has ``id`` and ``title``.
     """
-    p = phrases.select("phrase", phrase_grams(F.col("phrase")).alias("_grams"))
+    p = phrases.select("phrase", phrase_grams(F.col("phrase"), literal).alias("_grams"))
     titles = docs.select("id", "title").where(F.col("title").isNotNull())
     title_grams = titles.select(
         "id", "title", F.explode(_title_grams(fold(F.col("title")))).alias("gram"))
@@ -85,7 +90,7 @@ def match_titles(phrases: DataFrame, docs: DataFrame) -> DataFrame:
     # Only title literals some phrase needs are shuffled into the join.
     chosen = rarest.select("gram").distinct()
     needed = title_grams.join(F.broadcast(chosen), "gram", "left_semi")
-    matches = F.regexp_like(F.col("title"), regex_of(F.col("phrase")))
+    matches = F.regexp_like(F.col("title"), regex_of(F.col("phrase"), literal))
     confirmed = rarest.join(needed, "gram").where(matches).select("phrase", "id", "title")
 
     # Phrases without a literal meet every title, one block of titles at a time.

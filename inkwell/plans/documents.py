@@ -40,9 +40,9 @@ def doc_posts_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.doc_posts_by_author(Tables(spark, data_dir).post_docs)
 
 
-def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_posts(spark: SparkSession, data_dir: str, literal: bool = False) -> DataFrame:
     t = Tables(spark, data_dir)
-    hits, _invalid = docs.search_posts(t.searches, t.post_docs)
+    hits, _invalid = docs.search_posts(t.searches, t.post_docs, literal)
     return hits
 
 

@@ -120,6 +120,16 @@ def test_short_and_literal_free_phrases(spark):
     assert got == {tuple(r) for r in want.select("phrase", "id").collect()}
 
 
+def test_literal_phrases_stand_for_themselves(spark):
+    """Made-up titles and phrases full of pattern characters."""
+    titles = ["C++ tips", "c tips", "(Draft) one", "draft", r"a\Eb", "a.b", "axb", "", "50% [new]"]
+    phrases = ["c++", "(draft)", "(", r"\E", r"a\e", ".", "a.b", "[NEW]", "", "+", "x"]
+    d = spark.createDataFrame(list(enumerate(titles)), "id bigint, title string")
+    p = spark.createDataFrame([(x,) for x in phrases], "phrase string")
+    got = {(r.phrase, r.id) for r in search.match_titles(p, d, literal=True).collect()}
+    assert got == {(x, k) for x in phrases for k, t in enumerate(titles) if x.lower() in t.lower()}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_adding_posts_keeps_documents_and_is_repeatable(spark, data_root, folder, tmp_path):
     d, out = os.path.join(data_root, folder), str(tmp_path / "posts")
