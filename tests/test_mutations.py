@@ -178,3 +178,13 @@ def test_profile_updates_and_renames_match_brute_force(spark, data_root, folder,
             expected[_id] = n
     got = {r[0]: r[1] for r in plans.refresh_embedded_users(spark, d, str(tmp_path / "docs")).collect()}
     assert got == expected
+
+
+def test_added_comments_are_in_the_new_documents(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    outcomes, new_docs = mut.add_comments(t.post_docs, t.comments, t.users)
+    added = outcomes.where("applied").groupBy("post_id").count()
+    before = {r[0]: r[1:] for r in t.post_docs.selectExpr("_id", "size(comments)", "stats.commentCount").collect()}
+    after = {r[0]: r[1:] for r in new_docs.selectExpr("_id", "size(comments)", "stats.commentCount").collect()}
+    more = {r[0]: r[1] for r in added.collect()}
+    assert more and after == {k: (n + more.get(k, 0), total + more.get(k, 0)) for k, (n, total) in before.items()}
