@@ -11,7 +11,7 @@ executor is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,22 +70,27 @@ def carry_last(df: DataFrame, partition_by: Sequence[str], order: Sequence[Colum
     an as-of lookup (for example, the governing write of each read) that
     stays balanced when one key holds most rows.
     """
-    keys = list(partition_by)
-    tagged = _sorted_and_tagged(df.withColumn("_rank_val", value), keys, order)
-    upper = 0 if include_current else -1
+    return carry_each(df, partition_by, order, {name: value}, include_current)
+
+
+def carry_each(df: DataFrame, partition_by: Sequence[str], order: Sequence[Column],
+               values: Mapping[str, Column], include_current: bool = False) -> DataFrame:
+    """``carry_last`` for several values, each looked up on its own, with a single sort."""
+    keys, names = list(partition_by), list(values)
+    val, local, last, carried = ([f"_rank_{kind}{i}" for i in range(len(names))] for kind in ("val", "local", "last", "carry"))
+    tagged = _sorted_and_tagged(df.withColumns(dict(zip(val, values.values()))), keys, order)
     w_local = Window.partitionBy(*keys, _PART).orderBy(_RID).rowsBetween(
-        Window.unboundedPreceding, upper)
-    local = tagged.withColumn("_rank_local", F.last("_rank_val", ignorenulls=True).over(w_local))
-    per_task = tagged.groupBy(*keys, _PART).agg(
-        F.max_by("_rank_val", F.when(F.col("_rank_val").isNotNull(), F.col(_RID))).alias("_rank_plast"))
+        Window.unboundedPreceding, 0 if include_current else -1)
+    near = tagged.withColumns({to: F.last(v, ignorenulls=True).over(w_local) for to, v in zip(local, val)})
+    per_task = tagged.groupBy(*keys, _PART).agg(*[
+        F.max_by(v, F.when(F.col(v).isNotNull(), F.col(_RID))).alias(to) for to, v in zip(last, val)])
     w_carry = (Window.partitionBy(*keys) if keys else Window).orderBy(_PART).rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = per_task.select(
-        *keys, F.col(_PART).alias(f"{_PART}_r"),
-        F.last("_rank_plast", ignorenulls=True).over(w_carry).alias("_rank_carry"))
-    out = _key_join(local, carry, keys)
-    out = out.withColumn(name, F.coalesce(F.col("_rank_local"), F.col("_rank_carry")))
-    return out.drop(_RID, _PART, "_rank_val", "_rank_local", "_rank_carry")
+    carry = per_task.select(*keys, F.col(_PART).alias(f"{_PART}_r"), *[
+        F.last(v, ignorenulls=True).over(w_carry).alias(to) for to, v in zip(carried, last)])
+    out = _key_join(near, carry, keys)
+    out = out.withColumns({name: F.coalesce(a, b) for name, a, b in zip(names, local, carried)})
+    return out.drop(_RID, _PART, *val, *local, *carried)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

@@ -22,6 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkwell.functions.expressions import event_type, is_true, strip_ws
+from inkwell.functions.ranking import carry_last
+
 # Characters outside ASCII whose simple case mapping is an ASCII letter
 # (dotted capital I, dotless small i, long s, Kelvin sign), and their letters.
 FOLD_TO_ASCII_FROM = "İıſK"
@@ -106,3 +109,45 @@ def distinct_phrases(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
     ph = searches.where(F.col("phrase").isNotNull()).select("phrase").distinct()
     ph = ph.withColumn("_ok", is_valid_pattern(F.col("phrase")))
     return ph.where("_ok").select("phrase"), ph.where(~F.col("_ok")).select("phrase")
+
+
+def search_success(searches: DataFrame, posts: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per phrase, taken as plain text: its searches, the published posts it finds, and searches that led to one.
+
+    Phrases are trimmed and lower-cased; NULL phrases are ignored.  A view
+    belongs to the same user's latest search at or before it, however long
+    ago, and a search succeeded if a view of a post that it finds belongs to it.
+    """
+    asked = searches.where(F.col("phrase").isNotNull()).withColumn("phrase", F.lower(strip_ws("phrase")))
+    totals = asked.groupBy("phrase").agg(F.count(F.lit(1)).alias("searches"))
+    titles = posts.where(is_true("is_published")).select(F.col("post_id").alias("id"), F.lower("title").alias("title"))
+    holds = F.contains(F.col("title"), F.col("phrase"))
+    matching = match_titles(totals.select("phrase"), titles, literal=True).where(holds).groupBy("phrase").agg(F.count(F.lit(1)).alias("matching_posts"))
+
+    # One time line per user: searches come before views of the same instant.
+    events = asked.select("user_id", F.col("searched_at").alias("at"), "search_id", "phrase", F.lit(None).cast("bigint").alias("id"))
+    views = activity.where((event_type() == "view") & F.col("post_id").isNotNull()).select(
+        "user_id", F.col("ts").alias("at"), F.lit(None).cast("bigint").alias("search_id"), F.lit(None).cast("string").alias("phrase"),
+        F.col("post_id").alias("id"))
+    line = carry_last(events.unionByName(views), ["user_id"], [F.col("at").asc(), F.col("search_id").asc_nulls_last()],
+                      F.when(F.col("search_id").isNotNull(), F.struct("search_id", "phrase")), "_search")
+    led = line.where("id is not null and _search is not null").select("id", "_search.*").distinct().join(titles, "id").where(holds)
+    led = led.select("phrase", "search_id").distinct().groupBy("phrase").agg(F.count(F.lit(1)).alias("successful_searches"))
+    return totals.join(matching, "phrase", "left").join(led, "phrase", "left").select(
+        "phrase", "searches", *[F.coalesce(k, F.lit(0)).alias(k) for k in ("matching_posts", "successful_searches")])
+
+
+SEARCH_SUCCESS_SQL = """
+WITH s AS (SELECT search_id, user_id, searched_at, lower(regexp_replace(phrase, '^\\s+|\\s+$', '', 'g')) AS phrase
+           FROM searches WHERE phrase IS NOT NULL),
+t AS (SELECT post_id, lower(title) AS title FROM posts WHERE is_published = true),
+v AS (SELECT DISTINCT user_id, ts, post_id FROM activity
+      WHERE lower(regexp_replace(type, '^\\s+|\\s+$', '', 'g')) = 'view'),
+a AS (SELECT v.post_id, v.ts, v.user_id, arg_max({'i': s.search_id, 'p': s.phrase}, (s.searched_at, s.search_id)) AS s
+      FROM v JOIN s ON s.user_id = v.user_id AND s.searched_at <= v.ts GROUP BY ALL),
+g AS (SELECT a.s.p AS phrase, COUNT(DISTINCT a.s.i) AS n FROM a JOIN t USING (post_id)
+      WHERE contains(t.title, a.s.p) GROUP BY 1),
+d AS (SELECT phrase, COUNT(*) AS n FROM s GROUP BY phrase),
+m AS (SELECT d.phrase, COUNT(*) AS n FROM d JOIN t ON contains(t.title, d.phrase) GROUP BY d.phrase)
+SELECT d.phrase, d.n, COALESCE(m.n, 0), COALESCE(g.n, 0) FROM d LEFT JOIN m USING (phrase) LEFT JOIN g USING (phrase)
+"""

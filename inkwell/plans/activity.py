@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import activity as act
+from inkwell.operators import search
 from inkwell.sources import Tables
 
 
@@ -43,3 +44,8 @@ def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.user_retention(Tables(spark, data_dir).activity)
+
+
+def search_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return search.search_success(t.searches, t.posts, t.activity)

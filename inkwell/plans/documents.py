@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import documents as docs
+from inkwell.operators import unpacking
 from inkwell.operators.search import distinct_phrases
-from inkwell.session import scratch_path
+from inkwell.session import materialize, scratch_path
 from inkwell.sources import Tables
 from inkwell.sources.documents_io import read_documents, write_documents
 
@@ -104,3 +105,13 @@ def view_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the tables and the detail views, then scan post details with SQL."""
     from inkwell.sources.catalog import view_scan as scan
     return scan(spark, data_dir, "post_details")
+
+
+def documents_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``likes`` and ``comments`` with the stored rows and those the documents embed; return the new rows."""
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or scratch_path(spark, "documents_to_tables")
+    rows = unpacking.embedded_rows(t.post_docs, t.users, t.posts, t.likes, t.comments).transform(materialize)
+    for name, table in (("likes", t.likes), ("comments", t.comments)):
+        table.unionByName(unpacking.as_table(rows, name)).write.parquet(f"{out_dir}/{name}")
+    return rows

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inkwell.operators import accounts, history
 from inkwell.operators import mutations as mut
-from inkwell.session import scratch_path
+from inkwell.session import materialize, scratch_path
 from inkwell.sources import Tables
 
 
@@ -83,3 +84,20 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         _write(res[name], f"{out_dir}/{name}")
     _write(res["removed"], f"{out_dir}/removed")
     return spark.read.parquet(f"{out_dir}/removed")
+
+
+def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return history.post_history(t.posts, t.post_changes)
+
+
+def account_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge accounts with equal emails; write ``merged`` (old and new user id) and the four tables after it."""
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or scratch_path(spark, "account_merge")
+    pairs = accounts.accounts_to_merge(t.users).transform(materialize)
+    _write(pairs, f"{out_dir}/merged")
+    merged = accounts.merge_accounts(pairs, t.users, t.posts, t.comments, t.likes)
+    for name, table in merged.items():
+        _write(table, f"{out_dir}/{name}")
+    return accounts.merge_report(pairs, *[spark.read.parquet(f"{out_dir}/{k}") for k in ("posts", "comments", "likes")])
