@@ -79,7 +79,7 @@ def stats_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Report drifted counters and write a repaired snapshot to ``out_dir``."""
     out_dir = out_dir or scratch_path(spark, "stats_reconcile")
     report, repaired = docs.stats_reconcile(Tables(spark, data_dir).post_docs)
-    repaired.write.mode("overwrite").parquet(out_dir)
+    repaired.write.parquet(out_dir)
     return report
 
 
@@ -92,7 +92,7 @@ def add_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     t = Tables(spark, data_dir)
     out_dir = out_dir or scratch_path(spark, "add_posts")
     added = docs.new_post_documents(t.post_docs, t.posts, t.users)
-    t.post_docs.unionByName(added).write.mode("overwrite").parquet(out_dir)
+    t.post_docs.unionByName(added).write.parquet(out_dir)
     return added.drop("likes", "comments")
 
 

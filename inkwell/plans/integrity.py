@@ -51,16 +51,16 @@ def relational_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Output folders under ``out_dir``: ``users``, ``posts``, ``likes``,
     ``comments`` (accepted rows, typed), ``quarantine`` (rejected rows with
-    reasons and the raw row as JSON) and ``report``.  Every folder is
-    replaced, so rerunning the same load never appends.
+    reasons and the raw row as JSON) and ``report``.  A load never replaces
+    or extends an earlier one: it fails if its folders exist.
     """
     t = Tables(spark, data_dir)
     out_dir = out_dir or scratch_path(spark, "relational_load")
     res = integ.relational_load(t.users, t.posts, t.likes, t.comments)
     for name in ("users", "posts", "likes", "comments"):
-        res[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        res[name].write.parquet(f"{out_dir}/{name}")
     # Write the report once; the quarantine is derived from the written copy.
-    res["report"].write.mode("overwrite").parquet(f"{out_dir}/report")
+    res["report"].write.parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
     rejected = report.where(~F.col("accepted"))
     raws = []
@@ -73,6 +73,5 @@ def relational_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     quarantine = raws[0]
     for r in raws[1:]:
         quarantine = quarantine.unionByName(r)
-    quarantine.select("table_name", "row_id", "reasons", "raw_row").write.mode(
-        "overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine.select("table_name", "row_id", "reasons", "raw_row").write.parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/report")

@@ -61,9 +61,7 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or scratch_path(spark, "snapshot_refresh")
     res = replay(t.cache_ops, t.posts, t.likes)
     value = encode(F.struct(F.col("post_id").alias("id"), "title", "likes"))
-    res["rebuilt"].select("key", value.alias("value"), "written_at", "expires_at").write.mode(
-        "overwrite").parquet(f"{out_dir}/snapshot")
+    res["rebuilt"].select("key", value.alias("value"), "written_at", "expires_at").write.parquet(f"{out_dir}/snapshot")
     served = materialize(res["served"])
-    served.select("seq", "key", (F.col("source") == "cache").alias("hit")).write.mode(
-        "overwrite").parquet(f"{out_dir}/outcomes")
+    served.select("seq", "key", (F.col("source") == "cache").alias("hit")).write.parquet(f"{out_dir}/outcomes")
     return served

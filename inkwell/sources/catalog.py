@@ -10,6 +10,7 @@ NULL in a supplied column stays NULL.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,17 @@ LOAD_TIME_COLUMNS = {"created_at", "updated_at"}
 
 
 def create_tables(spark: SparkSession, base_dir: str, names=RELATIONAL) -> None:
-    """Create empty typed tables (replacing any that exist)."""
+    """Create empty typed tables; fails if one exists."""
     for name in names:
-        spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite").parquet(
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(
             table_path(base_dir, name))
 
 
-reset_tables = create_tables
+def reset_tables(spark: SparkSession, base_dir: str) -> str:
+    """Start over with empty tables in a new folder below ``base_dir``, and return it; stored rows stay as they are."""
+    path = f"{base_dir.rstrip('/')}/reset-{uuid.uuid4().hex}"
+    create_tables(spark, path)
+    return path
 
 
 def with_defaults(rows: DataFrame, table: str, load_time: dt.datetime | None = None) -> DataFrame:

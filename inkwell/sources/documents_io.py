@@ -13,7 +13,7 @@ COLLECTIONS = {"posts": POST_DOCS, "users": USER_DOCS}
 
 
 def write_documents(docs: DataFrame, path: str, fmt: str = "parquet") -> None:
-    writer = docs.write.mode("overwrite")
+    writer = docs.write
     if fmt == "json":
         writer.option("timestampFormat", JSON_TIME_FORMAT).option("timeZone", "UTC").json(path)
     else:

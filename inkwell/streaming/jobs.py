@@ -25,7 +25,7 @@ from inkwell.operators.mutations import POST_UPDATE_COLUMNS, UPDATE_ROWS_SQL, ap
 from inkwell.session import scratch_path
 from inkwell.sources.tables import read_stream, read_table
 from inkwell.streaming.sinks import (
-    batch_folder, changelog_sink, latest_batch_of, latest_per_key, read_changelog, run_to_end,
+    changelog_sink, latest_batch_of, latest_per_key, read_changelog, run_to_end, write_batch,
 )
 
 
@@ -105,8 +105,7 @@ def liked_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     likes = read_stream(spark, data_dir, "likes", max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.select("user_id", "post_id").distinct().write.mode("overwrite").parquet(
-            batch_folder(table, batch_id))
+        write_batch(batch.select("user_id", "post_id").distinct(), table, batch_id)
 
     q = (likes.select("user_id", "post_id").writeStream.foreachBatch(merge)
          .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
@@ -131,12 +130,11 @@ def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None,
               .select("board", "member", "_s.score"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(f"{root}/scores", batch_id))
+        write_batch(batch, f"{root}/scores", batch_id)
         log = read_changelog(spark, f"{root}/scores", "board string, member string, score double")
         touched = log.where(F.col("batch_id") == batch_id).select("board").distinct()
         scores = latest_per_key(log.join(touched, "board", "left_semi"), ["board", "member"])
-        keyed.top_of_boards(scores, start, stop).write.mode("overwrite").parquet(
-            batch_folder(f"{root}/top", batch_id))
+        write_batch(keyed.top_of_boards(scores, start, stop), f"{root}/top", batch_id)
 
     run_to_end(_start(latest, merge, ckpt))
     tops = read_changelog(spark, f"{root}/top", "board string, rank int, member string, score double")
@@ -198,13 +196,12 @@ def session_validity(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "seq", "ts", "op", "key", "ttl_s", "value")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        batch.repartition("key").sortWithinPartitions("key").write.mode("overwrite").parquet(
-            batch_folder(f"{root}/commands", batch_id))
+        write_batch(batch.repartition("key").sortWithinPartitions("key"), f"{root}/commands", batch_id)
         log = read_changelog(spark, f"{root}/commands", commands.schema)
         touched = log.where(F.col("batch_id") == batch_id).select("key").distinct()
         looked = keyed.governed_lookups(log.join(touched, "key", "left_semi"), F.lit(True), ["batch_id"])
         new = looked.where((F.col("batch_id") == batch_id) | (F.col("_w.batch_id") == batch_id))
-        keyed.decide_sessions(new).write.mode("overwrite").parquet(batch_folder(f"{root}/table", batch_id))
+        write_batch(keyed.decide_sessions(new), f"{root}/table", batch_id)
 
     run_to_end(_start(commands, decide, f"{root}/checkpoint", mode="append"))
     return latest_batch_of(read_changelog(
@@ -261,12 +258,11 @@ def activity_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
             string_field("payload", "q").alias("q"))
         # Contiguous runs of days per task: few files per day, balanced on a hot day.
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (good.repartitionByRange(n, "event_date", "event_id").write.mode("overwrite")
-         .partitionBy("event_date").parquet(batch_folder(f"{root}/events", batch_id)))
+        write_batch(good.repartitionByRange(n, "event_date", "event_id"), f"{root}/events", batch_id, ["event_date"])
         bad = batch.where(F.col("_reason").isNotNull()).select(
             "event_id", F.col("_reason").alias("reason"),
             F.to_json(F.struct(*raw)).alias("raw_row"))
-        bad.write.mode("overwrite").parquet(batch_folder(f"{root}/quarantine", batch_id))
+        write_batch(bad, f"{root}/quarantine", batch_id)
         batch.unpersist()
 
     q = (checked.writeStream.foreachBatch(write).option("checkpointLocation", ckpt)
@@ -289,7 +285,7 @@ def post_update_write_through(spark: SparkSession, data_dir: str, out_dir: str |
     rows, writes those posts, and only then their cache rows (key
     ``post:<id>``, JSON summary, 30-minute expiry from the post's latest
     change).  The updated table is the input with the latest row written for
-    each post.  Replaying a batch rewrites the same three folders.
+    each post.  A replayed batch counts once.
     """
     root = out_dir or scratch_path(spark, "post_update_write_through")
     base = read_table(spark, data_dir, "posts")
@@ -297,19 +293,17 @@ def post_update_write_through(spark: SparkSession, data_dir: str, out_dir: str |
     written = StructType([*base.schema.fields, StructField("_last_change", TimestampType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(f"{root}/changes", batch_id))
+        write_batch(batch, f"{root}/changes", batch_id)
         log = read_changelog(spark, f"{root}/changes", changes.schema)
         ids = log.where(F.col("batch_id") == batch_id).select("post_id").distinct()
         _, touched = apply_partial_updates(
             base.join(ids, "post_id", "left_semi"), log.join(ids, "post_id", "left_semi"), "post_id", POST_UPDATE_COLUMNS)
-        touched.write.mode("overwrite").parquet(batch_folder(f"{root}/posts", batch_id))
-        stored = spark.read.schema(written).parquet(batch_folder(f"{root}/posts", batch_id))
-        stored.select(
+        stored = spark.read.schema(written).parquet(write_batch(touched, f"{root}/posts", batch_id))
+        write_batch(stored.select(
             F.concat(F.lit("post:"), F.col("post_id").cast("string")).alias("key"), "post_id",
             F.to_json(F.struct(F.col("post_id").alias("id"), "title")).alias("value"),
             F.col("_last_change").alias("written_at"),
-            seconds_after(F.col("_last_change"), 1800).alias("expires_at")).write.mode(
-            "overwrite").parquet(batch_folder(f"{root}/cache", batch_id))
+            seconds_after(F.col("_last_change"), 1800).alias("expires_at")), f"{root}/cache", batch_id)
 
     run_to_end(_start(changes, write, f"{root}/checkpoint", mode="append"))
     cache = latest_per_key(read_changelog(

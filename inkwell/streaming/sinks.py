@@ -1,31 +1,32 @@
 """Idempotent micro-batch sinks.
 
-Every micro-batch writes to its own folder named by batch id, overwriting
-it, so a batch replayed after a failure rewrites the same folder instead of
-appending twice.  Readers fold the batches: the latest row per key wins.
+Every micro-batch writes to a new folder below one named by its batch id, and
+readers take one complete folder of each batch, so a batch replayed after a
+failure counts once and nothing is ever overwritten.  Readers fold the batches: the latest row per key wins.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+def write_batch(batch: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
+    """Write one micro-batch to a new folder under ``root/batch_id=<id>`` and return that folder."""
+    path = f"{root.rstrip('/')}/batch_id={batch_id}/written={uuid.uuid4().hex}"
+    batch.write.parquet(path, partitionBy=list(partition_by) or None)
+    return path
 
 
-def changelog_sink(root: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``root/batch_id=<id>``."""
+def changelog_sink(root: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch below ``root``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(batch_folder(root, batch_id))
+        write_batch(batch, root, batch_id)
     return write
 
 
@@ -33,9 +34,11 @@ def read_changelog(spark: SparkSession, root: str, schema: str | StructType) ->
     """All batches of a changelog, with their ``batch_id``; empty when none were written."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = StructType([*fields.fields, StructField("batch_id", IntegerType())])
-    if not completed_batches(spark, root):
+    folders = completed_batches(spark, root)
+    if not folders:
         return spark.createDataFrame([], fields)
-    return spark.read.schema(fields).option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*")
+    stored = StructType([*fields.fields, StructField("written", StringType())])
+    return spark.read.schema(stored).option("basePath", root).parquet(*folders).drop("written")
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,16 +55,20 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def completed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the batches whose folder under ``root`` was completely written."""
+def completed_batches(spark: SparkSession, root: str) -> list[str]:
+    """One completely written folder for each batch under ``root``: the latest, if a batch was replayed."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    folders = [st.getPath() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("batch_id=")]
-    return [int(f.getName().split("=", 1)[1]) for f in folders
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+    folders = []
+    for batch in fs.listStatus(hpath):
+        if batch.getPath().getName().startswith("batch_id="):
+            marks = [jvm.org.apache.hadoop.fs.Path(run.getPath(), "_SUCCESS") for run in fs.listStatus(batch.getPath())]
+            done = [(fs.getFileStatus(m).getModificationTime(), m.getParent().toString()) for m in marks if fs.exists(m)]
+            folders += [max(done)[1]] if done else []
+    return folders
 
 
 def latest_batch_of(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from inkwell.operators.documents import user_documents
@@ -25,8 +27,10 @@ def test_create_insert_defaults_and_reset(spark, tmp_path):
     comments = spark.createDataFrame([(1, 1, 1, "c")], "comment_id long, user_id long, post_id long, content string")
     catalog.bulk_insert(comments, base, "comments", load_time=T)
     assert read_table(spark, base, "comments").first().is_deleted is False
-    catalog.reset_tables(spark, base, ["users"])
-    assert read_table(spark, base, "users").count() == 0
+    fresh = catalog.reset_tables(spark, base)
+    assert read_table(spark, fresh, "users").count() == 0 and read_table(spark, base, "users").count() == 2
+    with pytest.raises(AnalysisException):
+        catalog.create_tables(spark, base)
 
 
 def test_views_scan_with_sql(spark, data_root):

@@ -3,6 +3,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import oracle
@@ -118,6 +119,7 @@ def test_relational_load_report(spark, data_root, tmp_path):
     assert users.groupBy("username").count().where("count > 1").count() == 0
     q = spark.read.parquet(f"{out}/quarantine")
     assert q.count() == sum(1 for r in rows if not r.accepted)
-    # Rerunning the same load replaces its output.
-    plans.relational_load(spark, d, out)
+    # A load never replaces an earlier one.
+    with pytest.raises(AnalysisException):
+        plans.relational_load(spark, d, out)
     assert spark.read.parquet(f"{out}/users").count() == len(accepted["users"])

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 import shutil
 
@@ -94,11 +95,11 @@ def test_activity_ingest(spark, data_root, tmp_path):
         from activity where json_valid(payload) and json_type(payload) = 'OBJECT'
           and lower(trim(type)) in ('view', 'like', 'comment', 'login', 'search')""")
     assert oracle.rows_of_spark(got) == want
-    q = spark.read.parquet(f"{out}/quarantine/batch_id=*")
+    q = spark.read.parquet(f"{out}/quarantine/batch_id=*/*")
     total = con.execute("select count(distinct event_id) from activity").fetchall()[0][0]
     assert q.count() + got.count() == total
     # Partitioned by day for pruning.
-    assert any(name.startswith("event_date=") for name in os.listdir(f"{out}/events/batch_id=0"))
+    assert any(name.startswith("event_date=") for name in glob.glob("*", root_dir=glob.glob(f"{out}/events/batch_id=0/*")[0]))
 
 
 def test_write_through_matches_batch_updates(spark, data_root, tmp_path):
@@ -112,7 +113,7 @@ def test_write_through_matches_batch_updates(spark, data_root, tmp_path):
         "post_id", "title", "description", "image_url", "slug", "is_published", "updated_at", "cw",
         F.timestamp_add("SECOND", F.lit(1800), F.col("cw")))
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(want)
-    cache = spark.read.parquet(str(tmp_path / "wt" / "cache" / "batch_id=*"))
+    cache = spark.read.parquet(str(tmp_path / "wt" / "cache" / "batch_id=*" / "*"))
     assert cache.where(~F.col("key").startswith("post:")).count() == 0
 
 
@@ -184,3 +185,13 @@ def test_payload_must_be_one_json_object(spark):
     ok = is_json_object("payload")
     got = {r[0]: (r[1], r[2]) for r in df.select("payload", ok, F.when(ok, string_field("payload", "q"))).collect()}
     assert got == rows
+
+
+def test_replayed_batch_counts_once_and_a_broken_one_not_at_all(spark, tmp_path):
+    from inkwell.streaming.sinks import read_changelog, write_batch
+    root = str(tmp_path / "log")
+    batch = spark.createDataFrame([(1,), (2,)], "x long")
+    write_batch(batch, root, 0)
+    write_batch(batch, root, 0)
+    os.remove(os.path.join(write_batch(batch, root, 1), "_SUCCESS"))
+    assert sorted(map(tuple, read_changelog(spark, root, "x long").collect())) == [(1, 0), (2, 0)]
