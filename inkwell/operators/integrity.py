@@ -104,19 +104,20 @@ def _earliest_order() -> list[Column]:
     return [F.col("created_at").isNull(), F.col("created_at")]
 
 
-def duplicate_losers(df: DataFrame, id_col: str, value_col: str) -> DataFrame:
+def duplicate_losers(df: DataFrame, id_col: str, value_col: str, collation: str = "UTF8_BINARY") -> DataFrame:
     """Ids of rows whose non-NULL ``value_col`` another row already holds.
 
     The holder is the earliest ``created_at`` (NULL last), then the lowest id.
+    ``collation`` says which values are equal.
     """
-    keyed = df.where(F.col(value_col).isNotNull())
+    keyed = df.where(F.col(value_col).isNotNull()).withColumn(value_col, F.collate(value_col, collation))
     winners = first_per_key(keyed, [value_col], _earliest_order() + [F.col(id_col)], [id_col])
     winners = winners.select(F.col(value_col).alias("_v"), F.col(id_col).alias("_winner"))
     joined = keyed.join(winners, keyed[value_col] == winners["_v"], "inner")
     return joined.where(F.col(id_col) != F.col("_winner")).select(id_col)
 
 
-def unique_labels(df: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
+def unique_labels(df: DataFrame, id_col: str, keys: Sequence[str], collation: str = "UTF8_BINARY") -> DataFrame:
     """``(id, reason)``: the first key (in order) a row loses on; NULL reason if none.
 
     A row rejected on one key does not compete on the next ones.
@@ -124,7 +125,7 @@ def unique_labels(df: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
     alive = df
     rejected = []
     for key in keys:
-        lost = duplicate_losers(alive, id_col, key).withColumn("reason", F.lit(f"duplicate:{key}"))
+        lost = duplicate_losers(alive, id_col, key, collation).withColumn("reason", F.lit(f"duplicate:{key}"))
         rejected.append(lost)
         alive = alive.join(lost.select(id_col), id_col, "left_anti")
     out = df.select(id_col)
@@ -138,11 +139,15 @@ def unique_labels(df: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
     return out
 
 
-def unique_check(users: DataFrame, posts: DataFrame) -> DataFrame:
-    """Reject users repeating a username or email, and posts repeating a slug."""
-    u = unique_labels(users, "user_id", ["username", "email"]).select(
+def unique_check(users: DataFrame, posts: DataFrame, collation: str = "UTF8_BINARY") -> DataFrame:
+    """Reject users repeating a username or email, and posts repeating a slug.
+
+    Values are compared exactly, or by a collation such as ``UNICODE_CI_AI``,
+    under which neither case nor accents matter.
+    """
+    u = unique_labels(users, "user_id", ["username", "email"], collation).select(
         F.lit("users").alias("table_name"), F.col("user_id").alias("row_id"), "reason")
-    p = unique_labels(posts, "post_id", ["slug"]).select(
+    p = unique_labels(posts, "post_id", ["slug"], collation).select(
         F.lit("posts").alias("table_name"), F.col("post_id").alias("row_id"), "reason")
     out = u.unionByName(p)
     return out.select("table_name", "row_id", F.col("reason").isNull().alias("accepted"), "reason")

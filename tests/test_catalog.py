@@ -8,6 +8,7 @@ from inkwell.operators.documents import user_documents
 from inkwell.functions import payloads
 from inkwell.sources import catalog, documents_io
 from inkwell.sources.tables import USER_DOCS, read_table
+from inkwell.sources.writers import read_clustered
 
 T = dt.datetime(2024, 2, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
 
@@ -87,6 +88,11 @@ def test_clustered_layout_keeps_rows_and_prunes(spark, data_root, tmp_path):
     plan = raw.where((F.col("_month") == "2024-03-01") & (F.col("post_id") == 5))._jdf \
         .queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_month" in plan and "EqualTo(post_id,5)" in plan
+    start, stop = (dt.datetime(2024, month, 10, tzinfo=dt.timezone.utc) for month in (3, 4))
+    some = read_clustered(spark, out, "created_at", start, stop)
+    within = original.where((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(stop)))
+    assert sorted(map(tuple, some.collect()), key=repr) == sorted(map(tuple, within.collect()), key=repr) and within.count()
+    assert "PartitionFilters: [isnotnull(_month" in some._jdf.queryExecution().executedPlan().toString()
 
 
 def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):

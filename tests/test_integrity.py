@@ -123,3 +123,13 @@ def test_relational_load_report(spark, data_root, tmp_path):
     with pytest.raises(AnalysisException):
         plans.relational_load(spark, d, out)
     assert spark.read.parquet(f"{out}/users").count() == len(accepted["users"])
+
+
+def test_uniqueness_follows_the_chosen_collation(spark):
+    """Made-up accounts whose names differ by case and accents."""
+    users = spark.createDataFrame([(1, "José", "a@x"), (2, "JOSE", "b@x"), (3, "jose ", "B@x"), (4, "ann", None)],
+                                  "user_id long, username string, email string").withColumn("created_at", F.lit(None).cast("timestamp"))
+    posts = spark.createDataFrame([], POSTS)
+    for collation, lost in (("UTF8_BINARY", {}), ("UNICODE_CI_AI", {2: "duplicate:username"})):
+        found = integ.unique_check(users, posts, collation).where("not accepted").collect()
+        assert {r.row_id: r.reason for r in found} == lost
