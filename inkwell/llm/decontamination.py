@@ -9,16 +9,15 @@ if enough words agree.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.session import materialize
 
-#: Word offsets that each seed hashes within its window.
-SEEDS = ((0, 1, 2, 4, 7, 8, 10), (0, 2, 3, 6, 7, 9, 11), (0, 1, 4, 5, 6, 9, 10))
 LEAST_WORDS = 5
 #: Benchmark seeds looked up in one pass over the documents; about 30 MB to broadcast.
 SEEDS_PER_PASS = 500_000
@@ -39,11 +38,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_overlap: flo
     items = benchmark.select("item_id", _words("text").alias("item_words")).where(
         F.size("item_words") >= LEAST_WORDS).distinct()
     items = materialize(items.withColumn("item_key", F.xxhash64("item_id", "item_words")), "decontamination")
-    span = max(map(max, SEEDS)) + 1
-    short = [r[0] for r in items.select(F.size("item_words")).where(F.size("item_words") < span).distinct().collect()]
-    # Items shorter than a seed's window are looked up by all their words.
-    seeds = [(s, None) for s in SEEDS] + [(tuple(range(n)), n) for n in sorted(short)]
-    looked_up = materialize(_seeded(items.select("item_key", "item_words"), "item_words", seeds, "item_place", True)
+    seeds = _seeds(least_overlap, window)
+    looked_up = materialize(_seeded(items.select("item_key", "item_words"), "item_words", seeds, "item_place", blocks=True)
                             .select("seed", "item_key", "item_place").distinct(), "decontamination")
     passes = max(1, -(-looked_up.count() // SEEDS_PER_PASS))
     read = docs.select("doc_id", _words("text").alias("doc_words"))
@@ -69,18 +65,37 @@ def _words(text: str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _seeded(rows: DataFrame, words: str, seeds: Sequence[tuple[tuple[int, ...], int | None]], place: str,
-            own_length: bool = False) -> DataFrame:
-    """One row per seed and position; with ``own_length`` short seeds only apply to texts of that length."""
+def _seeds(least_overlap: float, window: int) -> dict[tuple[int, ...], set[int]]:
+    """Word offsets to hash, so that every overlap that counts has a seed without a replaced word.
+
+    Items are cut into blocks of ``LEAST_WORDS``.  Of the whole blocks in an
+    overlap, one has no more than the average number of replaced words,
+    rounded down; the seeds leave out any so many words of a block.  Each
+    comes with the places in a block where items need it.
+    """
+    def replaced(width: int) -> int:
+        return width - next((k for k in range(width) if k / width >= least_overlap), width)
+
+    # In a longer item an overlap may start inside a block; a short window then holds no whole one.
+    whole = (window - LEAST_WORDS + 1) // LEAST_WORDS
+    most = max([replaced(n) // (n // LEAST_WORDS) for n in range(LEAST_WORDS, max(window, LEAST_WORDS) + 1)]
+               + [replaced(window) // whole if whole > 0 else 0])
+    seeds: dict[tuple[int, ...], set[int]] = {}
+    for kept in combinations(range(LEAST_WORDS), max(1, LEAST_WORDS - most)):
+        starts = {kept[0]} if whole > 0 else set(range(LEAST_WORDS))
+        seeds.setdefault(tuple(k - kept[0] for k in kept), set()).update(starts)
+    return seeds
+
+
+def _seeded(rows: DataFrame, words: str, seeds: Mapping[tuple[int, ...], set[int]], place: str, blocks: bool = False) -> DataFrame:
+    """One row per seed and position; with ``blocks``, only at the seed's places in each block."""
     rows = rows.withColumn(place, F.explode(F.sequence(F.lit(0), F.size(words) - 1)))
     hashes = []
-    for number, (offsets, length) in enumerate(seeds):
+    for number, (offsets, starts) in enumerate(seeds.items()):
         fits = F.col(place) + offsets[-1] < F.size(words)
-        if length is not None and own_length:
-            fits = F.size(words) == length
-        picked = [F.get(F.col(words), F.col(place) + k) for k in offsets]
-        hashes.append(F.when(fits & (F.col(place) == 0) if length is not None and own_length else fits,
-                             F.xxhash64(F.lit(number), *picked)))
+        if blocks:
+            fits &= (F.col(place) % LEAST_WORDS).isin(*starts)
+        hashes.append(F.when(fits, F.xxhash64(F.lit(number), *[F.get(F.col(words), F.col(place) + k) for k in offsets])))
     return rows.withColumn("seed", F.explode(F.array(*hashes))).where("seed is not null")
 
 
