@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``repeats``         exact repeated byte strings removed by a suffix sort
 * ``credentials``     secrets found by patterns and randomness tests
 * ``near_duplicates`` near-duplicate documents through MinHash
+* ``manifest``        Merkle digests of a dataset with a proof for every row
+* ``periodic``        runs of words that repeat with a fixed period
+* ``toxicity``        toxicity scores from a weighted grammar of clauses
 
 ``queries`` applies them to a folder of tables; ``text``, ``groups`` and
 ``graph`` are what they share.

@@ -13,6 +13,8 @@ from inkwell.llm.mixing import mix_amounts
 from inkwell.llm.near_duplicates import near_duplicate_groups
 from inkwell.llm.passages import repeated_passages
 from inkwell.llm.repeats import remove_repeats
+from inkwell.llm.toxicity import score
+from inkwell.llm.toxicity import train as train_toxicity
 from inkwell.llm.vectors import near_duplicate_vectors
 
 
@@ -67,3 +69,11 @@ def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in documents."""
     return find_licenses(_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from two thirds of the labels by their ids; the rest are held out."""
+    docs, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored = score(docs, train_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
