@@ -206,6 +206,21 @@ def decide_sessions(looked: DataFrame) -> DataFrame:
                          F.when(live, user).alias("user_id"))
 
 
+def drop_expired(commands: DataFrame, lateness: str) -> DataFrame:
+    """Session commands that may still matter to one that comes at most ``lateness`` behind the latest.
+
+    Before that moment, only the last write of a key can still govern a lookup,
+    and only while it lives; no write that is yet to come can govern an older
+    lookup.  Writes without a time to live stay.
+    """
+    now = commands.agg((F.max("ts") - F.expr(f"interval {lateness}")).alias("_now"))
+    commands = commands.crossJoin(F.broadcast(now))  # one row
+    settled = F.col("ts") < F.col("_now")
+    last = commands.where(settled & (F.col("op") == "set")).groupBy("key").agg(F.max("seq").alias("_last"))
+    kept = ~settled | ((F.col("seq") == F.col("_last")) & (F.col("op") == "set") & is_live_at(F.col("ts"), F.col("ttl_s"), F.col("_now")))
+    return commands.join(last, "key", "left").where(kept).select(*[c for c in commands.columns if c != "_now"])
+
+
 SESSION_VALIDITY_SQL = """
 WITH g AS (SELECT seq, ts, key FROM cache_ops WHERE op = 'get' AND starts_with(key, 'session:')),
 w AS (SELECT g.seq, g.key, g.ts AS get_ts, arg_max(struct_pack(ts := s.ts, ttl := s.ttl_s, v := s.value),

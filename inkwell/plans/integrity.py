@@ -9,6 +9,8 @@ from inkwell.operators import integrity as integ
 from inkwell.operators import threads
 from inkwell.session import scratch_path
 from inkwell.sources import Tables
+from inkwell.sources.tables import table_path
+from inkwell.sources.versions import new_version, publish
 
 
 def column_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +51,18 @@ def comment_thread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def relational_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the four raw tables and write accepted tables plus a quarantine.
 
-    Output folders under ``out_dir``: ``users``, ``posts``, ``likes``,
-    ``comments`` (accepted rows, typed), ``quarantine`` (rejected rows with
-    reasons and the raw row as JSON) and ``report``.  A load never replaces
-    or extends an earlier one: it fails if its folders exist.
+    Written are ``users``, ``posts``, ``likes`` and ``comments`` (accepted
+    rows, typed, as ``Tables`` reads them), ``quarantine`` (rejected rows with
+    reasons and the raw row as JSON) and ``report``.  A later load into the
+    same ``out_dir`` replaces an earlier one in a single step, once it is
+    complete; one that breaks off changes nothing.
     """
     t = Tables(spark, data_dir)
-    out_dir = out_dir or scratch_path(spark, "relational_load")
+    base = out_dir or scratch_path(spark, "relational_load")
+    out_dir = new_version(base)
     res = integ.relational_load(t.users, t.posts, t.likes, t.comments)
     for name in ("users", "posts", "likes", "comments"):
-        res[name].write.parquet(f"{out_dir}/{name}")
+        res[name].write.parquet(table_path(out_dir, name))
     # Write the report once; the quarantine is derived from the written copy.
     res["report"].write.parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
@@ -74,4 +78,5 @@ def relational_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     for r in raws[1:]:
         quarantine = quarantine.unionByName(r)
     quarantine.select("table_name", "row_id", "reasons", "raw_row").write.parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/report")
+    publish(spark, base, out_dir)
+    return report

@@ -10,12 +10,12 @@ NULL in a supplied column stays NULL.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.sources.tables import SCHEMAS, table_path
+from inkwell.sources.versions import current_version, new_version, publish
 
 RELATIONAL = ["users", "posts", "likes", "comments"]
 DEFAULTS = {"is_active": True, "is_published": True, "is_deleted": False}
@@ -29,11 +29,11 @@ def create_tables(spark: SparkSession, base_dir: str, names=RELATIONAL) -> None:
             table_path(base_dir, name))
 
 
-def reset_tables(spark: SparkSession, base_dir: str) -> str:
-    """Start over with empty tables in a new folder below ``base_dir``, and return it; stored rows stay as they are."""
-    path = f"{base_dir.rstrip('/')}/reset-{uuid.uuid4().hex}"
-    create_tables(spark, path)
-    return path
+def reset_tables(spark: SparkSession, base_dir: str) -> None:
+    """Empty all four tables in one step; the rows that they held stay on disk, but no reader sees them."""
+    empty = new_version(base_dir)
+    create_tables(spark, empty)
+    publish(spark, base_dir, empty)
 
 
 def with_defaults(rows: DataFrame, table: str, load_time: dt.datetime | None = None) -> DataFrame:
@@ -55,7 +55,8 @@ def with_defaults(rows: DataFrame, table: str, load_time: dt.datetime | None = N
 def bulk_insert(rows: DataFrame, base_dir: str, table: str,
                 load_time: dt.datetime | None = None) -> None:
     """Append partial rows to a table, filling defaults for absent columns."""
-    with_defaults(rows, table, load_time).write.mode("append").parquet(table_path(base_dir, table))
+    current = current_version(rows.sparkSession, base_dir)
+    with_defaults(rows, table, load_time).write.mode("append").parquet(table_path(current, table))
 
 
 def register_views(spark: SparkSession, base_dir: str) -> None:

@@ -13,6 +13,8 @@ from pyspark.sql.types import (
     StructType, TimestampType,
 )
 
+from inkwell.sources.versions import current_version
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -102,8 +104,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    """Read one table of ``base_dir``, in its published version if it has any, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(current_version(spark, base_dir), name))
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str,

@@ -27,6 +27,7 @@ from inkwell.sources.tables import read_stream, read_table
 from inkwell.streaming.sinks import (
     changelog_sink, latest_batch_of, latest_per_key, read_changelog, run_to_end, write_batch,
 )
+from inkwell.streaming.store import KeyedStore, latest_batches, latest_rows
 
 
 def _paths(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
@@ -92,26 +93,19 @@ def dedupe_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         F.col("created_at").isNull().alias("_late"), F.col("created_at"), F.col("like_id"))).alias("_b"))
     best = best.select("user_id", "post_id", F.col("_b.like_id").alias("like_id"),
                        F.col("_b.created_at").alias("created_at"))
-    run_to_end(_start(best, changelog_sink(table), ckpt))
-    log = read_changelog(spark, table,
-                         "user_id bigint, post_id bigint, like_id bigint, created_at timestamp")
-    return latest_per_key(log, ["user_id", "post_id"])
+    store = KeyedStore(spark, table, best.schema, ["user_id", "post_id"], latest_rows("user_id", "post_id"))
+    run_to_end(_start(best, store.add, ckpt))
+    return store.rows().drop("batch_id")
 
 
 def liked_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                max_files: int | None = None) -> DataFrame:
     """Liked-posts and post-likers sets; re-adding a member changes nothing."""
     table, ckpt = _paths(spark, "liked_sets_stream", out_dir)
-    likes = read_stream(spark, data_dir, "likes", max_files)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("user_id", "post_id").distinct(), table, batch_id)
-
-    q = (likes.select("user_id", "post_id").writeStream.foreachBatch(merge)
-         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    run_to_end(q)
-    pairs = read_changelog(spark, table, "user_id bigint, post_id bigint").drop("batch_id")
-    return keyed.liked_sets(pairs)
+    likes = read_stream(spark, data_dir, "likes", max_files).select("user_id", "post_id")
+    store = KeyedStore(spark, table, likes.schema, ["user_id", "post_id"], latest_rows("user_id", "post_id"))
+    run_to_end(_start(likes, lambda batch, batch_id: store.add(batch.distinct(), batch_id), ckpt, mode="append"))
+    return keyed.liked_sets(store.rows())
 
 
 def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -119,7 +113,8 @@ def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Top members per board; the latest score per member wins, even when lower.
 
     State holds the latest (seq, score) per member.  Each batch stores the
-    scores that it changed and ranks again only the boards they belong to.
+    scores that it changed and ranks again only the boards they belong to,
+    reading no others.
     """
     root = out_dir or scratch_path(spark, "leaderboard_stream")
     ckpt = f"{root}/checkpoint"
@@ -129,16 +124,15 @@ def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None,
               .agg(F.max_by(F.struct("seq", "score"), "seq").alias("_s"))
               .select("board", "member", "_s.score"))
 
+    scores = KeyedStore(spark, f"{root}/scores", latest.schema, ["board"], latest_rows("board", "member"))
+    tops = KeyedStore(spark, f"{root}/top", "board string, rank int, member string, score double", ["board"], latest_batches("board"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/scores", batch_id)
-        log = read_changelog(spark, f"{root}/scores", "board string, member string, score double")
-        touched = log.where(F.col("batch_id") == batch_id).select("board").distinct()
-        scores = latest_per_key(log.join(touched, "board", "left_semi"), ["board", "member"])
-        write_batch(keyed.top_of_boards(scores, start, stop), f"{root}/top", batch_id)
+        touched = scores.rows_of(scores.add(batch, batch_id))
+        tops.add(keyed.top_of_boards(scores.fold(touched).drop("batch_id"), start, stop), batch_id)
 
     run_to_end(_start(latest, merge, ckpt))
-    tops = read_changelog(spark, f"{root}/top", "board string, rank int, member string, score double")
-    return latest_batch_of(tops, ["board"])
+    return tops.rows().drop("batch_id")
 
 
 _RECENT_SCHEMA = "user_id long, position int, event_id long, type string, post_id long, ts timestamp"
@@ -181,25 +175,27 @@ def recent_activity(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return latest_batch_of(log, ["user_id"]).select("user_id", "position", "event_id", "type", "post_id", "ts")
 
 
-def session_validity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     max_files: int | None = None) -> DataFrame:
+def session_validity(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None,
+                     lateness: str = "1 day", merge_every: int = 8) -> DataFrame:
     """Decide each session lookup as commands arrive, in whatever order they do.
 
-    Session commands are stored under ``commands`` by key, and the stream
-    itself holds no state, so expired sessions take no memory.  Each batch
-    decides its own lookups and decides again those that one of its writes
-    now governs; a later decision replaces the earlier one.
+    Each batch decides its own lookups and decides again those that one of its
+    writes now governs; a later decision replaces the earlier one.  Session
+    commands are kept by key under ``commands``.  Every ``merge_every`` batches,
+    those that nothing on time can need any more are dropped: a command is on
+    time if it comes at most ``lateness`` behind the latest one.  A later lookup
+    is judged by what is left.
     """
     root = out_dir or scratch_path(spark, "session_validity_stream")
     ops = read_stream(spark, data_dir, "cache_ops", max_files)
     commands = ops.where(F.col("op").isin("set", "get") & F.col("key").startswith("session:")).select(
         "seq", "ts", "op", "key", "ttl_s", "value")
+    store = KeyedStore(spark, f"{root}/commands", commands.schema, ["key"],
+                       lambda log: keyed.drop_expired(log, lateness), merge_every=merge_every)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.repartition("key").sortWithinPartitions("key"), f"{root}/commands", batch_id)
-        log = read_changelog(spark, f"{root}/commands", commands.schema)
-        touched = log.where(F.col("batch_id") == batch_id).select("key").distinct()
-        looked = keyed.governed_lookups(log.join(touched, "key", "left_semi"), F.lit(True), ["batch_id"])
+        touched = store.rows_of(store.add(batch, batch_id))
+        looked = keyed.governed_lookups(touched, F.lit(True), ["batch_id"])
         new = looked.where((F.col("batch_id") == batch_id) | (F.col("_w.batch_id") == batch_id))
         write_batch(keyed.decide_sessions(new), f"{root}/table", batch_id)
 
@@ -292,26 +288,25 @@ def post_update_write_through(spark: SparkSession, data_dir: str, out_dir: str |
     changes = read_stream(spark, data_dir, "post_changes", max_files)
     written = StructType([*base.schema.fields, StructField("_last_change", TimestampType())])
 
+    # All changes of a post count, so merging keeps them and only joins their files.
+    log = KeyedStore(spark, f"{root}/changes", changes.schema, ["post_id"], lambda rows: rows)
+    posts = KeyedStore(spark, f"{root}/posts", written, ["post_id"], latest_rows("post_id"))
+    cache = KeyedStore(
+        spark, f"{root}/cache", "key string, post_id bigint, value string, written_at timestamp, expires_at timestamp",
+        ["post_id"], latest_rows("post_id"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/changes", batch_id)
-        log = read_changelog(spark, f"{root}/changes", changes.schema)
-        ids = log.where(F.col("batch_id") == batch_id).select("post_id").distinct()
-        _, touched = apply_partial_updates(
-            base.join(ids, "post_id", "left_semi"), log.join(ids, "post_id", "left_semi"), "post_id", POST_UPDATE_COLUMNS)
-        stored = spark.read.schema(written).parquet(write_batch(touched, f"{root}/posts", batch_id))
-        write_batch(stored.select(
+        ids = log.add(batch, batch_id).select("post_id").distinct()
+        _, touched = apply_partial_updates(base.join(ids, "post_id", "left_semi"), log.rows_of(ids), "post_id", POST_UPDATE_COLUMNS)
+        stored = posts.add(touched, batch_id)
+        cache.add(stored.select(
             F.concat(F.lit("post:"), F.col("post_id").cast("string")).alias("key"), "post_id",
             F.to_json(F.struct(F.col("post_id").alias("id"), "title")).alias("value"),
             F.col("_last_change").alias("written_at"),
-            seconds_after(F.col("_last_change"), 1800).alias("expires_at")), f"{root}/cache", batch_id)
+            seconds_after(F.col("_last_change"), 1800).alias("expires_at")), batch_id)
 
     run_to_end(_start(changes, write, f"{root}/checkpoint", mode="append"))
-    cache = latest_per_key(read_changelog(
-        spark, f"{root}/cache",
-        "key string, post_id bigint, value string, written_at timestamp, expires_at timestamp"),
-        ["post_id"])
-    current = latest_per_key(read_changelog(spark, f"{root}/posts", written), ["post_id"])
-    out = current.join(cache, "post_id", "inner")
+    out = posts.rows().join(cache.rows().drop("batch_id"), "post_id", "inner")
     return out.select("post_id", "title", "description", "image_url", "slug", "is_published",
                       "updated_at", F.col("written_at").alias("cache_written_at"),
                       F.col("expires_at").alias("cache_expires_at"))

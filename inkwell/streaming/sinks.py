@@ -18,11 +18,16 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 def write_batch(batch: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
     """Write one micro-batch to a new folder under ``root/batch_id=<id>`` and return that folder."""
-    path = f"{root.rstrip('/')}/batch_id={batch_id}/written={uuid.uuid4().hex}"
+    path = new_folder(f"{root.rstrip('/')}/batch_id={batch_id}")
     batch.write.parquet(path, partitionBy=list(partition_by) or None)
     return path
 
 
+def new_folder(parent: str) -> str:
+    """A folder below ``parent`` that no other write uses."""
+    return f"{parent}/written={uuid.uuid4().hex}"
+
+
 def changelog_sink(root: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch below ``root``."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -57,18 +62,29 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def completed_batches(spark: SparkSession, root: str) -> list[str]:
     """One completely written folder for each batch under ``root``: the latest, if a batch was replayed."""
+    return [path for name, path in completed_writes(spark, root).items() if name.startswith("batch_id=")]
+
+
+def completed_writes(spark: SparkSession, root: str) -> dict[str, str]:
+    """For each folder name under ``root``, its latest complete write."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    folders = []
-    for batch in fs.listStatus(hpath):
-        if batch.getPath().getName().startswith("batch_id="):
-            marks = [jvm.org.apache.hadoop.fs.Path(run.getPath(), "_SUCCESS") for run in fs.listStatus(batch.getPath())]
-            done = [(fs.getFileStatus(m).getModificationTime(), m.getParent().toString()) for m in marks if fs.exists(m)]
-            folders += [max(done)[1]] if done else []
-    return folders
+    fs, found = _file_system(spark, root), {}
+    for part in list_folders(spark, root):
+        marks = [jvm.org.apache.hadoop.fs.Path(run, "_SUCCESS") for run in list_folders(spark, part)]
+        done = [(fs.getFileStatus(m).getModificationTime(), m.getParent().toString()) for m in marks if fs.exists(m)]
+        if done:
+            found[part.rpartition("/")[2]] = max(done)[1]
+    return found
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly below ``path``; none if it does not exist."""
+    fs, at = _file_system(spark, path), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return [f.getPath().toString() for f in fs.listStatus(at) if f.isDirectory()] if fs.exists(at) else []
+
+
+def _file_system(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def latest_batch_of(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from inkwell.operators.documents import user_documents
 from inkwell.functions import payloads
 from inkwell.sources import catalog, documents_io
 from inkwell.sources.tables import USER_DOCS, read_table
+from inkwell.sources.versions import current_version, new_version, publish
 from inkwell.sources.writers import read_clustered
 
 T = dt.datetime(2024, 2, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
@@ -28,12 +29,32 @@ def test_create_insert_defaults_and_reset(spark, tmp_path):
     comments = spark.createDataFrame([(1, 1, 1, "c")], "comment_id long, user_id long, post_id long, content string")
     catalog.bulk_insert(comments, base, "comments", load_time=T)
     assert read_table(spark, base, "comments").first().is_deleted is False
-    fresh = catalog.reset_tables(spark, base)
-    assert read_table(spark, fresh, "users").count() == 0 and read_table(spark, base, "users").count() == 2
+    before = read_table(spark, base, "users")
+    catalog.reset_tables(spark, base)
+    assert read_table(spark, base, "users").count() == 0 == read_table(spark, base, "comments").count()
+    assert before.count() == 2  # whoever reads the old tables may finish
+    catalog.bulk_insert(rows.limit(1), base, "users", load_time=T)
+    assert read_table(spark, base, "users").count() == 1
     with pytest.raises(AnalysisException):
         catalog.create_tables(spark, base)
 
 
+def test_a_version_is_seen_only_once_it_is_published(spark, tmp_path):
+    base = str(tmp_path / "db")
+    catalog.create_tables(spark, base)
+    rows = spark.createDataFrame([(1, "ann")], "user_id long, username string")
+    for number in (1, 2):
+        version = new_version(base)
+        catalog.create_tables(spark, version)
+        catalog.bulk_insert(rows.withColumn("user_id", F.lit(number)), version, "users", load_time=T)
+        assert read_table(spark, base, "users").where(F.col("user_id") == number).isEmpty()  # a load that broke off would stay so
+        publish(spark, base, version)
+        assert [r.user_id for r in read_table(spark, base, "users").collect()] == [number]
+    assert current_version(spark, base) == version
+    with pytest.raises(ValueError):
+        publish(spark, base, str(tmp_path / "elsewhere"))
+
+
 def test_views_scan_with_sql(spark, data_root):
     import os
     d = os.path.join(data_root, "sf0.001")

@@ -3,13 +3,13 @@ import os
 
 import duckdb
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import oracle
 from inkwell.operators import integrity as integ
 from inkwell.plans import integrity as plans
 from inkwell.sources import Tables
+from inkwell.sources.versions import current_version
 from inkwell.sources.tables import COMMENTS, POSTS, USERS
 
 CASES = [("column_check", integ.COLUMN_CHECK_SQL), ("foreign_key_check", integ.FOREIGN_KEY_CHECK_SQL),
@@ -103,10 +103,8 @@ def test_relational_load_report(spark, data_root, tmp_path):
     assert all(r.accepted == (len(r.reasons) == 0) for r in rows)
     accepted = {t: {i for (tn, i), r in zip(keys, rows) if tn == t and r.accepted}
                 for t in ("users", "posts", "likes", "comments")}
-    users = spark.read.parquet(f"{out}/users")
-    posts = spark.read.parquet(f"{out}/posts")
-    likes = spark.read.parquet(f"{out}/likes")
-    comments = spark.read.parquet(f"{out}/comments")
+    loaded = Tables(spark, out)
+    users, posts, likes, comments = loaded.users, loaded.posts, loaded.likes, loaded.comments
     assert {r[0] for r in users.select("user_id").collect()} == accepted["users"]
     # No accepted row points at a rejected or missing one.
     assert posts.join(users, "user_id", "left_anti").count() == 0
@@ -117,12 +115,13 @@ def test_relational_load_report(spark, data_root, tmp_path):
         comments.select(F.col("comment_id").alias("parent_comment_id")), "parent_comment_id", "left_anti")
     assert parents.count() == 0
     assert users.groupBy("username").count().where("count > 1").count() == 0
-    q = spark.read.parquet(f"{out}/quarantine")
+    q = spark.read.parquet(f"{current_version(spark, out)}/quarantine")
     assert q.count() == sum(1 for r in rows if not r.accepted)
-    # A load never replaces an earlier one.
-    with pytest.raises(AnalysisException):
-        plans.relational_load(spark, d, out)
-    assert spark.read.parquet(f"{out}/users").count() == len(accepted["users"])
+    # A second load replaces the first for every reader, and overwrites none of its files.
+    small = os.path.join(data_root, "sf0.001")
+    second = {r.row_id for r in plans.relational_load(spark, small, out).where("accepted and table_name = 'users'").collect()}
+    assert {r.user_id for r in Tables(spark, out).users.collect()} == second != accepted["users"]
+    assert {r.user_id for r in users.collect()} == accepted["users"]
 
 
 def test_uniqueness_follows_the_chosen_collation(spark):

@@ -2,6 +2,7 @@ import datetime as dt
 import glob
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -113,7 +114,7 @@ def test_write_through_matches_batch_updates(spark, data_root, tmp_path):
         "post_id", "title", "description", "image_url", "slug", "is_published", "updated_at", "cw",
         F.timestamp_add("SECOND", F.lit(1800), F.col("cw")))
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(want)
-    cache = spark.read.parquet(str(tmp_path / "wt" / "cache" / "batch_id=*" / "*"))
+    cache = spark.read.parquet(str(tmp_path / "wt" / "cache" / "batch-*" / "*"))
     assert cache.where(~F.col("key").startswith("post:")).count() == 0
 
 
@@ -195,3 +196,58 @@ def test_replayed_batch_counts_once_and_a_broken_one_not_at_all(spark, tmp_path)
     write_batch(batch, root, 0)
     os.remove(os.path.join(write_batch(batch, root, 1), "_SUCCESS"))
     assert sorted(map(tuple, read_changelog(spark, root, "x long").collect())) == [(1, 0), (2, 0)]
+
+
+def _copy_in_parts(spark, rows, schema, folder, parts):
+    """Write rows, in order, as that many files to be read one per batch."""
+    step = -(-len(rows) // parts)
+    for k in range(parts):
+        spark.createDataFrame(rows[k * step:(k + 1) * step], schema).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.02)  # files are taken by age
+
+
+def test_expired_sessions_leave_the_store(spark, tmp_path):
+    """Made-up session commands, one file an hour; sessions live half an hour, one forever."""
+    start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for hour in range(12):
+        at, token = start + dt.timedelta(hours=hour), f"session:{hour}"
+        rows += [(4 * hour, at, "set", token, '{"userId":%d}' % hour, None if hour == 0 else 1800),
+                 (4 * hour + 1, at + dt.timedelta(minutes=10), "get", token, None, None),
+                 (4 * hour + 2, at + dt.timedelta(minutes=50), "get", token, None, None),
+                 (4 * hour + 3, at + dt.timedelta(minutes=51), "get", "session:0", None, None)]
+    _copy_in_parts(spark, rows, "seq bigint, ts timestamp, op string, key string, value string, ttl_s bigint",
+                   str(tmp_path / "cache_ops.parquet"), 12)
+    out = str(tmp_path / "out")
+    got = jobs.session_validity(spark, str(tmp_path), out, max_files=1, lateness="2 hours", merge_every=3)
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(kplans.session_validity(spark, str(tmp_path)))
+    merged = spark.read.parquet(*glob.glob(f"{out}/commands/merged-8/*"))
+    assert {r.key for r in merged.collect()} == {"session:0", "session:7", "session:8"}
+    assert spark.read.parquet(*glob.glob(f"{out}/commands/merged-2/*")).where("key = 'session:1'").count()
+
+
+def test_store_reads_only_touched_buckets_and_merges_safely(spark, tmp_path):
+    from inkwell.streaming.store import KeyedStore, latest_rows
+
+    def batch(number):
+        return spark.range(20).selectExpr("id % 10 as id", f"{number} as value").distinct()
+
+    store = KeyedStore(spark, str(tmp_path / "store"), "id long, value int", ["id"], latest_rows("id"), merge_every=3)
+    for number in range(3):
+        store.add(batch(number), number)
+    store.add(batch(77).where("id < 5"), 3)
+    store.add(batch(3).where("id < 5"), 3)  # the replay of a batch that had failed after writing
+    assert {(r.id, r.value) for r in store.rows().collect()} == {(k, 3 if k < 5 else 2) for k in range(10)}
+    assert {p.rpartition("/")[2] for p in glob.glob(f"{store.root}/merged-*")} == {"merged-2"}
+    one = store.rows_of(batch(0).where("id = 4"))
+    assert {(r.id, r.value) for r in one.collect()} == {(4, 2), (4, 3)}
+    assert len({f.split("bucket=")[1].split("/")[0] for f in one.inputFiles()}) == 1 and len(one.inputFiles()) == 2
+    # A merge that broke off leaves the batches in place, and what was merged is listed as replaced.
+    broken = store._write(batch(9), "merged-3")
+    os.remove(os.path.join(broken.replace("file:", ""), "_SUCCESS"))
+    assert store.rows().where("value = 9").count() == 0
+    replaced = {path.split("/")[-2] for path in store.replaced_folders()}
+    assert {"batch-0", "batch-1", "batch-2", "merged-3"} <= replaced and "merged-2" not in replaced
+    for number in range(4, 8):
+        store.add(batch(number).where("id = 0"), number)
+    assert {(r.id, r.value) for r in store.rows().collect()} == {(k, 7 if k == 0 else 3 if k < 5 else 2) for k in range(10)}
