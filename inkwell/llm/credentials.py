@@ -123,11 +123,15 @@ def find(text: str) -> tuple[list[Span], list[tuple[int, int, int, float]]]:
     base = [(m.start(), m.end(), 0) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     base += [(m.start(), m.end(), 1) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     base += [(m.start(), m.end(), 2) for m in _HEX.finditer(text) if len(m[0]) >= 16]
-    tokens = []
+    base.sort(key=lambda x: (x[0], x[2]))
+    tokens, passed, covered = [], 0, 0
     for m in _TOKEN.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b, _ in base):
+        while passed < len(base) and base[passed][0] < m.end():
+            covered = max(covered, base[passed][1])
+            passed += 1
+        if covered <= m.start():
             tokens.append((m.start(), m.end(), *randomness(m[0])))
-    return sorted(base, key=lambda x: (x[0], x[2])), tokens
+    return base, tokens
 
 
 def randomness(token: str) -> tuple[int, float]:
