@@ -16,6 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkwell.llm.columns import unused
 from inkwell.session import materialize
 
 LEAST_WORDS = 5
@@ -55,8 +56,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_overlap: flo
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark passage was found, with all their columns."""
-    found = find_contamination(docs, benchmark).select(F.struct("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.struct("doc_id") == F.col("_found"), "left_anti")
+    key, = unused(docs, "found")
+    found = find_contamination(docs, benchmark).select(F.struct("doc_id").alias(key)).distinct()
+    return docs.join(found, F.struct("doc_id") == F.col(key), "left_anti")
 
 
 def _words(text: str) -> Column:

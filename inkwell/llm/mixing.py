@@ -5,7 +5,8 @@ fixed number of passes over its own words.  Within a source the documents'
 expected copies are added up in order of size; a document is emitted once for
 each whole number that the running total, shifted by one random offset,
 crosses.  So each source comes out near its target, long and short documents
-alike, and a rerun gives the same mix.
+alike, and a rerun gives the same mix.  A source of few or very uneven
+documents may still miss it, so of some offsets drawn the best one is taken.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.ranking import positions
+from inkwell.llm.columns import unused
 from inkwell.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Random offsets drawn; each source takes the one that brings it nearest its target.
+OFFSETS = 32
 
 
 def cyclic_weights(sources: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -70,9 +74,18 @@ def mix_amounts(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3), most_passes
     aims = aims.select(F.col("source").alias("_source"), "source_size", "target")
     placed = placed.join(aims, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.lit(random.Random(seed).random())
-    copies = F.floor(F.col("_place") * rate + offset) - F.floor((F.col("_place") - 1) * rate + offset)
-    return placed.withColumn("copies", copies).select(
+
+    def copies(offset: Column) -> Column:
+        return F.floor(F.col("_place") * rate + offset) - F.floor((F.col("_place") - 1) * rate + offset)
+
+    drawn = random.Random(seed)
+    offsets = [F.lit(drawn.random()) for _ in range(OFFSETS)]
+    tried = placed.groupBy("source").agg(F.array(*[F.struct(
+        F.abs(F.sum(F.col("size") * copies(offset)) - F.first("target")).alias("error"), offset.alias("offset"))
+        for offset in offsets]).alias("tried"))
+    best = tried.select(F.col("source").alias("_source"), F.array_min("tried").getField("offset").alias("_offset"))
+    placed = placed.join(best, F.col("source").eqNullSafe(F.col("_source")))
+    return placed.withColumn("copies", copies(F.col("_offset"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
         "source", "copies", "text_key")
 
@@ -86,7 +99,8 @@ def mix_documents(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3), most_pass
     keys = ["doc_id", "source", "text_key"]
     amounts = mix_amounts(docs, cycle, most_passes, seed).where("copies > 0").groupBy(*keys).agg(
         F.sum("copies").alias("copies"))
-    amounts = amounts.select(F.struct(*keys).alias("_key"), F.col("copies").alias("_copies"))
-    keyed = docs.withColumn("_key", F.struct("doc_id", "source", F.xxhash64("text").alias("text_key")))
-    distinct = keyed.join(amounts, "_key").dropDuplicates(["_key"])
-    return distinct.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))).select(*docs.columns)
+    key, copies, copy = unused(docs, "key", "copies", "copy")
+    amounts = amounts.select(F.struct(*keys).alias(key), F.col("copies").alias(copies))
+    keyed = docs.withColumn(key, F.struct("doc_id", "source", F.xxhash64("text").alias("text_key")))
+    distinct = keyed.join(amounts, key).dropDuplicates([key])
+    return distinct.withColumn(copy, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(copies)))).select(*docs.columns)

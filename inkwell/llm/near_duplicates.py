@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.llm import text as tx
+from inkwell.llm.columns import unused
 from inkwell.llm.graph import connected_components
 from inkwell.llm.groups import BLOCK_KEYS, Forest, column, map_groups, paired_blocks, pairs
 from inkwell.session import materialize
@@ -76,12 +77,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Keep one row of each group of near-duplicate documents, with all its columns.
 
-    The document with the group's smallest doc_id stays; of rows that repeat
-    this doc_id, one stays.  Rows with a NULL doc_id all stay.
+    The document with the group's smallest doc_id stays.  Rows that share a
+    doc_id but not their text are documents of their own; of equal ones, one
+    stays.  Rows with a NULL doc_id all stay.
     """
-    kept = near_duplicate_groups(docs, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+    key, = unused(docs, "row_key")
+    named = docs.where("doc_id is not null").withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(named.select(F.col(key).alias("doc_id"), "text"), percent).select(
+        F.col("doc_id").alias(key), "component_id").distinct()
+    first = groups.join(named.select("doc_id", key), key).groupBy("component_id").agg(F.min(F.struct("doc_id", key)).alias("first"))
+    kept = first.select(f"first.{key}")
+    return named.join(kept, key, "left_semi").dropDuplicates(["doc_id", key]).select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def _shingle_sets(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
