@@ -4,17 +4,16 @@ Phrases are Java regular expressions matched anywhere in a title, ignoring
 case with Unicode folding.  Testing every phrase against every title is
 quadratic, so matching first looks up short literals:
 
-1. From each phrase, take the literal runs it certainly requires (ASCII
-   letters and digits outside quantified atoms, groups, classes and
-   alternations): their trigrams, or the whole run where it is shorter.
+1. From each alternative of a phrase, take the literal runs it certainly
+   requires (ASCII letters and digits outside quantified atoms, groups and
+   classes): their trigrams, or the whole run where it is shorter.
 2. Index titles by their ASCII substrings of one to three characters after
-   case folding; counting them is combined map-side, since fewer than
-   37**3 distinct ones exist.
-3. Join each phrase with the titles holding its rarest literal, then confirm
-   with the real regular expression.
+   case folding, as far as some phrase has them.
+3. Join each alternative with the titles holding its rarest literal, then
+   confirm with the real regular expression.
 
-Only phrases that require no literal at all (such as ``.*`` or ``a|b``) are
-tested against every title, block by block.
+Only phrases with an alternative that requires no literal (such as ``.*`` or
+``a|``) are tested against every title, block by block.
 """
 
 from __future__ import annotations
@@ -24,14 +23,16 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.expressions import event_type, is_true, strip_ws
 from inkwell.functions.ranking import carry_last
+from inkwell.session import materialize
 
 # Characters outside ASCII whose simple case mapping is an ASCII letter
 # (dotted capital I, dotless small i, long s, Kelvin sign), and their letters.
 FOLD_TO_ASCII_FROM = "İıſK"
 FOLD_TO_ASCII_TO = "iisk"
 
-# A phrase with any of these has structure the literal extractor does not read.
-UNINDEXED = r"[|()\[\]\\{}]"
+# A phrase that still has any of these once simple groups are gone has structure the literal extractor does not read.
+UNINDEXED = r"[()\[\]\\{}]"
+NESTED_GROUPS = 3
 
 
 def fold(c: Column) -> Column:
@@ -54,24 +55,37 @@ def is_valid_pattern(phrase: Column) -> Column:
 
 def _title_grams(text: Column) -> Column:
     """All distinct substrings of one to three characters that are ASCII letters or digits."""
-    places = F.sequence(F.lit(1), F.length(text))
-    grams = F.flatten(F.transform(places, lambda i: F.array(*[F.substring(text, i, n) for n in (1, 2, 3)])))
-    return F.when(F.length(text) > 0, F.array_distinct(F.filter(grams, lambda g: g.rlike("^[a-z0-9]+$")))).otherwise(
-        F.array().cast("array<string>"))
+    return F.array_distinct(F.flatten(F.array(*[
+        F.regexp_extract_all(text, F.lit(f"(?=([a-z0-9]{{{size}}}))"), F.lit(1)) for size in (1, 2, 3)])))
 
 
 def phrase_grams(phrase: Column, literal: bool = False) -> Column:
-    """Literals of one to three characters that every match of the phrase must contain (empty when none are certain)."""
-    folded = fold(phrase)
-    # Drop each quantified atom with its quantifier, then split on what is left.
-    required = folded if literal else F.regexp_replace(folded, r".[?*+]", " ")
-    runs = F.filter(F.split(required, r"[^a-z0-9]+"), lambda r: F.length(r) > 0)
-    grams = F.flatten(F.transform(runs, lambda r: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(r) - 2, F.lit(1))), lambda i: F.substring(r, i, 3))))
+    """For each alternative of the phrase, literals of one to three characters that its matches must contain.
+
+    Every match contains all literals of one alternative.  The list is empty
+    when some alternative has no certain literal.  Groups, classes and escaped
+    signs count as unknown text, so of ``(foo|bar)baz`` the literal is baz.
+    """
+    plain = fold(phrase)
     if literal:
-        return F.array_distinct(grams)
-    return F.when(phrase.rlike(UNINDEXED), F.array().cast("array<string>")).otherwise(
-        F.array_distinct(grams))
+        alternatives = F.array(plain)
+    else:
+        # A '?' after the bracket sets flags or looks around, unless a ':' follows.
+        group = r"\((?:\?:|(?!\?))([^()\[\]\\]*)\)"
+        plain = F.regexp_replace(plain, f"^{group}$", "$1")
+        for unknown in (r"\\[^a-z0-9]", r"\[[^\[\]\\]+\]", *[group] * NESTED_GROUPS):
+            plain = F.regexp_replace(plain, unknown, " ")
+        # Drop each quantified atom with its quantifier, then split on what is left.
+        alternatives = F.when(plain.rlike(UNINDEXED), F.array(F.lit(""))).otherwise(
+            F.split(F.regexp_replace(plain, r".[?*+]", " "), r"\|"))
+
+    def grams(text: Column) -> Column:
+        runs = F.filter(F.split(text, r"[^a-z0-9]+"), lambda r: F.length(r) > 0)
+        return F.array_distinct(F.flatten(F.transform(runs, lambda r: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(r) - 2, F.lit(1))), lambda i: F.substring(r, i, 3)))))
+
+    found = F.transform(alternatives, grams)
+    return F.when(F.forall(found, lambda g: F.size(g) > 0), found).otherwise(F.array().cast("array<array<string>>"))
 
 
 def match_titles(phrases: DataFrame, docs: DataFrame, literal: bool = False) -> DataFrame:
@@ -82,19 +96,19 @@ def match_titles(phrases: DataFrame, docs: DataFrame, literal: bool = False) ->
     """
     p = phrases.select("phrase", phrase_grams(F.col("phrase"), literal).alias("_grams"))
     titles = docs.select("id", "title").where(F.col("title").isNotNull())
-    title_grams = titles.select(
-        "id", "title", F.explode(_title_grams(fold(F.col("title")))).alias("gram"))
+    pg = p.select("phrase", F.posexplode("_grams").alias("_alternative", "_all")).select(
+        "phrase", "_alternative", F.explode("_all").alias("gram"))
+    # Literals are up to three of [a-z0-9], so there are fewer than 37**3 = 50,653
+    # distinct ones: a proven bound that makes this filter safe to broadcast.
+    # Only title literals that some phrase has are kept, without the titles.
+    title_grams = materialize(titles.select("id", F.explode(_title_grams(fold(F.col("title")))).alias("gram")).join(
+        F.broadcast(pg.select("gram").distinct()), "gram", "left_semi"), "title-search")
     gram_freq = title_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
-    pg = p.select("phrase", F.explode("_grams").alias("gram"))
     pg = pg.join(gram_freq, "gram", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
-    rarest = pg.groupBy("phrase").agg(F.min_by("gram", F.struct("_n", "gram")).alias("gram"))
-    # Literals are up to three of [a-z0-9], so fewer than 37**3 = 50,653 distinct
-    # ones can be chosen: a proven bound that makes this filter safe to broadcast.
-    # Only title literals some phrase needs are shuffled into the join.
-    chosen = rarest.select("gram").distinct()
-    needed = title_grams.join(F.broadcast(chosen), "gram", "left_semi")
+    rarest = pg.groupBy("phrase", "_alternative").agg(F.min_by("gram", F.struct("_n", "gram")).alias("gram"))
     matches = F.regexp_like(F.col("title"), regex_of(F.col("phrase"), literal))
-    confirmed = rarest.join(needed, "gram").where(matches).select("phrase", "id", "title")
+    candidates = rarest.join(title_grams, "gram").select("phrase", "id").distinct()
+    confirmed = candidates.join(titles, "id").where(matches).select("phrase", "id", "title")
 
     # Phrases without a literal meet every title, one block of titles at a time.
     blocks = int(phrases.sparkSession.conf.get("spark.sql.shuffle.partitions"))

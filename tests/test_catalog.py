@@ -9,7 +9,7 @@ from inkwell.functions import payloads
 from inkwell.sources import catalog, documents_io
 from inkwell.sources.tables import USER_DOCS, read_table
 from inkwell.sources.versions import current_version, new_version, publish
-from inkwell.sources.writers import read_clustered
+from inkwell.sources.writers import read_clustered, read_indexed
 
 T = dt.datetime(2024, 2, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
 
@@ -116,6 +116,25 @@ def test_clustered_layout_keeps_rows_and_prunes(spark, data_root, tmp_path):
     assert "PartitionFilters: [isnotnull(_month" in some._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lookups_open_only_files_that_hold_their_rows(spark, data_root, tmp_path):
+    import os
+    from inkwell.plans import exports
+    out = str(tmp_path / "clustered")
+    exports.clustered_layout(spark, os.path.join(data_root, "sf0.01"), out)
+    table = spark.read.parquet(out).select("*", F.input_file_name().alias("file")).toPandas()
+    for column in ("post_id", "user_id", "parent_comment_id"):
+        for value in table[column].dropna().value_counts().index[[0, 5, 100]]:
+            expected = table[table[column] == value]
+            found = read_indexed(spark, out, column, int(value))
+            assert {r.comment_id for r in found.collect()} == set(expected.comment_id)
+            assert len(found.inputFiles()) == expected.file.nunique()
+        assert expected.file.nunique() < table.file.nunique()
+    assert read_indexed(spark, out, "user_id", -5).count() == 0
+    start, stop = (dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc) for month in (3, 4))
+    march = read_clustered(spark, out, "created_at", start, stop).select(F.input_file_name()).distinct().collect()
+    assert march and all("_month=2024-03-01" in r[0] for r in march)
+
+
 def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
     import os
     from inkwell.__main__ import main

@@ -1,4 +1,5 @@
 import os
+import random
 from collections import defaultdict
 
 import duckdb
@@ -120,6 +121,22 @@ def test_short_and_literal_free_phrases(spark):
     assert got == {tuple(r) for r in want.select("phrase", "id").collect()}
 
 
+def test_alternatives_are_looked_up_by_their_literals(spark):
+    """Made-up phrases with groups: what is looked up, and equal results to testing all pairs."""
+    rng = random.Random(1)
+    parts = ["(?x)", "(?i)", "(?=", "#", "\\Q", "\\x41", "foo", "bar", "x", "(", "(?:", ")", ")?", "|", "[ab]", "\\.", "*", "?", "baz", "é", "{0}"]
+    looked_up = {"(foo|bar)baz": [["baz"]], "foo|bar": [["foo"], ["bar"]], "(?:foo|x)": [["foo"], ["x"]], "(foo|bar)?baz|x": [["baz"], ["x"]],
+                 "foo|": [], "(?i)": [], "(?=x)foo": [], "\\x41": []}
+    phrases = sorted({"".join(rng.choices(parts, k=rng.randrange(1, 8))) for _ in range(1200)} | set(looked_up))
+    p = spark.createDataFrame([(x,) for x in phrases], "phrase string").where(search.is_valid_pattern(F.col("phrase"))).persist()
+    grams = {r.phrase: r.grams for r in p.select("phrase", search.phrase_grams(F.col("phrase")).alias("grams")).collect()}
+    assert {x: grams[x] for x in looked_up} == looked_up
+    titles = ["".join(rng.choices(["foo", "bar", "x", "baz", ".", " ", "A", "É"], k=rng.randrange(1, 6))) for _ in range(60)]
+    d = spark.createDataFrame(list(enumerate(titles)), "id bigint, title string")
+    want = p.crossJoin(d).where(F.regexp_like(F.col("title"), search.regex_of(F.col("phrase"))))
+    assert {(r.phrase, r.id) for r in search.match_titles(p, d).collect()} == {(r.phrase, r.id) for r in want.collect()}
+
+
 def test_literal_phrases_stand_for_themselves(spark):
     """Made-up titles and phrases full of pattern characters."""
     titles = ["C++ tips", "c tips", "(Draft) one", "draft", r"a\Eb", "a.b", "axb", "", "50% [new]"]
