@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inkwell.operators import related
 from inkwell.operators import relational as rel
 from inkwell.sources import Tables
 
@@ -47,6 +48,11 @@ def trending_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.trending_recent(t.posts, t.users, t.likes, t.comments)
 
 
+def related_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return related.related_posts(t.posts, t.likes)
+
+
 def has_liked(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return rel.has_liked(t.activity, t.likes)
