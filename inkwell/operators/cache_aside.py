@@ -25,10 +25,13 @@ summaries are as-of counts, taken with a balanced running sum.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.expressions import seconds_after
+from inkwell.functions.payloads import encode
 from inkwell.functions.ranking import carry_last, first_per_key, running_max, running_sum
 from inkwell.operators.keyed import POST_KEY
 from inkwell.session import materialize
@@ -53,12 +56,12 @@ def _governed_gets(cache_ops: DataFrame, posts: DataFrame) -> DataFrame:
     return gets.withColumn("_set_live", set_live).transform(materialize)
 
 
-def _successors(chain: DataFrame) -> DataFrame:
-    """``(seq, _next)``: the first record of the same segment at least 30 minutes later."""
+def _successors(chain: DataFrame, ttl: int | str = REBUILD_TTL_S) -> DataFrame:
+    """``(seq, _next)``: the first record of the same segment at least ``ttl`` seconds later (a number or a column)."""
     keys = ["key", "segment"]
     latest = running_max(chain, keys, [F.col("seq").asc()], F.col("ts"), "_latest")
     gets = latest.where(F.col("ts") == F.col("_latest")).select(*keys, F.col("ts").alias("_t"), F.lit(1).alias("_kind"), "seq")
-    probes = chain.select(*keys, seconds_after(F.col("ts"), REBUILD_TTL_S).alias("_t"),
+    probes = chain.select(*keys, seconds_after(F.col("ts"), ttl).alias("_t"),
                           F.lit(0).alias("_kind"), "seq")
     # Walking backwards in time, the last lookup seen before a probe is the
     # earliest one at or after the probe's time.
@@ -148,6 +151,76 @@ def snapshot_refresh(cache_ops: DataFrame, posts: DataFrame, likes: DataFrame) -
     return {"served": served, "rebuilt": rebuilt}
 
 
+def governing_writes(cache_ops: DataFrame, served: DataFrame) -> DataFrame:
+    """The write that governs each post key after the log's last lookup, as a ``set`` row of the log.
+
+    Replaying later commands behind these rows serves them as a replay of the
+    whole log does, so the earlier commands need not be read again.
+    """
+    columns = ["seq", "ts", "op", "key", "value", "ttl_s"]
+    logged = cache_ops.where((F.col("op") == "set") & F.col("key").rlike(POST_KEY)).select(*columns)
+    rebuilt = served.where(F.col("source") == "rebuilt").select(
+        "seq", seconds_after("expires_at", -REBUILD_TTL_S).alias("ts"), F.lit("set").alias("op"), "key",
+        encode(F.struct(F.col("post_id").alias("id"), "title", "likes")).alias("value"),
+        F.lit(REBUILD_TTL_S).cast("bigint").alias("ttl_s"))
+    last = logged.unionByName(rebuilt).groupBy("key").agg(F.max_by(F.struct(*[c for c in columns if c != "key"]), "seq").alias("_w"))
+    return last.select("key", "_w.*")
+
+
+def cache_lifetimes(cache_ops: DataFrame, post_changes: DataFrame, likes: DataFrame,
+                    lifetimes: Sequence[int] = (900, 1800, 3600)) -> DataFrame:
+    """What each lifetime of cached post summaries, in seconds, would have given: lookups, hits and outdated hits.
+
+    The log is replayed once for each lifetime, starting with an empty cache: a
+    ``set`` writes the entry, a lookup hits an entry younger than the lifetime
+    and otherwise writes it anew.  A hit is outdated if the post was changed or
+    liked after the entry was written and not after the lookup.
+    """
+    ops = cache_ops.where(F.col("op").isin("set", "get") & F.col("key").rlike(POST_KEY)).select("seq", "ts", "op", "key")
+    choices = F.array(*[F.lit(s).cast("bigint") for s in lifetimes])
+    # Each lifetime gets its own copy of the log, numbered apart.
+    runs = ops.select("*", F.posexplode(choices).alias("_run", "lifetime_s")).withColumn("seq", F.col("seq") * len(lifetimes) + F.col("_run"))
+    runs = carry_last(runs, ["key", "lifetime_s"], [F.col("seq").asc()], F.when(F.col("op") == "set", F.col("seq")), "segment", include_current=True)
+    runs = runs.withColumn("segment", F.coalesce("segment", -1 - F.col("_run"))).drop("_run").transform(materialize)
+    # The first command after each set, or that set itself, writes; so does whatever comes a lifetime after a write.
+    starts = runs.groupBy("key", "segment").agg(F.min("seq").alias("seq"))
+    writes = _chain_members(starts, _successors(runs, "lifetime_s")).withColumn("_writes", F.lit(True))
+    replayed = carry_last(runs.join(writes, "seq", "left"), ["key", "segment"], [F.col("seq").asc()], F.when(F.col("_writes"), F.col("ts")), "_written")
+    gets = replayed.where(F.col("op") == "get").select(
+        "lifetime_s", F.expr("substring(key, 6)").try_cast("bigint").alias("post_id"), "ts", F.col("_writes").isNull().alias("_hit"), "_written")
+
+    changed = post_changes.select("post_id", F.col("changed_at").alias("ts")).unionByName(likes.select("post_id", F.col("created_at").alias("ts")))
+    events = changed.where("ts is not null and post_id is not null").distinct().withColumn("_change", F.col("ts"))
+    seen = carry_last(gets.unionByName(events, allowMissingColumns=True), ["post_id"],
+                      [F.col("ts").asc(), F.col("_change").isNull().asc()], F.col("_change"), "_changed")
+    totals = seen.where("lifetime_s is not null").groupBy("lifetime_s").agg(
+        F.count(F.lit(1)).alias("lookups"), F.count_if("_hit").alias("hits"),
+        F.count_if(F.col("_hit") & (F.col("_changed") > F.col("_written"))).alias("outdated_hits"))
+    every = cache_ops.sparkSession.range(1).select(F.explode(choices).alias("lifetime_s"))
+    return every.join(totals, "lifetime_s", "left").na.fill(0)
+
+
+CACHE_LIFETIMES_SQL = """
+WITH RECURSIVE
+e AS (SELECT key, seq, ts, op, row_number() OVER (PARTITION BY key ORDER BY seq) AS rn
+      FROM cache_ops WHERE op IN ('set', 'get') AND regexp_full_match(key, 'post:[0-9]+')),
+lifetimes AS (SELECT unnest([900, 1800, 3600]) AS s),
+walk(s, key, rn, ts, op, hit, written, used) AS (
+  SELECT s, key, rn, ts, op, false, ts, NULL::TIMESTAMPTZ FROM e, lifetimes WHERE rn = 1
+  UNION ALL
+  SELECT w.s, n.key, n.rn, n.ts, n.op, n.op = 'get' AND n.ts < w.written + to_seconds(w.s),
+         CASE WHEN n.op = 'get' AND n.ts < w.written + to_seconds(w.s) THEN w.written ELSE n.ts END, w.written
+  FROM walk w JOIN e n ON n.key = w.key AND n.rn = w.rn + 1),
+changes AS (SELECT post_id, changed_at AS t FROM post_changes UNION ALL SELECT post_id, created_at FROM likes),
+g AS (SELECT s, hit, hit AND EXISTS (SELECT 1 FROM changes c WHERE c.post_id = TRY_CAST(substr(w.key, 6) AS BIGINT)
+                                     AND c.t > w.used AND c.t <= w.ts) AS outdated
+      FROM walk w WHERE op = 'get')
+SELECT CAST(l.s AS BIGINT) AS lifetime_s, COUNT(g.s) AS lookups, COUNT(*) FILTER (WHERE hit) AS hits,
+       COUNT(*) FILTER (WHERE outdated) AS outdated_hits
+FROM lifetimes l LEFT JOIN g USING (s) GROUP BY l.s
+"""
+
+
 SNAPSHOT_REFRESH_SQL = """
 WITH RECURSIVE
 ev AS (

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.expressions import is_live
+from inkwell.functions.ranking import running_sum
 from inkwell.session import materialize
 
 
@@ -149,6 +150,68 @@ def descendants(comments: DataFrame, seeds: DataFrame) -> DataFrame:
     return ended.where("_below").select("comment_id").unionByName(chosen.select("comment_id")).distinct()
 
 
+def subtree_sums(nodes: DataFrame, weight: str) -> DataFrame:
+    """``(comment_id, total)``: the sum of ``weight`` over each comment and all replies below it, to any depth.
+
+    ``nodes`` has comment_id, ``_up`` (its parent, NULL at the top) and no
+    cycles.  After k rounds a total covers fewer than 2**k levels, so adding the
+    totals of the comments exactly 2**k levels below doubles what it covers.
+    """
+    reached = materialize(nodes.select("comment_id", "_up", F.col(weight).cast("bigint").alias("total")))
+    while True:
+        below = reached.where(F.col("_up").isNotNull()).groupBy(F.col("_up").alias("_at")).agg(F.sum("total").alias("_below"))
+        jumps = reached.where(F.col("_up").isNotNull()).select(F.col("comment_id").alias("_over"), F.col("_up").alias("_next"))
+        summed = reached.join(below, F.col("comment_id") == F.col("_at"), "left").join(jumps, F.col("_up") == F.col("_over"), "left")
+        reached = materialize(summed.select(
+            "comment_id", F.col("_next").alias("_up"), (F.col("total") + F.coalesce("_below", F.lit(0))).alias("total")))
+        if reached.where(F.col("_up").isNotNull()).isEmpty():
+            return reached.select("comment_id", "total")
+
+
+def discussion_pages(comments: DataFrame, users: DataFrame) -> DataFrame:
+    """Each post's discussion in reading order: every comment followed by its replies and all below them.
+
+    Comments whose chain of parents breaks, repeats or leaves the post are left
+    out.  Deleted comments, and those of unknown users, stay as placeholders
+    without name and text while a live comment stands below them.  Comments with
+    one parent are ordered by ``created_at`` (NULL last), then id.
+
+    A comment's position is 1 for itself and each ancestor, plus the sizes of
+    the threads that stand before them, so no post is laid out by a single task.
+    """
+    rooted = resolve_threads(comments).where(F.col("status") == "ok").select("comment_id", "depth")
+    names = users.select("user_id", "username", F.lit(True).alias("_known"))
+    texts = comments.join(rooted, "comment_id").join(names, "user_id", "left").select(
+        "comment_id", "post_id", F.col("parent_comment_id").alias("_up"), "depth", "created_at", "username", "content",
+        (is_live() & F.col("_known").isNotNull()).alias("_live")).transform(materialize)
+    seen = subtree_sums(texts.withColumn("_one", F.col("_live").cast("int")), "_one").where("total > 0").select("comment_id")
+    shown = texts.join(seen, "comment_id").select("comment_id", "post_id", "_up", "created_at").transform(materialize)
+    sized = shown.join(subtree_sums(shown.withColumn("_one", F.lit(1)), "_one"), "comment_id")
+    order = [F.col("created_at").asc_nulls_last(), F.col("comment_id").asc()]
+    placed = running_sum(sized, ["post_id", "_up"], order, F.col("total"), "_through")
+    walks = placed.select("comment_id", "_up", (F.col("_through") - F.col("total") + 1).alias("position"))
+    found, _ = _climb(walks, {"position": lambda own, ahead: own + ahead})
+    shown_text = [F.when(F.col("_live"), F.col(c)).alias(c) for c in ("username", "content")]
+    return texts.join(found.select("comment_id", "position"), "comment_id").select("post_id", "position", "comment_id", "depth", *shown_text)
+
+
+DISCUSSION_PAGES_SQL = """
+WITH RECURSIVE
+c AS (SELECT c.*, COALESCE(NOT c.is_deleted, false) AND u.user_id IS NOT NULL AS live, u.username,
+             struct_pack(late := c.created_at IS NULL, t := COALESCE(epoch_us(c.created_at), 0), id := comment_id) AS place
+      FROM comments c LEFT JOIN users u USING (user_id)),
+walk(comment_id, post_id, depth, path, ids) AS (
+  SELECT comment_id, post_id, 0, [place], [comment_id] FROM c WHERE parent_comment_id IS NULL
+  UNION ALL
+  SELECT c.comment_id, c.post_id, w.depth + 1, list_append(w.path, c.place), list_append(w.ids, c.comment_id)
+  FROM walk w JOIN c ON c.parent_comment_id = w.comment_id AND c.post_id = w.post_id),
+shown AS (SELECT DISTINCT unnest(ids) AS comment_id FROM walk JOIN c USING (comment_id) WHERE live)
+SELECT w.post_id, row_number() OVER (PARTITION BY w.post_id ORDER BY w.path) AS position, comment_id,
+       CAST(w.depth AS INTEGER) AS depth, CASE WHEN live THEN username END AS username, CASE WHEN live THEN content END AS content
+FROM walk w JOIN shown USING (comment_id) JOIN c USING (comment_id)
+"""
+
+
 COMMENT_ANCESTORS_SQL = """
 WITH RECURSIVE walk(comment_id, cur, distance, path) AS (
   SELECT c.comment_id, p.comment_id, 1, [c.comment_id, p.comment_id]

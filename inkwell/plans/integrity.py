@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.operators import integrity as integ
-from inkwell.operators import threads
-from inkwell.session import scratch_path
+from inkwell.operators import slugs, threads
+from inkwell.session import materialize, scratch_path
 from inkwell.sources import Tables
 from inkwell.sources.tables import table_path
 from inkwell.sources.versions import new_version, publish
@@ -32,6 +32,20 @@ def dedupe_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     return integ.dedupe_likes(Tables(spark, data_dir).likes)
 
 
+def slug_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the posts with a slug of their own each; return every post's slug and whether it is new."""
+    t = Tables(spark, data_dir)
+    path = out_dir or scratch_path(spark, "slug_backfill")
+    given = slugs.backfill_slugs(t.posts).transform(materialize)
+    t.posts.drop("slug").join(given.drop("is_new"), "post_id").select(*t.posts.columns).write.parquet(path)
+    return given
+
+
+def discussion_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return threads.discussion_pages(t.comments, t.users)
+
+
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return integ.assign_search_ids(Tables(spark, data_dir).searches)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkwell.operators import accounts, history
+from inkwell.operators import accounts, erasure, history
 from inkwell.operators import mutations as mut
 from inkwell.session import materialize, scratch_path
 from inkwell.sources import Tables
@@ -101,3 +101,13 @@ def account_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None
     for name, table in merged.items():
         _write(table, f"{out_dir}/{name}")
     return accounts.merge_report(pairs, *[spark.read.parquet(f"{out_dir}/{k}") for k in ("posts", "comments", "likes")])
+
+
+def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write post_docs, activity, searches, user_changes and cache_ops without the removed accounts; count what each had left."""
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or scratch_path(spark, "account_erasure")
+    gone = erasure.erased_accounts(t.removals).transform(materialize)
+    for name, table in erasure.without_accounts(gone, t.post_docs, t.activity, t.searches, t.user_changes, t.cache_ops).items():
+        _write(table, f"{out_dir}/{name}.parquet")
+    return erasure.erasure_report(gone, t.post_docs, t.activity, t.searches, t.user_changes, t.cache_ops)

@@ -312,6 +312,63 @@ def post_update_write_through(spark: SparkSession, data_dir: str, out_dir: str |
                       F.col("expires_at").alias("cache_expires_at"))
 
 
+def notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  max_files: int | None = None) -> DataFrame:
+    """Notify authors of likes and comments on their posts, and commenters of replies.
+
+    Of the likes of one user on one post only the earliest counts; its
+    notification replaces one that a later like gave before.  A reply may arrive
+    before the comment it answers: replies are kept by their parent, and notify
+    once both are there.  Nobody is notified of their own actions, and unknown
+    posts and parents notify nobody.
+    """
+    root = out_dir or scratch_path(spark, "notifications_stream")
+    authors = read_table(spark, data_dir, "posts").select("post_id", F.col("user_id").alias("recipient_id"))
+    told = "kind string, source_id bigint, recipient_id bigint, actor_id bigint, post_id bigint, created_at timestamp"
+
+    def notices(rows: DataFrame, kind: str, source: str) -> DataFrame:
+        return rows.where(F.col("user_id") != F.col("recipient_id")).select(
+            F.lit(kind).alias("kind"), F.col(source).alias("source_id"), "recipient_id", F.col("user_id").alias("actor_id"), "post_id", "created_at")
+
+    first = read_stream(spark, data_dir, "likes", max_files).groupBy("user_id", "post_id").agg(F.min(F.struct(
+        F.col("created_at").isNull().alias("_late"), "created_at", "like_id")).alias("_b")).select("user_id", "post_id", "_b.like_id", "_b.created_at")
+    liked = KeyedStore(spark, f"{root}/likes", told, ["actor_id", "post_id"], latest_rows("actor_id", "post_id"))
+    run_to_end(_start(first, lambda batch, batch_id: liked.add(notices(batch.join(authors, "post_id"), "like", "like_id"), batch_id),
+                      f"{root}/checkpoint-likes"))
+
+    comments = read_stream(spark, data_dir, "comments", max_files).select("comment_id", "user_id", "post_id", "parent_comment_id", "created_at")
+    writers = KeyedStore(spark, f"{root}/writers", "comment_id bigint, recipient_id bigint", ["comment_id"], latest_rows("comment_id"))
+    replies = KeyedStore(spark, f"{root}/replies", comments.schema, ["parent_comment_id"], latest_rows("parent_comment_id", "comment_id"))
+    written = KeyedStore(spark, f"{root}/comments", told, ["source_id"], latest_rows("source_id"))
+
+    def notify(batch: DataFrame, batch_id: int) -> None:
+        top = F.col("parent_comment_id").isNull()
+        new_writers = writers.add(batch.select("comment_id", F.col("user_id").alias("recipient_id")), batch_id)
+        new_replies = replies.add(batch.where(~top), batch_id)
+        parents = new_writers.select(F.col("comment_id").alias("parent_comment_id"), "recipient_id")
+        known = writers.rows_of(new_replies.select(F.col("parent_comment_id").alias("comment_id")), batch_id + 1).select(
+            F.col("comment_id").alias("parent_comment_id"), "recipient_id")
+        answered = new_replies.join(known, "parent_comment_id").unionByName(
+            replies.rows_of(parents, batch_id).join(parents, "parent_comment_id"))
+        written.add(notices(batch.where(top).join(authors, "post_id"), "comment", "comment_id").unionByName(
+            notices(answered, "reply", "comment_id")), batch_id)
+
+    run_to_end(_start(comments, notify, f"{root}/checkpoint-comments", mode="append"))
+    return liked.rows().unionByName(written.rows()).select("kind", "source_id", "recipient_id", "actor_id", "post_id", "created_at")
+
+
+NOTIFICATIONS_SQL = """
+WITH l AS (SELECT DISTINCT ON (user_id, post_id) * FROM likes ORDER BY user_id, post_id, created_at NULLS LAST, like_id),
+n AS (
+  SELECT 'like' AS kind, like_id AS source_id, p.user_id AS recipient_id, l.user_id AS actor_id, post_id, l.created_at
+  FROM l JOIN posts p USING (post_id)
+  UNION ALL SELECT 'comment', comment_id, p.user_id, c.user_id, post_id, c.created_at
+  FROM comments c JOIN posts p USING (post_id) WHERE parent_comment_id IS NULL
+  UNION ALL SELECT 'reply', c.comment_id, p.user_id, c.user_id, c.post_id, c.created_at
+  FROM comments c JOIN comments p ON p.comment_id = c.parent_comment_id)
+SELECT * FROM n WHERE recipient_id <> actor_id
+"""
+
 LIVE_COUNTERS_SQL = """
 SELECT post_id,
        CASE WHEN lower(trim(type, ' ' || chr(9) || chr(10) || chr(13))) = 'view' THEN 'views'
