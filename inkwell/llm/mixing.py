@@ -5,8 +5,10 @@ fixed number of passes over its own words.  Within a source the documents'
 expected copies are added up in order of size; a document is emitted once for
 each whole number that the running total, shifted by one random offset,
 crosses.  So each source comes out near its target, long and short documents
-alike, and a rerun gives the same mix.  A source of few or very uneven
-documents may still miss it, so of some offsets drawn the best one is taken.
+alike, and a rerun gives the same mix.  Where a few long documents hold much of
+a source, they are sampled first, and the expected copies of the short ones
+follow from the words still open.  Of some offsets drawn, the one that comes
+nearest is taken.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from inkwell.llm.columns import unused
 from inkwell.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Documents with more than this share of their source's target are sampled first, and the shorter ones make up the rest.
+LONG_SHARE = 0.05
 #: Random offsets drawn; each source takes the one that brings it nearest its target.
 OFFSETS = 32
 
@@ -55,6 +59,11 @@ def targets(sources: DataFrame, most_passes: float = 3) -> DataFrame:
     return leveled.withColumn("target", F.coalesce(F.least(room, share * F.col("weight")), room)).drop("_level", "_full")
 
 
+def _copies(offset: Column) -> Column:
+    """Whole numbers that the running total of expected copies crosses at a document."""
+    return F.floor(F.col("_place") * F.col("_rate") + offset) - F.floor((F.col("_place") - 1) * F.col("_rate") + offset)
+
+
 def mix_amounts(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3), most_passes: float = 3,
                 seed: int = 1) -> DataFrame:
     """How often each document enters the mix.
@@ -73,19 +82,31 @@ def mix_amounts(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3), most_passes
     placed = positions(sizes, [F.col("size"), F.col("doc_id"), F.col("text_key")], ["source"], "_place")
     aims = aims.select(F.col("source").alias("_source"), "source_size", "target")
     placed = placed.join(aims, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    placed = placed.withColumn("_long", F.col("size") > F.col("target") * LONG_SHARE)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-
-    def copies(offset: Column) -> Column:
-        return F.floor(F.col("_place") * rate + offset) - F.floor((F.col("_place") - 1) * rate + offset)
-
     drawn = random.Random(seed)
     offsets = [F.lit(drawn.random()) for _ in range(OFFSETS)]
-    tried = placed.groupBy("source").agg(F.array(*[F.struct(
-        F.abs(F.sum(F.col("size") * copies(offset)) - F.first("target")).alias("error"), offset.alias("offset"))
-        for offset in offsets]).alias("tried"))
-    best = tried.select(F.col("source").alias("_source"), F.array_min("tried").getField("offset").alias("_offset"))
-    placed = placed.join(best, F.col("source").eqNullSafe(F.col("_source")))
-    return placed.withColumn("copies", copies(F.col("_offset"))).select(
+
+    def sampled(rows: DataFrame, aim: Column) -> DataFrame:
+        """Per source, the offset whose words (``words``) come nearest ``aim``, and the size of all its rows."""
+        tried = F.array(*[F.struct(F.abs(F.sum(F.col("size") * _copies(offset)) - aim).alias("error"), offset.alias("offset"),
+                                   F.sum(F.col("size") * _copies(offset)).alias("words")) for offset in offsets])
+        return rows.groupBy("source").agg(F.array_min(tried).alias("_best"), F.sum("size").alias("_size")).select(
+            F.col("source").alias("_source"), F.col("_best.offset").alias("_offset"), F.col("_best.words").alias("_words"), "_size")
+
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    long = placed.where("_long").withColumn("_rate", rate)
+    found = materialize(sampled(long, F.sum(F.col("size") * F.col("_rate"))), "mixing")
+    long = long.join(found, same).drop("_source", "_size", "_words")
+    # The short documents make up for what the long ones take too much or too little.
+    open_words = F.col("target") - F.coalesce("_words", F.lit(0))
+    short_size = F.col("source_size") - F.coalesce("_size", F.lit(0))
+    short = placed.where("not _long").join(found, same, "left").withColumn("_open", open_words).withColumn("_rate", F.when(
+        short_size > 0, F.least(F.greatest(F.col("_open") / short_size, F.lit(0.0)), F.lit(float(most_passes)))).otherwise(0.0)).drop(
+        "_source", "_offset", "_words", "_size")
+    short = short.join(sampled(short, F.first("_open")), same).drop("_source", "_size", "_words", "_open")
+    placed = long.unionByName(short)
+    return placed.withColumn("copies", _copies(F.col("_offset"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
         "source", "copies", "text_key")
 
