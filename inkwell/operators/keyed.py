@@ -272,13 +272,13 @@ def search_snapshot(searches: DataFrame, posts: DataFrame,
     valid, invalid = search.distinct_phrases(searches)
     pub = posts.where(is_true("is_published")).select(F.col("post_id").alias("id"), "title")
     hits = search.match_titles(valid, pub)
-    lists = hits.groupBy("phrase").agg(
-        F.sort_array(F.collect_list(F.struct("id", "title"))).alias("_m"))
     last = (searches.where(F.col("phrase").isNotNull())
             .groupBy("phrase").agg(F.max("searched_at").alias("written_at")))
-    out = valid.join(lists, "phrase", "left").join(last, "phrase", "inner")
-    empty = F.array().cast("array<struct<id:bigint,title:string>>")
-    matches = F.coalesce("_m", empty)
+    # Matches and search times are gathered together: joining the finished lists would sort them once more.
+    rows = hits.select("phrase", F.struct("id", "title").alias("_m")).unionByName(
+        valid.join(last, "phrase"), allowMissingColumns=True)
+    out = rows.groupBy("phrase").agg(F.sort_array(F.collect_list("_m")).alias("_m"), F.max("written_at").alias("written_at"))
+    matches = F.col("_m")
     return out.select(
         "phrase", F.to_json(matches).alias("result"), F.size(matches).cast("bigint").alias("match_count"),
         "written_at", seconds_after(F.col("written_at"), ttl_s).alias("expires_at")), invalid

@@ -5,12 +5,16 @@ case with Unicode folding.  Testing every phrase against every title is
 quadratic, so matching first looks up short literals:
 
 1. From each alternative of a phrase, take the literal runs it certainly
-   requires (ASCII letters and digits outside quantified atoms, groups and
-   classes): their trigrams, or the whole run where it is shorter.
-2. Index titles by their ASCII substrings of one to three characters after
-   case folding, as far as some phrase has them.
+   requires (ASCII letters, digits and spaces outside quantified atoms, groups
+   and classes), whole or in pieces of the longest indexed size that fits.
+2. Index titles by their substrings of those sizes after case folding, as far
+   as some phrase has them.
 3. Join each alternative with the titles holding its rarest literal, then
-   confirm with the real regular expression.
+   confirm with the real regular expression unless the literal is all there is
+   to the phrase.
+
+Long literals keep the pairs to confirm near the number of real matches, which
+short ones would exceed ever further as phrases and titles grow.
 
 Only phrases with an alternative that requires no literal (such as ``.*`` or
 ``a|``) are tested against every title, block by block.
@@ -34,6 +38,11 @@ FOLD_TO_ASCII_TO = "iisk"
 UNINDEXED = r"[()\[\]\\{}]"
 NESTED_GROUPS = 3
 
+# Sizes of indexed literals; any run is covered by pieces of one size.
+GRAM_SIZES = (1, 2, 3, 4, 5, 6, 8, 12)
+# Literals are first told apart by this many hash values, a bound that makes the filter safe to broadcast.
+GRAM_BUCKETS = 1 << 20
+
 
 def fold(c: Column) -> Column:
     """Case folding that keeps every ASCII letter a title may match."""
@@ -54,13 +63,27 @@ def is_valid_pattern(phrase: Column) -> Column:
 
 
 def _title_grams(text: Column) -> Column:
-    """All distinct substrings of one to three characters that are ASCII letters or digits."""
+    """All distinct substrings of an indexed size that are ASCII letters, digits or spaces."""
     return F.array_distinct(F.flatten(F.array(*[
-        F.regexp_extract_all(text, F.lit(f"(?=([a-z0-9]{{{size}}}))"), F.lit(1)) for size in (1, 2, 3)])))
+        F.regexp_extract_all(text, F.lit(f"(?=([a-z0-9 ]{{{size}}}))"), F.lit(1)) for size in GRAM_SIZES])))
+
+
+def _held_by_some(rows: DataFrame, grams: DataFrame) -> DataFrame:
+    """Rows whose ``gram`` is in ``grams``, and a few others whose hash value is."""
+    bucket = F.pmod(F.xxhash64("gram"), F.lit(GRAM_BUCKETS)).alias("_bucket")
+    return rows.select("*", bucket).join(F.broadcast(grams.select(bucket).distinct()), "_bucket", "left_semi").drop("_bucket")
+
+
+def _pieces(run: Column) -> Column:
+    """The run cut into pieces of the largest indexed size that fits; the last one may overlap."""
+    length = F.length(run)
+    size = F.greatest(F.lit(GRAM_SIZES[0]), *[F.when(length >= s, F.lit(s)) for s in GRAM_SIZES])
+    return F.transform(F.sequence(F.lit(0), F.ceil(length / size).cast("int") - 1),
+                       lambda i: F.substring(run, F.least(i * size, length - size) + 1, size))
 
 
 def phrase_grams(phrase: Column, literal: bool = False) -> Column:
-    """For each alternative of the phrase, literals of one to three characters that its matches must contain.
+    """For each alternative of the phrase, literals of indexed sizes that its matches must contain.
 
     Every match contains all literals of one alternative.  The list is empty
     when some alternative has no certain literal.  Groups, classes and escaped
@@ -74,15 +97,14 @@ def phrase_grams(phrase: Column, literal: bool = False) -> Column:
         group = r"\((?:\?:|(?!\?))([^()\[\]\\]*)\)"
         plain = F.regexp_replace(plain, f"^{group}$", "$1")
         for unknown in (r"\\[^a-z0-9]", r"\[[^\[\]\\]+\]", *[group] * NESTED_GROUPS):
-            plain = F.regexp_replace(plain, unknown, " ")
+            plain = F.regexp_replace(plain, unknown, ".")
         # Drop each quantified atom with its quantifier, then split on what is left.
         alternatives = F.when(plain.rlike(UNINDEXED), F.array(F.lit(""))).otherwise(
-            F.split(F.regexp_replace(plain, r".[?*+]", " "), r"\|"))
+            F.split(F.regexp_replace(plain, r".[?*+]", "."), r"\|"))
 
     def grams(text: Column) -> Column:
-        runs = F.filter(F.split(text, r"[^a-z0-9]+"), lambda r: F.length(r) > 0)
-        return F.array_distinct(F.flatten(F.transform(runs, lambda r: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(r) - 2, F.lit(1))), lambda i: F.substring(r, i, 3)))))
+        runs = F.filter(F.split(text, r"[^a-z0-9 ]+"), lambda r: F.length(r) > 0)
+        return F.array_distinct(F.flatten(F.transform(runs, _pieces)))
 
     found = F.transform(alternatives, grams)
     return F.when(F.forall(found, lambda g: F.size(g) > 0), found).otherwise(F.array().cast("array<array<string>>"))
@@ -98,17 +120,20 @@ def match_titles(phrases: DataFrame, docs: DataFrame, literal: bool = False) ->
     titles = docs.select("id", "title").where(F.col("title").isNotNull())
     pg = p.select("phrase", F.posexplode("_grams").alias("_alternative", "_all")).select(
         "phrase", "_alternative", F.explode("_all").alias("gram"))
-    # Literals are up to three of [a-z0-9], so there are fewer than 37**3 = 50,653
-    # distinct ones: a proven bound that makes this filter safe to broadcast.
-    # Only title literals that some phrase has are kept, without the titles.
-    title_grams = materialize(titles.select("id", F.explode(_title_grams(fold(F.col("title")))).alias("gram")).join(
-        F.broadcast(pg.select("gram").distinct()), "gram", "left_semi"), "title-search")
+    # Only title literals that some phrase has are kept; titles come along, so that no pair has to look its title up.
+    title_grams = materialize(_held_by_some(titles.select("id", "title", F.explode(_title_grams(fold(F.col("title")))).alias("gram")), pg),
+                              "title-search")
     gram_freq = title_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
     pg = pg.join(gram_freq, "gram", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
-    rarest = pg.groupBy("phrase", "_alternative").agg(F.min_by("gram", F.struct("_n", "gram")).alias("gram"))
+    rarest = materialize(pg.groupBy("phrase", "_alternative").agg(F.min_by("gram", F.struct("_n", "gram")).alias("gram"))
+                         .groupBy("phrase").agg(F.collect_set("gram").alias("_any")).select("phrase", "_any", F.explode("_any").alias("gram")),
+                         "title-search")
     matches = F.regexp_like(F.col("title"), regex_of(F.col("phrase"), literal))
-    candidates = rarest.join(title_grams, "gram").select("phrase", "id").distinct()
-    confirmed = candidates.join(titles, "id").where(matches).select("phrase", "id", "title")
+    # A title that holds the literals of several alternatives counts once, for the first of them.
+    held = F.filter("_any", lambda g: F.contains(fold(F.col("title")), g))
+    confirmed = rarest.join(_held_by_some(title_grams, rarest), "gram").where(
+        (F.size("_any") == 1) | (F.element_at(held, 1) == F.col("gram"))).where(
+        (F.lower("phrase") == F.col("gram")) | matches).select("phrase", "id", "title")
 
     # Phrases without a literal meet every title, one block of titles at a time.
     blocks = int(phrases.sparkSession.conf.get("spark.sql.shuffle.partitions"))

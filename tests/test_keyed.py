@@ -155,3 +155,9 @@ def test_snapshot_refresh_with_clocks_that_run_backwards(spark):
         spark.createDataFrame(list(posts.items()), "post_id bigint, title string"),
         spark.createDataFrame(likes, "like_id bigint, user_id bigint, post_id bigint, created_at timestamp"))
     assert {oracle.norm_row(tuple(r)) for r in got["served"].collect()} == want
+
+
+def test_search_snapshot_does_not_join_finished_lists(spark, sf001):
+    """Lists of matches may be large, so nothing sorts or joins them once they are gathered."""
+    plan = plans.search_snapshot(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("collect_list") < plan.index("Join")
