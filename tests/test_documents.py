@@ -137,6 +137,18 @@ def test_alternatives_are_looked_up_by_their_literals(spark):
     assert {(r.phrase, r.id) for r in search.match_titles(p, d).collect()} == {(r.phrase, r.id) for r in want.collect()}
 
 
+def test_long_phrases_are_looked_up_by_long_literals(spark):
+    """Made-up phrases: a title has to share more than three letters with a long phrase to be tested against it."""
+    want = {"Green": [["green"]], "green tea": [["green te", "reen tea"]], "how to make a kite.*now": [["how to make ", " make a kite", "now"]],
+            "marble|tens?": [["marble"], ["ten"]]}
+    p = spark.createDataFrame([(x,) for x in want], "phrase string")
+    got = {r.phrase: r.grams for r in p.select("phrase", search.phrase_grams(F.col("phrase")).alias("grams")).collect()}
+    assert got == want
+    d = spark.createDataFrame(list(enumerate(["Green tea", "evergreen  tea", "How to make a kite now", "ten marbles"])), "id bigint, title string")
+    found = sorted(tuple(r) for r in search.match_titles(p, d).select("phrase", "id").collect())
+    assert found == [("Green", 0), ("Green", 1), ("green tea", 0), ("how to make a kite.*now", 2), ("marble|tens?", 3)]
+
+
 def test_literal_phrases_stand_for_themselves(spark):
     """Made-up titles and phrases full of pattern characters."""
     titles = ["C++ tips", "c tips", "(Draft) one", "draft", r"a\Eb", "a.b", "axb", "", "50% [new]"]
