@@ -1,5 +1,6 @@
 import os
 import random
+import re
 from collections import defaultdict
 
 import duckdb
@@ -149,6 +150,21 @@ def test_long_phrases_are_looked_up_by_long_literals(spark):
     assert found == [("Green", 0), ("Green", 1), ("green tea", 0), ("how to make a kite.*now", 2), ("marble|tens?", 3)]
 
 
+def _shuffles_pairs(found):
+    """Whether phrases that met titles are dealt out again by the title's id."""
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search(r"hashpartitioning\((phrase#\d+, )?id#", plan))
+
+
+def test_search_success_counts_matches_where_they_meet(spark):
+    """Made-up phrases and titles."""
+    p = spark.createDataFrame([("tea",), ("green",)], "phrase string")
+    d = spark.createDataFrame([(1, "green tea"), (2, "tea")], "id bigint, title string")
+    found = search.match_titles(p, d, literal=True).groupBy("phrase").count()
+    assert not _shuffles_pairs(found)
+    assert {tuple(r) for r in found.collect()} == {("tea", 2), ("green", 1)}
+
+
 def test_literal_phrases_stand_for_themselves(spark):
     """Made-up titles and phrases full of pattern characters."""
     titles = ["C++ tips", "c tips", "(Draft) one", "draft", r"a\Eb", "a.b", "axb", "", "50% [new]"]
