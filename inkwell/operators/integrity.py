@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions.ranking import first_per_key, positions
+from inkwell.functions.ranking import first_per_key, left_join, positions
 from inkwell.operators.threads import descendants
 from inkwell.session import materialize
 
@@ -171,7 +171,7 @@ def _flag_missing(df: DataFrame, fk: str, parent_ids: DataFrame) -> DataFrame:
     flag = f"_miss_{fk}"
     found = parent_ids.select(F.col("_id").alias(f"_fk_{fk}")).distinct().withColumn(
         f"_hit_{fk}", F.lit(True))
-    out = df.join(found, df[fk] == found[f"_fk_{fk}"], "left").drop(f"_fk_{fk}")
+    out = left_join(df, fk, found, f"_fk_{fk}").drop(f"_fk_{fk}")
     return out.withColumn(flag, F.col(fk).isNotNull() & F.col(f"_hit_{fk}").isNull()).drop(
         f"_hit_{fk}")
 

@@ -34,3 +34,17 @@ def seed(spark):
              for i, (u, p, parent) in enumerate(REPLIES)]
     comments = spark.createDataFrame(rows, COMMENTS)
     return users, posts, likes, comments
+
+
+def rows_by_task(spark, job):
+    """The rows of ``job()`` and how many each task returned, with joins by shuffle and partitions as they were dealt."""
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        parts = job().rdd.glom().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    return [r for part in parts for r in part], [len(part) for part in parts]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from fixtures import rows_by_task
 from inkwell.operators import integrity as integ
 from inkwell.plans import integrity as plans
 from inkwell.sources import Tables
@@ -132,3 +133,11 @@ def test_uniqueness_follows_the_chosen_collation(spark):
     for collation, lost in (("UTF8_BINARY", {}), ("UNICODE_CI_AI", {2: "duplicate:username"})):
         found = integ.unique_check(users, posts, collation).where("not accepted").collect()
         assert {r.row_id: r.reason for r in found} == lost
+
+
+def test_rows_without_a_reference_do_not_meet_in_one_task(spark):
+    """Made-up comments, nine in ten without a parent; one parent does not exist."""
+    c = spark.range(4000).selectExpr("id as comment_id", "if(id % 10 = 0, id - 1, null) as parent_comment_id")
+    found, sizes = rows_by_task(spark, lambda: integ._flag_missing(c, "parent_comment_id", c.selectExpr("comment_id as _id")))
+    assert len(found) == 4000 and [r.comment_id for r in found if r._miss_parent_comment_id] == [0]
+    assert max(sizes) < 2000
