@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.expressions import is_live
-from inkwell.functions.ranking import running_sum
+from inkwell.functions.ranking import left_join, running_sum
 from inkwell.session import materialize
 
 
@@ -49,7 +49,7 @@ def _climb(walks: DataFrame, merge: dict[str, Callable[[Column, Column], Column]
 def _with_parent(comments: DataFrame) -> DataFrame:
     """Add ``_up``: the parent's id where that comment exists."""
     existing = comments.select(F.col("comment_id").alias("_up"))
-    return comments.join(existing, F.col("parent_comment_id") == F.col("_up"), "left")
+    return left_join(comments, "parent_comment_id", existing, "_up")
 
 
 def resolve_threads(comments: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 import brute
+from fixtures import rows_by_task
 from inkwell.operators import threads
 from inkwell.sources import Tables
 from inkwell.sources.tables import COMMENTS
@@ -115,3 +116,11 @@ def test_ancestors_on_long_cycle(spark):
     df = spark.createDataFrame([(c, 1, p, "x", par, None, None, False) for c, (p, par) in edges.items()], COMMENTS)
     assert {tuple(r) for r in threads.comment_ancestors(df).collect()} == brute.ancestors(edges)
     assert {r[0]: tuple(r) for r in threads.comment_tree(df).collect()} == brute.thread_tree(edges)
+
+
+def test_top_level_comments_do_not_meet_in_one_task(spark):
+    """Made-up comments, nine in ten without a parent: they are dealt out by their own id."""
+    c = spark.range(4000).selectExpr("id as comment_id", "if(id % 10 = 0, id - 1, null) as parent_comment_id")
+    found, sizes = rows_by_task(spark, lambda: threads._with_parent(c))
+    assert len(found) == 4000 and sum(r._up is not None for r in found) == 399
+    assert max(sizes) < 2000
