@@ -80,25 +80,25 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return served
 
 
-def snapshot_refresh_onwards(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
-    """Serve only the lookups logged since the last run on ``store_dir``, and return them.
+def snapshot_refresh_onwards(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Serve only the lookups logged since the last run on ``out_dir``, and return them.
 
     The log grows at its end (``seq`` rises).  Each run keeps, as a new version
-    in ``store_dir``, the write that governs each key and how far it has read;
+    in ``out_dir``, the write that governs each key and how far it has read;
     the next run starts from there.  A run that breaks off changes nothing and
     is simply repeated.  Summaries keep the title and likes they were built with.
     """
     t = Tables(spark, data_dir)
-    last, out_dir = current_version(spark, store_dir), new_version(store_dir)
+    last, version = current_version(spark, out_dir), new_version(out_dir)
     new, ops, reached = t.cache_ops, t.cache_ops, -1
-    if last != store_dir:
+    if last != out_dir:
         reached = spark.read.parquet(f"{last}/reached").first().seq
         new = t.cache_ops.where(F.col("seq") > reached)
         ops = new.unionByName(spark.read.parquet(f"{last}/writes"), allowMissingColumns=True)
     served = cache_aside.snapshot_refresh(ops, t.posts, t.likes)["served"]
-    served.write.parquet(f"{out_dir}/served")
-    served = spark.read.parquet(f"{out_dir}/served")
-    cache_aside.governing_writes(ops, served).write.parquet(f"{out_dir}/writes")
-    new.agg(F.coalesce(F.max("seq"), F.lit(reached)).cast("bigint").alias("seq")).write.parquet(f"{out_dir}/reached")
-    publish(spark, store_dir, out_dir)
+    served.write.parquet(f"{version}/served")
+    served = spark.read.parquet(f"{version}/served")
+    cache_aside.governing_writes(ops, served).write.parquet(f"{version}/writes")
+    new.agg(F.coalesce(F.max("seq"), F.lit(reached)).cast("bigint").alias("seq")).write.parquet(f"{version}/reached")
+    publish(spark, out_dir, version)
     return served
