@@ -5,13 +5,12 @@ case with Unicode folding.  Testing every phrase against every title is
 quadratic, so matching first looks up short literals:
 
 1. From each alternative of a phrase, take the literal runs it certainly
-   requires (ASCII letters, digits and spaces outside quantified atoms, groups
-   and classes), whole or in pieces of the longest indexed size that fits.
-2. Index titles by their substrings of those sizes after case folding, as far
-   as some phrase has them.
+   requires (letters, digits and spaces outside quantified atoms, groups and
+   classes), whole or in pieces of the longest indexed size that fits.  A dot
+   between two of them gives one more, such as ``g.een``.
+2. Count how many titles hold each of these literals after case folding.
 3. Join each alternative with the titles holding its rarest literal, then
-   confirm with the real regular expression unless the literal is all there is
-   to the phrase.
+   confirm with the whole phrase unless the literal is all there is to it.
 
 Long literals keep the pairs to confirm near the number of real matches, which
 short ones would exceed ever further as phrases and titles grow.
@@ -22,6 +21,8 @@ Only phrases with an alternative that requires no literal (such as ``.*`` or
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +30,18 @@ from inkwell.functions.expressions import event_type, is_true, strip_ws
 from inkwell.functions.ranking import carry_last
 from inkwell.session import materialize
 
-# Characters outside ASCII whose simple case mapping is an ASCII letter
-# (dotted capital I, dotless small i, long s, Kelvin sign), and their letters.
-FOLD_TO_ASCII_FROM = "İıſK"
-FOLD_TO_ASCII_TO = "iisk"
+
+def _case_variants() -> dict[str, str]:
+    """Letters that equal another one when case is ignored, though their lower-case forms differ (such as the long s)."""
+    found = {"\u0130": "i", "\u03a3": "\u03c3"}
+    for c in map(chr, range(0x80, 0x20000)):
+        lower = c.upper().lower()
+        if len(lower) == 1 and lower != c.lower():
+            found.setdefault(c, lower)
+    return found
+
+
+CASE_VARIANTS = _case_variants()
 
 # A phrase that still has any of these once simple groups are gone has structure the literal extractor does not read.
 UNINDEXED = r"[()\[\]\\{}]"
@@ -40,13 +49,22 @@ NESTED_GROUPS = 3
 
 # Sizes of indexed literals; any run is covered by pieces of one size.
 GRAM_SIZES = (1, 2, 3, 4, 5, 6, 8, 12)
-# Literals are first told apart by this many hash values, a bound that makes the filter safe to broadcast.
-GRAM_BUCKETS = 1 << 20
+# Sizes of what follows the dot in literals such as ``g.een``.
+AFTER_DOT_SIZES = (1, 2, 3, 5)
+# Characters that can be part of a literal: those that stand for themselves in every pattern.
+LITERAL = r"a-z0-9 \x{80}-\x{10FFFF}"
+# Takes the place of text of unknown length.
+UNKNOWN = "\x01"
+# Literals are first told apart by this many masks of 64 bits, a bound that makes the filter safe to broadcast.
+GRAM_MASKS = 1 << 18
+
+# Up to this many characters, phrases are sent to the titles; more of them meet where both are dealt by literal.
+SENT_CHARS = 1 << 26
 
 
 def fold(c: Column) -> Column:
-    """Case folding that keeps every ASCII letter a title may match."""
-    return F.lower(F.translate(c, FOLD_TO_ASCII_FROM, FOLD_TO_ASCII_TO))
+    """Case folding that makes characters equal which a pattern that ignores case takes for equal."""
+    return F.lower(F.translate(c, "".join(CASE_VARIANTS), "".join(CASE_VARIANTS.values())))
 
 
 def regex_of(phrase: Column, literal: bool = False) -> Column:
@@ -63,23 +81,36 @@ def is_valid_pattern(phrase: Column) -> Column:
 
 
 def _title_grams(text: Column) -> Column:
-    """All distinct substrings of an indexed size that are ASCII letters, digits or spaces."""
-    return F.array_distinct(F.flatten(F.array(*[
-        F.regexp_extract_all(text, F.lit(f"(?=([a-z0-9 ]{{{size}}}))"), F.lit(1)) for size in GRAM_SIZES])))
+    """All distinct literals of an indexed size that a folded title holds."""
+    plain = [F.regexp_extract_all(text, F.lit(f"(?=([{LITERAL}]{{{size}}}))"), F.lit(1)) for size in GRAM_SIZES]
+    dotted = [F.regexp_extract_all(text, F.lit(f"(?s)(?=([{LITERAL}].[{LITERAL}]{{{size}}}))"), F.lit(1)) for size in AFTER_DOT_SIZES]
+    return F.array_distinct(F.concat(*plain, F.transform(F.concat(*dotted), lambda g: F.overlay(g, F.lit("."), 2, 1))))
+
+
+def _holding(titles: DataFrame, grams: DataFrame) -> DataFrame:
+    """One row per title and ``gram`` it holds, for those in ``grams`` and a few others with the same hash value."""
+    value = F.xxhash64("gram")
+    mask, bit = F.pmod(value, F.lit(GRAM_MASKS)).alias("_mask"), F.pmod(F.shiftright(value, 20), F.lit(64)).cast("int").alias("_bit")
+    masks = grams.select(mask, bit).groupBy("_mask").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_bit"))).alias("_bits"))
+    rows = titles.select("id", "title", F.explode(_title_grams(F.col("_folded"))).alias("gram")).select("*", mask, bit)
+    return rows.join(F.broadcast(masks), "_mask").where(F.getbit("_bits", F.col("_bit")) == 1).select("id", "title", "gram")
 
 
-def _held_by_some(rows: DataFrame, grams: DataFrame) -> DataFrame:
-    """Rows whose ``gram`` is in ``grams``, and a few others whose hash value is."""
-    bucket = F.pmod(F.xxhash64("gram"), F.lit(GRAM_BUCKETS)).alias("_bucket")
-    return rows.select("*", bucket).join(F.broadcast(grams.select(bucket).distinct()), "_bucket", "left_semi").drop("_bucket")
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), then), 1)
+
+
+def _largest(sizes: tuple[int, ...], length: Column) -> Column:
+    return F.greatest(F.lit(sizes[0]), *[F.when(length >= s, F.lit(s)) for s in sizes])
 
 
 def _pieces(run: Column) -> Column:
     """The run cut into pieces of the largest indexed size that fits; the last one may overlap."""
-    length = F.length(run)
-    size = F.greatest(F.lit(GRAM_SIZES[0]), *[F.when(length >= s, F.lit(s)) for s in GRAM_SIZES])
-    return F.transform(F.sequence(F.lit(0), F.ceil(length / size).cast("int") - 1),
-                       lambda i: F.substring(run, F.least(i * size, length - size) + 1, size))
+    return _once(F.length(run), lambda length: _once(_largest(GRAM_SIZES, length), lambda size: F.transform(
+        F.sequence(F.lit(0), F.ceil(length / size).cast("int") - 1),
+        lambda i: F.substring(run, F.least(i * size, length - size) + 1, size))))
 
 
 def phrase_grams(phrase: Column, literal: bool = False) -> Column:
@@ -91,23 +122,25 @@ def phrase_grams(phrase: Column, literal: bool = False) -> Column:
     """
     plain = fold(phrase)
     if literal:
-        alternatives = F.array(plain)
+        alternatives = F.array(F.translate(plain, ".", UNKNOWN))
     else:
         # A '?' after the bracket sets flags or looks around, unless a ':' follows.
         group = r"\((?:\?:|(?!\?))([^()\[\]\\]*)\)"
         plain = F.regexp_replace(plain, f"^{group}$", "$1")
         for unknown in (r"\\[^a-z0-9]", r"\[[^\[\]\\]+\]", *[group] * NESTED_GROUPS):
-            plain = F.regexp_replace(plain, unknown, ".")
+            plain = F.regexp_replace(plain, unknown, UNKNOWN)
         # Drop each quantified atom with its quantifier, then split on what is left.
-        alternatives = F.when(plain.rlike(UNINDEXED), F.array(F.lit(""))).otherwise(
-            F.split(F.regexp_replace(plain, r".[?*+]", "."), r"\|"))
+        alternatives = _once(plain, lambda text: F.when(text.rlike(UNINDEXED), F.array(F.lit(""))).otherwise(
+            F.split(F.regexp_replace(text, r".[?*+]", UNKNOWN), r"\|")))
 
     def grams(text: Column) -> Column:
-        runs = F.filter(F.split(text, r"[^a-z0-9 ]+"), lambda r: F.length(r) > 0)
-        return F.array_distinct(F.flatten(F.transform(runs, _pieces)))
+        runs = F.filter(F.split(text, f"[^{LITERAL}]+"), lambda r: F.length(r) > 0)
+        dotted = F.regexp_extract_all(text, F.lit(rf"(?=([{LITERAL}]\.[{LITERAL}]+))"), F.lit(1))
+        return F.array_distinct(F.concat(F.flatten(F.transform(runs, _pieces)), F.transform(
+            dotted, lambda g: F.substring(g, F.lit(1), _largest(AFTER_DOT_SIZES, F.length(g) - 2) + 2))))
 
-    found = F.transform(alternatives, grams)
-    return F.when(F.forall(found, lambda g: F.size(g) > 0), found).otherwise(F.array().cast("array<array<string>>"))
+    return _once(F.transform(alternatives, grams), lambda found: F.when(
+        F.forall(found, lambda g: F.size(g) > 0), found).otherwise(F.array().cast("array<array<string>>")))
 
 
 def match_titles(phrases: DataFrame, docs: DataFrame, literal: bool = False) -> DataFrame:
@@ -116,31 +149,36 @@ def match_titles(phrases: DataFrame, docs: DataFrame, literal: bool = False) ->
     ``phrases`` has a ``phrase`` column of distinct, valid patterns, or of
     plain texts with ``literal``; ``docs`` has ``id`` and ``title``.
     """
-    p = phrases.select("phrase", phrase_grams(F.col("phrase"), literal).alias("_grams"))
-    titles = docs.select("id", "title").where(F.col("title").isNotNull())
+    # Small tables take long to search, so both are dealt out to all tasks.
+    blocks = int(phrases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    p = materialize(phrases.select("phrase").repartition(blocks).select(
+        "phrase", phrase_grams(F.col("phrase"), literal).alias("_grams")), "title-search")
+    titles = docs.where(F.col("title").isNotNull()).select("id", "title", fold(F.col("title")).alias("_folded")).repartition(blocks)
     pg = p.select("phrase", F.posexplode("_grams").alias("_alternative", "_all")).select(
         "phrase", "_alternative", F.explode("_all").alias("gram"))
-    # Only title literals that some phrase has are kept; titles come along, so that no pair has to look its title up.
-    title_grams = materialize(_held_by_some(titles.select("id", "title", F.explode(_title_grams(fold(F.col("title")))).alias("gram")), pg),
-                              "title-search")
-    gram_freq = title_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
+    gram_freq = _holding(titles, pg).groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
     pg = pg.join(gram_freq, "gram", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
-    rarest = materialize(pg.groupBy("phrase", "_alternative").agg(F.min_by("gram", F.struct("_n", "gram")).alias("gram"))
-                         .groupBy("phrase").agg(F.collect_set("gram").alias("_any")).select("phrase", "_any", F.explode("_any").alias("gram")),
-                         "title-search")
-    matches = F.regexp_like(F.col("title"), regex_of(F.col("phrase"), literal))
+    # Plain ASCII phrases are compared as text, which takes much less time than a pattern.
+    plain = F.col("phrase").rlike(r"^\p{ASCII}*$" if literal else r"^[\p{ASCII}&&[^\\^$.|?*+()\[\]{}]]*$")
+    rarest = pg.groupBy("phrase", "_alternative").agg(F.min_by("gram", F.struct("_n", "gram")).alias("gram"), F.min("_n").alias("_n")).where(
+        "_n > 0").groupBy("phrase").agg(F.collect_set("gram").alias("_any")).select("phrase", "_any", F.posexplode("_any").alias("_at", "gram"))
     # A title that holds the literals of several alternatives counts once, for the first of them.
-    held = F.filter("_any", lambda g: F.contains(fold(F.col("title")), g))
-    confirmed = rarest.join(_held_by_some(title_grams, rarest), "gram").where(
-        (F.size("_any") == 1) | (F.element_at(held, 1) == F.col("gram"))).where(
-        (F.lower("phrase") == F.col("gram")) | matches).select("phrase", "id", "title")
+    earlier = F.when(F.col("_at") > 0, F.concat(F.lit("(?s)"), F.array_join(F.slice("_any", F.lit(1), F.col("_at")), "|")))
+    rarest = materialize(rarest.select("phrase", "gram", earlier.alias("_earlier"), F.when(plain, F.lower("phrase")).alias("_plain")), "title-search")
+    chars = rarest.agg(F.sum(F.length(F.concat_ws("", *rarest.columns)) + 32)).first()[0] or 0
+    folded = fold(F.col("title"))
+    matches = F.regexp_like(F.col("title"), regex_of(F.col("phrase"), literal))
+    # Titles come along, so that no pair has to look its title up; of each literal only its phrases are held in memory.
+    confirmed = _holding(titles, rarest).join(rarest.hint("broadcast" if chars <= SENT_CHARS else "shuffle_hash"), "gram").where(
+        F.col("_earlier").isNull() | ~F.regexp_like(folded, F.col("_earlier"))).where(
+        F.when(F.col("_plain") == F.col("gram"), True).when(F.col("_plain").isNotNull(), F.contains(folded, F.col("_plain")))
+        .otherwise(matches)).select("phrase", "id", "title")
 
     # Phrases without a literal meet every title, one block of titles at a time.
-    blocks = int(phrases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scanned = p.where(F.size("_grams") == 0).select(
         "phrase", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
     blocked = titles.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    return confirmed.unionByName(blocked.join(scanned, "_block").where(matches).select("phrase", "id", "title"))
+    return confirmed.unionByName(blocked.join(scanned.hint("shuffle_hash"), "_block").where(matches).select("phrase", "id", "title"))
 
 
 def distinct_phrases(searches: DataFrame) -> tuple[DataFrame, DataFrame]:

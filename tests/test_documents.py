@@ -150,6 +150,17 @@ def test_long_phrases_are_looked_up_by_long_literals(spark):
     assert found == [("Green", 0), ("Green", 1), ("green tea", 0), ("how to make a kite.*now", 2), ("marble|tens?", 3)]
 
 
+def test_dots_and_other_alphabets_narrow_what_is_tested(spark):
+    """Made-up phrases: one letter and a dot, or letters outside ASCII, are looked up together with what follows."""
+    want = {"t.a": "t.a", "g.een": "g.een", "tea\u017e": "tea\u017e", "\u0416\u0410": "\u0436\u0430", "\u03a3\u03b1\u03c2": "\u03c3\u03b1\u03c3"}
+    p = spark.createDataFrame([(x,) for x in want], "phrase string")
+    got = {r.phrase: r.grams for r in p.select("phrase", search.phrase_grams(F.col("phrase")).alias("grams")).collect()}
+    assert all(gram in got[x][0] for x, gram in want.items())
+    d = spark.createDataFrame(list(enumerate(["Tea", "GREEN", "TEA\u017d", "\u0436\u0410!", "\u03c3\u0391\u03a3", "tina"])), "id bigint, title string")
+    found = {(r.phrase, r.id) for r in search.match_titles(p, d).collect()}
+    assert found == {("t.a", 0), ("t.a", 2), ("g.een", 1), ("tea\u017e", 2), ("\u0416\u0410", 3), ("\u03a3\u03b1\u03c2", 4)}
+
+
 def _shuffles_pairs(found):
     """Whether phrases that met titles are dealt out again by the title's id."""
     plan = found._jdf.queryExecution().executedPlan().toString()
