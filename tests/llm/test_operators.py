@@ -272,3 +272,42 @@ def test_edited_passages_are_found_in_a_crowd(spark):
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert len({(r.doc_id, r.other_id) for r in found} & set(pairs)) >= 36
     assert {(r.doc_id, r.other_id) for r in found} <= set(pairs)
+
+
+def test_passage_is_linked_with_its_edited_copy_however_many_others_stand_between(spark, monkeypatch):
+    """Made-up texts: the first and last document share a passage but for one word.
+
+    Forty others hold the half of it that has both smallest shingles, at the same places, with other words around it.
+    """
+    monkeypatch.setattr(passages, "BLOCK", 8)
+    rng = random.Random(4)
+
+    def fresh(count):
+        return [f"r{rng.randrange(10**7)}" for _ in range(count)]
+
+    rows, wanted = [], set()
+    for _ in range(12):
+        passage = fresh(60)
+        edited = [*passage[:5], "changed", *passage[6:]]
+        first = len(rows)
+        texts = [fresh(20) + passage + fresh(20), *[fresh(33) + passage[13:43] + fresh(37) for _ in range(40)], fresh(20) + edited + fresh(20)]
+        rows += [(first + k, " ".join(text)) for k, text in enumerate(texts)]
+        wanted.add((first, first + 41))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == wanted
+
+
+def test_all_edited_copies_of_a_passage_are_linked_together(spark, monkeypatch):
+    """Made-up texts: sixty documents hold one passage, each with another word replaced, and some hold it twice."""
+    monkeypatch.setattr(passages, "BLOCK", 8)
+    passage = words(5, 120, 10**6)
+    rows = []
+    for k in range(60):
+        edited = [("changed" if at == 2 * k else w) for at, w in enumerate(passage)]
+        rows.append((k, " ".join(words(100 + k, 30, 10**6) + edited + words(200 + k, 30, 10**6) + (edited if k % 7 == 0 else []))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    component = {k: k for k in range(60)}
+    for r in found:
+        low, high = sorted((component[r.doc_id], component[r.other_id]))
+        component = {k: low if v == high else v for k, v in component.items()}
+    assert set(component.values()) == {0}
