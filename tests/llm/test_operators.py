@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from inkwell.llm import credentials, decontamination, language, licenses, mixing, near_duplicates, passages, repeats, vectors, warc
+from inkwell.llm import credentials, decontamination, language, licenses, mixing, near_duplicates, passages, queries, repeats, vectors, warc
 from inkwell.llm.graph import connected_components
 
 DOC = "doc_id bigint, text string, source string, lang string, bands string, _key string"
@@ -199,6 +199,16 @@ def test_passages_shared_by_two_documents(spark):
     assert {i for r in found for i in (r.doc_id, r.other_id)} == {1, 2, 3}
 
 
+def test_passages_are_listed_for_every_document_that_holds_them(spark, tmp_path):
+    """Made-up texts: twelve documents hold one passage, each between other words."""
+    passage = words(31, 60, 10**6)
+    texts = [" ".join(words(k, 20 + k, 10**6) + passage + words(100 + k, 40, 10**6)) for k in range(12)]
+    documents(spark, [*texts, " ".join(words(99, 200, 10**6))]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.near_duplicate_passages(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found if passage in [texts[r.doc_id - 1].split()[p.start:p.stop] for p in r.passages]} == set(range(1, 13))
+    assert len(found) == 12 and {r.component_id for r in found} == {1} and min(r.n_links for r in found) > 0
+
+
 def test_licenses_are_aligned(spark):
     notice = "Intro. Licensed under the Apache License, Version 2.0. More words, and the license was old."
     changed = "x licensed under the terms of the Apache License, version 2.0"
