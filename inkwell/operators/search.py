@@ -22,6 +22,7 @@ Only phrases with an alternative that requires no literal (such as ``.*`` or
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ UNKNOWN = "\x01"
 # Literals are first told apart by this many masks of 64 bits, a bound that makes the filter safe to broadcast.
 GRAM_MASKS = 1 << 18
 
-# Up to this many characters, phrases are sent to the titles; more of them meet where both are dealt by literal.
+# Phrases are sent to the titles in parts of about this many characters, so that no title is shuffled once for each of its matches.
 SENT_CHARS = 1 << 26
 
 
@@ -168,17 +169,22 @@ def match_titles(phrases: DataFrame, docs: DataFrame, literal: bool = False) ->
     chars = rarest.agg(F.sum(F.length(F.concat_ws("", *rarest.columns)) + 32)).first()[0] or 0
     folded = fold(F.col("title"))
     matches = F.regexp_like(F.col("title"), regex_of(F.col("phrase"), literal))
-    # Titles come along, so that no pair has to look its title up; of each literal only its phrases are held in memory.
-    confirmed = _holding(titles, rarest).join(rarest.hint("broadcast" if chars <= SENT_CHARS else "shuffle_hash"), "gram").where(
-        F.col("_earlier").isNull() | ~F.regexp_like(folded, F.col("_earlier"))).where(
-        F.when(F.col("_plain") == F.col("gram"), True).when(F.col("_plain").isNotNull(), F.contains(folded, F.col("_plain")))
-        .otherwise(matches)).select("phrase", "id", "title")
+    parts = -(-chars // SENT_CHARS) or 1
+
+    def confirmed(part: int) -> DataFrame:
+        # Titles come along, so that no pair has to look its title up.
+        sent = rarest.where(F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part)
+        return _holding(titles, sent).join(F.broadcast(sent), "gram").where(
+            F.col("_earlier").isNull() | ~F.regexp_like(folded, F.col("_earlier"))).where(
+            F.when(F.col("_plain") == F.col("gram"), True).when(F.col("_plain").isNotNull(), F.contains(folded, F.col("_plain")))
+            .otherwise(matches)).select("phrase", "id", "title")
 
     # Phrases without a literal meet every title, one block of titles at a time.
     scanned = p.where(F.size("_grams") == 0).select(
         "phrase", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
     blocked = titles.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    return confirmed.unionByName(blocked.join(scanned.hint("shuffle_hash"), "_block").where(matches).select("phrase", "id", "title"))
+    found = blocked.join(scanned.hint("shuffle_hash"), "_block").where(matches).select("phrase", "id", "title")
+    return reduce(DataFrame.unionByName, map(confirmed, range(parts)), found)
 
 
 def distinct_phrases(searches: DataFrame) -> tuple[DataFrame, DataFrame]:

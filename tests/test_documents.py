@@ -176,6 +176,17 @@ def test_search_success_counts_matches_where_they_meet(spark):
     assert {tuple(r) for r in found.collect()} == {("tea", 2), ("green", 1)}
 
 
+@pytest.mark.parametrize("literal", [True, False])
+def test_many_phrases_are_sent_in_parts_instead_of_shuffling_titles(spark, monkeypatch, literal):
+    """Made-up phrases and titles, with far less room for phrases than they take."""
+    monkeypatch.setattr(search, "SENT_CHARS", 100)
+    phrases, titles = ["tea", "green", "een t", "a", "kite", "none", ""], ["green tea", "tea", "Kites", "x"]
+    p = spark.createDataFrame([(x,) for x in phrases], "phrase string")
+    found = search.match_titles(p, spark.createDataFrame(list(enumerate(titles)), "id bigint, title string"), literal)
+    assert "hashpartitioning(gram" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.phrase, r.id) for r in found.collect()) == sorted((x, k) for x in phrases for k, t in enumerate(titles) if x in t.lower())
+
+
 def test_literal_phrases_stand_for_themselves(spark):
     """Made-up titles and phrases full of pattern characters."""
     titles = ["C++ tips", "c tips", "(Draft) one", "draft", r"a\Eb", "a.b", "axb", "", "50% [new]"]
